@@ -26,37 +26,102 @@ def _trips(spark, data_dir):
     return read_table(spark, data_dir, TRIPS)
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the projection.
+SCAN_TRIP_COLUMNS_SQL = """
+SELECT request_datetime, PULocationID, trip_miles, trip_time FROM trips
+"""
+
+
 def scan_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four required trip columns, under declared types, every row kept."""
     return project_trip_columns(_trips(spark, data_dir))
 
 
+# Reference SQL for the rows passing every rule; NaN miles compare above zero.
+VALID_TRIPS_SQL = """
+SELECT source_file, request_datetime, PULocationID, trip_miles, trip_time
+FROM trips
+WHERE request_datetime IS NOT NULL AND PULocationID IS NOT NULL
+  AND trip_miles >= 0 AND trip_time >= 0
+"""
+
+
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records passing every validation rule."""
     return validation.valid_trips(_trips(spark, data_dir))
 
 
+# Reference SQL for rejected rows tagged with the first rule broken.
+QUARANTINE_INVALID_TRIPS_SQL = """
+SELECT * FROM (
+  SELECT source_file, request_datetime, PULocationID, trip_miles, trip_time,
+         CASE WHEN request_datetime IS NULL THEN 'request_datetime'
+              WHEN NOT coalesce(trip_miles >= 0, false) THEN 'trip_miles'
+              WHEN NOT coalesce(trip_time >= 0, false) THEN 'trip_time'
+              WHEN PULocationID IS NULL THEN 'PULocationID' END AS reason
+  FROM trips)
+WHERE reason IS NOT NULL
+"""
+
+
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records failing validation, tagged with the first rule broken."""
     return validation.quarantine_invalid_trips(_trips(spark, data_dir))
 
 
+# Reference SQL for the per-rule rejection counts.
+TRIP_RULE_REJECTIONS_SQL = """
+SELECT 'request_datetime' AS rule, count(*) FILTER (WHERE request_datetime IS NULL) AS failed, count(*) AS checked FROM trips
+UNION ALL
+SELECT 'trip_miles', count(*) FILTER (WHERE NOT coalesce(trip_miles >= 0, false)), count(*) FROM trips
+UNION ALL
+SELECT 'trip_time', count(*) FILTER (WHERE NOT coalesce(trip_time >= 0, false)), count(*) FROM trips
+UNION ALL
+SELECT 'PULocationID', count(*) FILTER (WHERE PULocationID IS NULL), count(*) FROM trips
+"""
+
+
 def trip_rule_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each validation rule, and rows checked."""
     return validation.trip_rule_rejections(_trips(spark, data_dir))
 
 
+# Reference SQL for the zone lookup pairs.
+ZONE_LOOKUP_SQL = """
+SELECT DISTINCT CAST(LocationID AS BIGINT) AS LocationID, borough
+FROM taxi_zones
+WHERE borough IN ('Bronx', 'Brooklyn', 'Manhattan', 'Queens', 'Staten Island', 'EWR')
+"""
+
+
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (LocationID, borough) pairs on the borough allow-list."""
     return lookup.zone_lookup(_zones(spark, data_dir))
 
 
+# Reference SQL for valid trips with their pickup borough.
+TRIPS_WITH_BOROUGH_SQL = f"""
+WITH lookup AS ({ZONE_LOOKUP_SQL}), valid AS ({VALID_TRIPS_SQL})
+SELECT v.source_file, v.request_datetime, v.PULocationID, v.trip_miles, v.trip_time, l.borough
+FROM valid v JOIN lookup l ON v.PULocationID = l.LocationID
+"""
+
+
 def trips_with_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips with their pickup borough."""
     return lookup.attach_borough(validation.valid_trips(_trips(spark, data_dir)),
                                  lookup.zone_lookup(_zones(spark, data_dir)))
 
 
+# Reference SQL for the borough-hour demand counts.
+HOURLY_DEMAND_SQL = f"""
+WITH twb AS ({TRIPS_WITH_BOROUGH_SQL})
+SELECT borough, CAST(request_datetime AS DATE) AS date,
+       date_trunc('hour', request_datetime) AS timestamp_hour, count(*) AS ride_count
+FROM twb GROUP BY ALL
+"""
+
+
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips per borough, date and request hour."""
     return demand_ops.hourly_demand(_trips(spark, data_dir), lookup.zone_lookup(_zones(spark, data_dir)))
@@ -72,22 +137,67 @@ def region_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.region_centroids(_zones(spark, data_dir))
 
 
+# Reference SQL for the per-response checks.
+WEATHER_SERIES_VALIDATION_SQL = """
+SELECT borough, t0, t1, step,
+       greatest((t1 - t0) // step, 0) AS ticks,
+       (t1 - t0) > 0 AND (t1 - t0) % step <> 0 AS partial_step,
+       CAST(least(len(temperature_2m), len(precipitation), len(snowfall), len(rain), len(wind_speed_10m)) AS INTEGER) AS min_length,
+       CAST(greatest(len(temperature_2m), len(precipitation), len(snowfall), len(rain), len(wind_speed_10m)) AS INTEGER) AS max_length,
+       len(temperature_2m) = greatest((t1 - t0) // step, 0) AND len(precipitation) = greatest((t1 - t0) // step, 0)
+         AND len(snowfall) = greatest((t1 - t0) // step, 0) AND len(rain) = greatest((t1 - t0) // step, 0)
+         AND len(wind_speed_10m) = greatest((t1 - t0) // step, 0) AS ok
+FROM weather_series
+"""
+
+
 def weather_series_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick count and array-length check of every landed weather response."""
     return weather.validate_series(read_table(spark, data_dir, WEATHER_SERIES))
 
 
+# Reference SQL for the expanded hourly weather (instants as TIMESTAMPTZ).
+HOURLY_WEATHER_SQL = """
+WITH responses AS (
+  SELECT DISTINCT borough, t0, t1, step, temperature_2m, precipitation, snowfall, rain, wind_speed_10m
+  FROM weather_series
+  WHERE borough IN (SELECT borough FROM taxi_zones WHERE borough IS NOT NULL)),
+ticks AS (
+  SELECT *, unnest(generate_series(0, greatest((t1 - t0) // step, 0) - 1)) AS i FROM responses)
+SELECT borough, to_timestamp(t0 + i * step) AS timestamp_hour,
+       temperature_2m[i + 1] AS temperature_2m, precipitation[i + 1] AS precipitation,
+       snowfall[i + 1] AS snowfall, rain[i + 1] AS rain, wind_speed_10m[i + 1] AS wind_speed_10m
+FROM ticks
+"""
+
+
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per borough, response and hour with the five weather values."""
     return weather.hourly_weather(read_table(spark, data_dir, WEATHER_SERIES),
                                   zones.distinct_boroughs(_zones(spark, data_dir)))
 
 
+# Reference SQL for weather on New York wall clock, earliest instant per local hour.
+HOURLY_WEATHER_LOCAL_CLOCK_SQL = f"""
+WITH w AS ({HOURLY_WEATHER_SQL}),
+l AS (SELECT *, timezone('America/New_York', timestamp_hour) AS local_hour FROM w),
+m AS (SELECT *, min(timestamp_hour) OVER (PARTITION BY borough, local_hour) AS first_instant FROM l)
+SELECT borough, local_hour AS timestamp_hour, temperature_2m, precipitation, snowfall, rain, wind_speed_10m
+FROM m WHERE timestamp_hour = first_instant
+"""
+
+
 def hourly_weather_local_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather keyed by New York wall-clock hour."""
     return weather.local_clock_weather(hourly_weather(spark, data_dir))
 
 
+# Reference SQL for the ten-row preview.
+WEATHER_PREVIEW_SQL = f"""
+SELECT * FROM ({HOURLY_WEATHER_SQL}) ORDER BY borough, timestamp_hour LIMIT 10
+"""
+
+
 def weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten hourly weather rows in borough and time order."""
     return weather.weather_preview(hourly_weather(spark, data_dir))
@@ -99,6 +209,16 @@ def attach_location_series(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, WEATHER_SERIES))
 
 
+# Reference SQL for the flagship join: weather instants read as UTC wall clock.
+DEMAND_WITH_WEATHER_SQL = f"""
+WITH d AS ({HOURLY_DEMAND_SQL}),
+w AS (SELECT * REPLACE (timezone('UTC', timestamp_hour) AS timestamp_hour) FROM ({HOURLY_WEATHER_SQL}))
+SELECT d.borough, d.date, d.timestamp_hour, d.ride_count,
+       w.temperature_2m, w.precipitation, w.snowfall, w.rain, w.wind_speed_10m
+FROM d LEFT JOIN w ON d.borough = w.borough AND d.timestamp_hour = w.timestamp_hour
+"""
+
+
 def demand_with_weather(spark: SparkSession, data_dir: str, clock: str = "utc") -> DataFrame:
     """Borough-hour demand with the weather of the matching hour.
 
@@ -109,11 +229,30 @@ def demand_with_weather(spark: SparkSession, data_dir: str, clock: str = "utc")
     return enrich.demand_with_weather(hourly_demand(spark, data_dir), hourly_weather(spark, data_dir), clock)
 
 
+# Reference SQL for the join on New York wall clock.
+DEMAND_WITH_WEATHER_LOCAL_CLOCK_SQL = f"""
+WITH d AS ({HOURLY_DEMAND_SQL}), w AS ({HOURLY_WEATHER_LOCAL_CLOCK_SQL})
+SELECT d.borough, d.date, d.timestamp_hour, d.ride_count,
+       w.temperature_2m, w.precipitation, w.snowfall, w.rain, w.wind_speed_10m
+FROM d LEFT JOIN w ON d.borough = w.borough AND d.timestamp_hour = w.timestamp_hour
+"""
+
+
 def demand_with_weather_local_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borough-hour demand with weather matched on New York wall clock."""
     return demand_with_weather(spark, data_dir, clock="local")
 
 
+# Reference SQL for the input row counts.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'trips' AS table_name, count(*) AS row_count FROM trips
+UNION ALL SELECT 'trip_feed', count(*) FROM trip_feed
+UNION ALL SELECT 'trip_files', count(*) FROM trip_files
+UNION ALL SELECT 'taxi_zones', count(*) FROM taxi_zones
+UNION ALL SELECT 'weather_series', count(*) FROM weather_series
+"""
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every input table, for the run log.
 
@@ -129,6 +268,21 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Reference SQL for the strict feed parsing.
+PARSE_TRIP_FEED_SQL = r"""
+SELECT feed_offset, received_at, message_id, hvfhs_license_num,
+  CASE WHEN regexp_full_match(trim(request_datetime), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+       THEN TRY_CAST(trim(request_datetime) AS TIMESTAMP) END AS request_datetime,
+  CASE WHEN regexp_full_match(trim(PULocationID), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(PULocationID) AS BIGINT) END AS PULocationID,
+  CASE WHEN regexp_full_match(trim(trip_miles), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity')
+       THEN TRY_CAST(trim(trip_miles) AS DOUBLE) END AS trip_miles,
+  CASE WHEN regexp_full_match(trim(trip_time), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(trip_time) AS BIGINT) END AS trip_time
+FROM trip_feed
+"""
+
+
 def parse_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of every feed message, unparsable values null."""
     return parse_feed(read_table(spark, data_dir, TRIP_FEED))
