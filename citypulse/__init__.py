@@ -19,3 +19,11 @@ Sub-packages:
 """
 
 __all__ = ["config", "functions", "operators", "sources", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python tasks (pandas and Arrow batch functions)
+# are shipped by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -53,3 +53,13 @@ def instant_to_utc_wall(ts: Column) -> Column:
 def instant_to_local_wall(ts: Column, tz: str) -> Column:
     """Naive wall-clock time of an instant in the named zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), instant_to_utc_wall(ts))
+
+
+def wall_to_utc_instant(ts: Column) -> Column:
+    """The instant whose UTC wall clock equals the naive ``ts`` (microseconds kept).
+
+    Needed where Spark requires a zoned timestamp, such as event-time
+    watermarks; hour windows over it align with wall-clock hours.
+    """
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))

@@ -118,3 +118,14 @@ def has_completion_marker(spark: SparkSession, table: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(completion_marker(table))
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+# Reference SQL (DuckDB) for a first load into an empty table: every current publication.
+INGEST_TRIP_FILES_SQL = """
+WITH keyed AS (SELECT regexp_extract(url, '[^/]*$') AS file_name, month, published_at FROM trip_files),
+cur AS (SELECT file_name, arg_max(month, published_at) AS month, max(published_at) AS published_at
+        FROM keyed GROUP BY file_name)
+SELECT c.file_name, c.month, c.published_at, count(t.source_file) AS rows_loaded
+FROM cur c LEFT JOIN trips t ON t.source_file = c.file_name
+GROUP BY ALL
+"""
