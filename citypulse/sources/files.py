@@ -11,6 +11,7 @@ aggregated result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Naive timestamps are written with all six fraction digits.
@@ -29,6 +30,10 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("wind_speed_10m", T.FloatType()),
 ])
 
+# A quoted empty field is read as this mark and turned back into "", so that
+# it stays apart from an unquoted empty field, which is null.
+_EMPTY_MARK = "\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
@@ -67,8 +72,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise ValueError(f"columns missing from {path}: {missing}")
     ordered = T.StructType([by_name.get(n, T.StructField(n, T.StringType())) for n in header])
     df = (spark.read.schema(ordered).options(**_CSV_OPTIONS).option("enforceSchema", "false")
-          .option("mode", "FAILFAST").csv(path))
-    return df.select(*by_name)
+          .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path))
+    return df.select(*[F.when(F.col(n) == _EMPTY_MARK, F.lit("")).otherwise(F.col(n)).alias(n)
+                       if isinstance(by_name[n].dataType, T.StringType) else F.col(n) for n in by_name])
 
 
 def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
