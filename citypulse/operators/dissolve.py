@@ -24,7 +24,8 @@ runs as ordinary Spark stages:
 4. Pieces that cross inside a slab (overlapping features) make the order
    change within the slab.  Those slabs, detected by comparing the order
    at both slab ends, are handed to a small per-slab sweep that splits at
-   each crossing (``applyInPandas``); every other slab stays in the JVM.
+   each crossing (``applyInPandas``); every other slab stays in the JVM,
+   and when no slab has a crossing no Python task runs at all.
 
 All groups work in parallel and no group is ever collected: a slab holds
 only the pieces that cross one thin strip.
@@ -195,22 +196,29 @@ def _sweep_groups(pdf: pd.DataFrame) -> pd.DataFrame:
 def slab_moments(pieces: DataFrame, sweep_all: bool = False) -> DataFrame:
     """Per-slab covered area and moments, crossing slabs through the sweep.
 
+    Pieces are hash-partitioned by slab once; every window below reuses
+    that partitioning and only sorts.  Ordered bottom to top at the left
+    end, a slab has a crossing exactly when some piece ends above the next
+    one at the right end, which a ``lag`` in the same ordering detects.
     ``sweep_all`` sends every slab through the sweep; it exists to check the
     two paths against each other.
     """
     slab = ["grp", "xa"]
-    left = Window.partitionBy(*slab).orderBy("ya", "yb", "fid", "eid")
-    right = Window.partitionBy(*slab).orderBy("yb", "ya", "fid", "eid")
-    flagged = (pieces
-               .withColumn("_l", F.row_number().over(left))
-               .withColumn("_r", F.row_number().over(right))
-               .withColumn("_crossing", F.max((F.col("_l") != F.col("_r")).cast("int"))
-                           .over(Window.partitionBy(*slab)))
-               .drop("_l", "_r"))
+    by_slab = Window.partitionBy(*slab).orderBy("ya", "yb", "fid", "eid")
+    flagged = (pieces.repartition(*slab)
+               .withColumn("_descent", (F.lag("yb").over(by_slab) > F.col("yb")).cast("int"))
+               .withColumn("_crossing", F.max("_descent").over(Window.partitionBy(*slab)))
+               .drop("_descent"))
     if sweep_all:
         flagged = flagged.withColumn("_crossing", F.lit(1))
-    ordered = _ordered_slab_moments(flagged.filter(F.col("_crossing") == 0).drop("_crossing"))
-    crossing = (flagged.filter(F.col("_crossing") == 1)
+    # Materialise once in the shared checkpoint folder: both branches and the
+    # check below read it instead of recomputing the slab cutting.
+    flagged = flagged.checkpoint()
+    ordered = _ordered_slab_moments(flagged.filter(F.coalesce(F.col("_crossing"), F.lit(0)) == 0).drop("_crossing"))
+    crossing_pieces = flagged.filter(F.col("_crossing") == 1)
+    if crossing_pieces.limit(1).count() == 0:
+        return ordered
+    crossing = (crossing_pieces
                 .select("grp", "xa", "xb", "fid", "eid", "ya", "yb")
                 .groupBy("grp", "xa")
                 .applyInPandas(_sweep_groups, _MOMENTS_SCHEMA))
