@@ -35,13 +35,14 @@ from pyspark.sql import functions as F
 ZONE_FEATURE_SCHEMA = ("objectid bigint, LocationID bigint, zone string, borough string, service_zone string, "
                        "rings array<array<struct<x:double,y:double>>>, crs string, archive string")
 
-# dBase field names (upper or mixed case) of the zone attributes, by output column.
+# dBase field names of the zone attributes, by output column (matched ignoring case;
+# dBase cuts names at ten characters).
 ATTRIBUTE_FIELDS = {
-    "objectid": ("OBJECTID",),
-    "LocationID": ("LocationID", "LOCATIONID"),
-    "zone": ("zone", "ZONE"),
-    "borough": ("borough", "BOROUGH"),
-    "service_zone": ("service_zone", "SERVICE_ZO", "SERVICE_ZONE"),
+    "objectid": ("objectid",),
+    "LocationID": ("locationid",),
+    "zone": ("zone",),
+    "borough": ("borough",),
+    "service_zone": ("service_zone", "service_zo"),
 }
 
 POLYGON_TYPES = (5, 15, 25)  # polygon, polygon Z, polygon M
@@ -136,7 +137,7 @@ def decode_archive(name: str, content: bytes) -> pd.DataFrame:
                 raise ValueError(f"{name}: {len(shapes)} shapes but {len(records)} attribute rows")
             rows = []
             for i, rings in enumerate(shapes):
-                rec = records[i] if records else {}
+                rec = {k.lower(): v for k, v in records[i].items()} if records else {}
                 row = {}
                 for col, keys in ATTRIBUTE_FIELDS.items():
                     row[col] = next((rec[k] for k in keys if k in rec), None)
