@@ -223,7 +223,7 @@ def demand_with_weather(spark: SparkSession, data_dir: str, clock: str = "utc")
     """Borough-hour demand with the weather of the matching hour.
 
     ``clock="utc"`` matches local trip hours to weather hours read as UTC
-    wall clock, as the original workflow does; ``clock="local"`` converts
+    wall clock, the convention of the published dataset; ``clock="local"`` converts
     weather to New York wall clock first.
     """
     return enrich.demand_with_weather(hourly_demand(spark, data_dir), hourly_weather(spark, data_dir), clock)
