@@ -20,14 +20,11 @@ skips files already committed.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import enrich, lookup, weather, zones
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.files import RESULT_SCHEMA, read_csv, write_csv, write_parquet
@@ -78,9 +75,7 @@ def load_trips(spark: SparkSession, manifest: DataFrame, contents: DataFrame, pa
 
 def write_lookup(spark: SparkSession, zone_features: DataFrame, paths: Paths) -> int:
     """Write the lookup as one CSV; returns the number of rows written."""
-    out = lookup.zone_lookup(zone_features)
-    write_csv(out, paths.lookup, single_file=True)
-    return read_csv(spark, paths.lookup, LOOKUP_SCHEMA).count()
+    return write_csv(lookup.zone_lookup(zone_features), paths.lookup, single_file=True)
 
 
 def write_centroids(spark: SparkSession, zone_features: DataFrame, paths: Paths) -> None:
@@ -107,9 +102,7 @@ def write_result(spark: SparkSession, paths: Paths, clock: str = "utc") -> int:
     """Join demand to weather and write one CSV; returns the number of rows written."""
     demand = spark.read.parquet(paths.demand)
     hourly = spark.read.parquet(paths.weather)
-    out = enrich.demand_with_weather(demand, hourly, clock)
-    write_csv(out, paths.result, single_file=True)
-    return read_result(spark, paths).count()
+    return write_csv(enrich.demand_with_weather(demand, hourly, clock), paths.result, single_file=True)
 
 
 def read_result(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -10,7 +10,7 @@ aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,14 +47,19 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header line, replacing earlier output.
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write CSV with a header line, replacing earlier output; returns the rows written.
 
     Text keeps its leading and trailing spaces, nulls are empty fields and
-    empty strings are quoted, so both read back as they were.
+    empty strings are quoted, so both read back as they were.  The row count
+    is observed during the write itself, so it costs no second pass.
+    ``single_file`` writes one part file through one task; use it only for
+    results already reduced to a bounded size.
     """
-    out = df.coalesce(1) if single_file else df
+    seen = Observation("csv_rows")
+    out = (df.coalesce(1) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    return int(seen.get["rows"])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -77,14 +82,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
                        if isinstance(by_name[n].dataType, T.StringType) else F.col(n) for n in by_name])
 
 
-def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write Parquet, replacing earlier output, optionally globally sorted.
+def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) -> int:
+    """Write Parquet, replacing earlier output, optionally globally sorted; returns the rows written.
 
     A global sort range-partitions the rows, so files are written in key
     order by many tasks at once.
     """
-    out = df.orderBy(*sort_by) if sort_by else df
+    seen = Observation("parquet_rows")
+    out = (df.orderBy(*sort_by) if sort_by else df).observe(seen, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

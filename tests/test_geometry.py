@@ -9,7 +9,6 @@ crossing-aware sweep on every slab.
 from __future__ import annotations
 
 import itertools
-import math
 import random
 
 import pytest
