@@ -78,25 +78,28 @@ def slab_pieces(edges: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CELL) ->
 
     Returns grp, xa, xb, fid, eid, ya, yb: one row per edge and slab it
     spans, with the edge's height at both slab ends (exact at its own end
-    points).
+    points).  The cuts of each grid cell (its two sides and the vertex x
+    values inside it) are gathered into one sorted array per cell, a set
+    bounded by the cell's vertex count, and consecutive cuts form the
+    cell's slabs.
     """
-    grid = _grid(edges, cuts_per_cell)
-    e = edges.join(grid, "grp")
+    # edges with their group's cell width, materialised once for the three uses below
+    e = edges.join(_grid(edges, cuts_per_cell), "grp").checkpoint()
     cell = lambda x: F.floor(x / F.col("w")).cast("bigint")
-    vertices = (e.select("grp", "w", F.col("xl").alias("x"))
-                .unionByName(e.select("grp", "w", F.col("xr").alias("x")))
-                .select("grp", cell(F.col("x")).alias("k"), "x"))
-    spans = e.select("grp", "w", F.explode(F.sequence(cell(F.col("xl")), cell(F.col("xr")))).alias("k"))
-    cell_sides = (spans.select("grp", "k", (F.col("k") * F.col("w")).alias("x"))
-                  .unionByName(spans.select("grp", "k", ((F.col("k") + 1) * F.col("w")).alias("x"))))
-    cuts = vertices.unionByName(cell_sides).distinct()
-    in_cell = Window.partitionBy("grp", "k").orderBy("x")
-    slabs = (cuts.withColumn("xb", F.lead("x").over(in_cell))
-             .filter(F.col("xb").isNotNull())
-             .select("grp", "k", F.col("x").alias("xa"), "xb"))
-    edge_cells = e.select("grp", "fid", "eid", "xl", "yl", "xr", "yr",
+    edge_cells = e.select("grp", "w", "fid", "eid", "xl", "yl", "xr", "yr",
                           F.explode(F.sequence(cell(F.col("xl")), cell(F.col("xr")))).alias("k"))
-    pieces = edge_cells.join(slabs, ["grp", "k"]).filter((F.col("xa") >= F.col("xl")) & (F.col("xb") <= F.col("xr")))
+    vertices = (e.select("grp", "w", F.col("xl").alias("x")).unionByName(e.select("grp", "w", F.col("xr").alias("x")))
+                .select("grp", cell(F.col("x")).alias("k"), "x"))
+    sides = edge_cells.select("grp", "k", F.array(F.col("k") * F.col("w"), (F.col("k") + 1) * F.col("w")).alias("s"))
+    cuts = (vertices.select("grp", "k", F.array("x").alias("s")).unionByName(sides)
+            .select("grp", "k", F.explode("s").alias("x"))
+            .groupBy("grp", "k").agg(F.array_sort(F.collect_set("x")).alias("cuts")))
+    n = F.size("cuts") - 1
+    slabs = cuts.select("grp", "k", F.explode(F.arrays_zip(F.slice("cuts", 1, n).alias("xa"),
+                                                           F.slice("cuts", 2, n).alias("xb"))).alias("s"))
+    slabs = slabs.select("grp", "k", F.col("s.xa").alias("xa"), F.col("s.xb").alias("xb"))
+    pieces = (edge_cells.drop("w").join(slabs, ["grp", "k"])
+              .filter((F.col("xa") >= F.col("xl")) & (F.col("xb") <= F.col("xr"))))
     slope = (F.col("yr") - F.col("yl")) / (F.col("xr") - F.col("xl"))
 
     def y_at(x):

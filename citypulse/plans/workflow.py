@@ -29,6 +29,7 @@ from citypulse.operators import enrich, lookup, weather, zones
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.files import RESULT_SCHEMA, read_csv, write_csv, write_parquet
 from citypulse.sources.ingest import has_completion_marker, ingest_trip_files
+from citypulse.sources.trips import scan_trip_files
 
 LOOKUP_SCHEMA = T.StructType([T.StructField("LocationID", T.LongType()), T.StructField("borough", T.StringType())])
 CENTROID_SCHEMA = T.StructType([T.StructField("borough", T.StringType()), T.StructField("lon", T.DoubleType()),
@@ -89,13 +90,20 @@ def write_weather(spark: SparkSession, series: DataFrame, paths: Paths) -> DataF
     return weather.weather_preview(spark.read.parquet(paths.weather))
 
 
-def write_demand(spark: SparkSession, paths: Paths) -> None:
-    """Count trips from the trip table once its completion marker exists."""
-    if not has_completion_marker(spark, paths.trips):
-        raise FileNotFoundError(f"trip load not complete: no marker in {paths.trips}")
-    trips = spark.read.parquet(paths.trips)
+def write_demand(spark: SparkSession, paths: Paths, trip_folder: str | None = None) -> int:
+    """Count trips once the trip load's completion marker exists; returns rows written.
+
+    By default the trips come from the loaded trip table.  With
+    ``trip_folder``, they are read straight from the batch files in that
+    folder whose names match the batch pattern (a folder without matching
+    files, or a file missing a required column, fails the step).
+    """
+    source = trip_folder or paths.trips
+    if not has_completion_marker(spark, source):
+        raise FileNotFoundError(f"trip load not complete: no marker in {source}")
+    trips = scan_trip_files(spark, trip_folder) if trip_folder else spark.read.parquet(paths.trips)
     pairs = read_csv(spark, paths.lookup, LOOKUP_SCHEMA)
-    write_parquet(hourly_demand(trips, pairs), paths.demand, sort_by=["borough", "date", "timestamp_hour"])
+    return write_parquet(hourly_demand(trips, pairs), paths.demand, sort_by=["borough", "date", "timestamp_hour"])
 
 
 def write_result(spark: SparkSession, paths: Paths, clock: str = "utc") -> int:
