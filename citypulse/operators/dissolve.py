@@ -120,7 +120,9 @@ def _trapezoid_moments(x0, x1, l0, l1, u0, u1):
     h1 = u1 - l1
     area = dx * (h0 + h1) / 2
     mx = dx / 6 * (x0 * (2 * h0 + h1) + x1 * (h0 + 2 * h1))
-    my = dx / 6 * (u0 * u0 + u0 * u1 + u1 * u1 - l0 * l0 - l0 * l1 - l1 * l1)
+    # (u0^2 + u0 u1 + u1^2) - (l0^2 + l0 l1 + l1^2), written as heights times coordinates so that
+    # no two large squares cancel
+    my = dx / 6 * (h0 * (u0 + l0) + h1 * (u1 + l1) + h1 * u0 + h0 * l1)
     return area, mx, my
 
 
