@@ -30,6 +30,8 @@ from citypulse.operators.validation import is_valid
 from citypulse.streaming.sinks import AppendTable, HighWaterMarks, UpsertTable
 
 DEMAND_KEYS = ["borough", "timestamp_hour"]
+# Column determined by the demand key that partitions upsert tables (see UpsertTable).
+DEMAND_PRUNE_BY = "date"
 
 FEED_SCHEMA = ("feed_offset bigint, received_at timestamp_ntz, message_id string, hvfhs_license_num string, "
                "request_datetime string, PULocationID string, trip_miles string, trip_time string")
