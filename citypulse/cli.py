@@ -5,7 +5,7 @@
 
 ``DIR`` holds the landed tables (trip_files, trips, taxi_zones,
 weather_series as Parquet); ``OUT`` receives the step outputs.  Steps:
-load_trips, lookup, centroids, weather, demand, result.  The session comes
+load_trips, lookup, centroids, weather, demand, quarantine, result.  The session comes
 from ``spark-submit`` or is created locally.
 """
 
@@ -23,7 +23,8 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("workflow", help="run every step")
     one = sub.add_parser("step", help="run one step from the outputs of the steps before it")
-    one.add_argument("name", choices=["load_trips", "lookup", "centroids", "weather", "demand", "result"])
+    one.add_argument("name", choices=["load_trips", "lookup", "centroids", "weather", "demand", "quarantine",
+                                      "result"])
     for p in (run, one):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=True)
@@ -43,7 +44,8 @@ def main(argv=None) -> None:
         "lookup": lambda: print(f"wrote {paths.lookup}, rows={workflow.write_lookup(spark, tables[TAXI_ZONES], paths)}"),
         "centroids": lambda: workflow.write_centroids(spark, tables[TAXI_ZONES], paths),
         "weather": lambda: workflow.write_weather(spark, tables[WEATHER_SERIES], paths).show(),
-        "demand": lambda: workflow.write_demand(spark, paths),
+        "demand": lambda: print(f"wrote {paths.demand}, rows={workflow.write_demand(spark, paths)}"),
+        "quarantine": lambda: print(f"wrote {paths.quarantine}, rows={workflow.write_quarantine(spark, paths)}"),
         "result": lambda: print(f"wrote {paths.result}, rows={workflow.write_result(spark, paths, args.clock)}"),
     }
     steps[args.name]()

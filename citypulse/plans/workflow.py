@@ -9,7 +9,8 @@ Steps, each reading only the outputs of the steps before it:
 4. ``write_weather``   centroid boroughs + weather responses -> hourly
                        weather Parquet, sorted, with a ten-row preview.
 5. ``write_demand``    trip table (only once its marker exists) + lookup
-                       CSV -> hourly demand Parquet, sorted.
+                       CSV -> hourly demand Parquet, sorted; ``write_quarantine``
+                       sets rejected trips aside with their reason.
 6. ``write_result``    demand + weather Parquet -> one CSV with a header,
                        the nine-column dataset.
 
@@ -25,12 +26,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from citypulse.operators import enrich, lookup, weather, zones
+from citypulse.operators import enrich, lookup, validation, weather, zones
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.files import RESULT_SCHEMA, read_csv, write_csv, write_parquet
 from citypulse.sources.ingest import has_completion_marker, ingest_trip_files
 from citypulse.sources.trips import scan_trip_files
 
+_QUARANTINE_COLUMNS = {"source_file": "string", "request_datetime": "timestamp_ntz", "PULocationID": "bigint",
+                       "trip_miles": "double", "trip_time": "bigint"}
+
 LOOKUP_SCHEMA = T.StructType([T.StructField("LocationID", T.LongType()), T.StructField("borough", T.StringType())])
 CENTROID_SCHEMA = T.StructType([T.StructField("borough", T.StringType()), T.StructField("lon", T.DoubleType()),
                                 T.StructField("lat", T.DoubleType())])
@@ -61,6 +65,10 @@ class Paths:
     def weather(self) -> str:
         return self._p("in/weather/hourly_weather.parquet")
 
+    @property
+    def quarantine(self) -> str:
+        return self._p("tmp/rejected_trips.parquet")
+
     @property
     def demand(self) -> str:
         return self._p("tmp/rides_transformed.parquet")
@@ -106,6 +114,12 @@ def write_demand(spark: SparkSession, paths: Paths, trip_folder: str | None = No
     return write_parquet(hourly_demand(trips, pairs), paths.demand, sort_by=["borough", "date", "timestamp_hour"])
 
 
+def write_quarantine(spark: SparkSession, paths: Paths, trip_folder: str | None = None) -> int:
+    """Write the trips failing validation, each with the first rule broken; returns rows written."""
+    trips = scan_trip_files(spark, trip_folder, _QUARANTINE_COLUMNS) if trip_folder else spark.read.parquet(paths.trips)
+    return write_parquet(validation.quarantine_invalid_trips(trips), paths.quarantine)
+
+
 def write_result(spark: SparkSession, paths: Paths, clock: str = "utc") -> int:
     """Join demand to weather and write one CSV; returns the number of rows written."""
     demand = spark.read.parquet(paths.demand)
@@ -126,6 +140,7 @@ def run_workflow(spark: SparkSession, manifest: DataFrame, contents: DataFrame,
     write_centroids(spark, zone_features, paths)
     write_weather(spark, series, paths)
     write_demand(spark, paths)
+    write_quarantine(spark, paths)
     write_result(spark, paths, clock)
     return read_result(spark, paths)
 

@@ -105,3 +105,30 @@ def test_attach_location_series(spark):
     missing = cents.union(spark.createDataFrame([("Unknown", None, None)], cents.schema))
     with pytest.raises(Exception, match="no weather response"):
         attach_location_series(missing, series).collect()
+
+
+def test_demand_step_reads_raw_batch_files_by_pattern(spark, scratch):
+    d = data_dir("sf0.001")
+    trips = read_table(spark, d, TRIPS)
+    folder = os.path.join(scratch, "rides")
+    os.makedirs(folder)
+    for name in sorted(r.source_file for r in trips.select("source_file").distinct().collect())[:3]:
+        part = os.path.join(scratch, "staging", name)
+        trips.filter(F.col("source_file") == name).coalesce(1).write.parquet(part)
+        f = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
+        os.rename(os.path.join(part, f), os.path.join(folder, name))
+    paths = workflow.Paths(os.path.join(scratch, "run"))
+    workflow.write_lookup(spark, read_table(spark, d, TAXI_ZONES), paths)
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        workflow.write_demand(spark, paths, trip_folder=folder)
+    open(os.path.join(folder, "_SUCCESS"), "w").close()
+    rows = workflow.write_demand(spark, paths, trip_folder=folder)
+    demand = spark.read.parquet(paths.demand)
+    assert demand.count() == rows and rows > 0
+    kept = trips.join(spark.read.parquet(folder).select("source_file").distinct(), "source_file")
+    pairs = batch.zone_lookup(spark, d)
+    from citypulse.operators.demand import hourly_demand
+
+    assert sorted(map(tuple, demand.collect())) == sorted(map(tuple, hourly_demand(kept, pairs).collect()))
+    rejected = workflow.write_quarantine(spark, paths, trip_folder=folder)
+    assert spark.read.parquet(paths.quarantine).count() == rejected
