@@ -53,11 +53,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     Text keeps its leading and trailing spaces, nulls are empty fields and
     empty strings are quoted, so both read back as they were.  The row count
     is observed during the write itself, so it costs no second pass.
-    ``single_file`` writes one part file through one task; use it only for
+    ``single_file`` moves the rows to one task for the write (a shuffle, so
+    the stages computing them keep their parallelism); use it only for
     results already reduced to a bounded size.
     """
     seen = Observation("csv_rows")
-    out = (df.coalesce(1) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
+    out = (df.repartition(1) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return int(seen.get["rows"])
 
