@@ -1,8 +1,9 @@
 """Inverse Lambert conformal conic projection with Spark column expressions.
 
 Formulas follow J. P. Snyder, *Map Projections: A Working Manual* (USGS
-Professional Paper 1395, 1987), ellipsoidal form, with the series for
-latitude from the conformal latitude (his equation 3-5).  Parameters come
+Professional Paper 1395, 1987), ellipsoidal form: the series for latitude
+from the conformal latitude (his equation 3-5) gives a start that two steps
+of the fixed-point iteration refine to full double precision.  Parameters come
 from a PROJ definition string held in a column.  They are parsed once per
 distinct definition into a small parameter table, which is joined to the
 points; the inverse itself is a chain of named intermediate columns, so
@@ -111,15 +112,21 @@ def to_lonlat(points: DataFrame, x: str, y: str, crs: str, lon: str = "lon", lat
     d = _stage(d, _dy=F.col("p_rho0") - F.col("_ys"))
     d = _stage(d, _rho=sgn * F.sqrt(F.col("_xs") * F.col("_xs") + F.col("_dy") * F.col("_dy")),
                _theta=F.atan2(sgn * F.col("_xs"), sgn * F.col("_dy")))
-    d = _stage(d, _chi=F.lit(math.pi / 2) - 2 * F.atan(F.pow(F.col("_rho") / F.col("p_af"), 1 / F.col("p_n"))))
+    d = _stage(d, _t=F.pow(F.col("_rho") / F.col("p_af"), 1 / F.col("p_n")))
+    d = _stage(d, _chi=F.lit(math.pi / 2) - 2 * F.atan(F.col("_t")))
     e2 = F.col("p_e2")
     e4, e6, e8 = e2 * e2, e2 * e2 * e2, e2 * e2 * e2 * e2
     chi = F.col("_chi")
-    phi = (chi
-           + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(2 * chi)
-           + (7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(4 * chi)
-           + (7 * e6 / 120 + 81 * e8 / 1120) * F.sin(6 * chi)
-           + (4279 * e8 / 161280) * F.sin(8 * chi))
+    d = _stage(d, _phi=(chi
+                        + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(2 * chi)
+                        + (7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(4 * chi)
+                        + (7 * e6 / 120 + 81 * e8 / 1120) * F.sin(6 * chi)
+                        + (4279 * e8 / 161280) * F.sin(8 * chi)))
+    # two steps of Snyder's fixed-point iteration (his equation 7-9) take the series to full precision
+    for _ in range(2):
+        es = F.col("p_e") * F.sin("_phi")
+        d = _stage(d, _phi=F.lit(math.pi / 2) - 2 * F.atan(F.col("_t") * F.pow((1 - es) / (1 + es), F.col("p_e") / 2)))
+    phi = F.col("_phi")
     unknown = F.raise_error(F.concat(F.lit("unsupported coordinate system: "), F.coalesce(F.col(crs), F.lit("<null>"))))
     d = _stage(d, **{
         lon: F.when(F.col("kind") == "geo", F.col(x))
