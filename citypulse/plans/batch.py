@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import demand as demand_ops
 from citypulse.operators import enrich, lookup, validation, weather, zones
 from citypulse.operators.feed import parse_feed
@@ -286,3 +287,48 @@ FROM trip_feed
 def parse_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed fields of every feed message, unparsable values null."""
     return parse_feed(read_table(spark, data_dir, TRIP_FEED))
+
+
+# Reference SQL for rejected trips per batch file and first rule broken.
+REJECTED_TRIPS_BY_FILE_SQL = f"""
+SELECT source_file, reason, count(*) AS rejected FROM ({QUARANTINE_INVALID_TRIPS_SQL}) GROUP BY ALL
+"""
+
+
+def rejected_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected trips per batch file and first rule broken: which files bring bad records."""
+    return (validation.quarantine_invalid_trips(_trips(spark, data_dir))
+            .groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rejected")))
+
+
+# Reference SQL for demand hours without weather, per borough and clock.
+WEATHER_COVERAGE_GAPS_SQL = f"""
+SELECT borough, 'utc' AS clock, count(*) AS demand_hours,
+       count(*) FILTER (WHERE temperature_2m IS NULL AND precipitation IS NULL AND snowfall IS NULL
+                         AND rain IS NULL AND wind_speed_10m IS NULL) AS hours_without_weather
+FROM ({DEMAND_WITH_WEATHER_SQL}) GROUP BY ALL
+UNION ALL
+SELECT borough, 'local' AS clock, count(*) AS demand_hours,
+       count(*) FILTER (WHERE temperature_2m IS NULL AND precipitation IS NULL AND snowfall IS NULL
+                         AND rain IS NULL AND wind_speed_10m IS NULL) AS hours_without_weather
+FROM ({DEMAND_WITH_WEATHER_LOCAL_CLOCK_SQL}) GROUP BY ALL
+"""
+
+
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and weather clock: demand rows, and those with no weather value at all.
+
+    Shows what the UTC wall-clock join costs: trips before 05:00 on the
+    first day, and boroughs whose weather is missing, get no weather.
+    """
+    parts = []
+    for clock in ("utc", "local"):
+        joined = demand_with_weather(spark, data_dir, clock)
+        missing = F.col("temperature_2m").isNull()
+        for v in WEATHER_VARIABLES[1:]:
+            missing = missing & F.col(v).isNull()
+        parts.append(joined.groupBy("borough").agg(
+            F.count(F.lit(1)).alias("demand_hours"),
+            F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias("hours_without_weather"))
+            .select("borough", F.lit(clock).alias("clock"), "demand_hours", "hours_without_weather"))
+    return parts[0].unionByName(parts[1])

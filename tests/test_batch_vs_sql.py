@@ -23,6 +23,8 @@ CASES = {
     "demand_with_weather_local_clock": batch.DEMAND_WITH_WEATHER_LOCAL_CLOCK_SQL,
     "table_row_counts": batch.TABLE_ROW_COUNTS_SQL,
     "parse_trip_feed": batch.PARSE_TRIP_FEED_SQL,
+    "rejected_trips_by_file": batch.REJECTED_TRIPS_BY_FILE_SQL,
+    "weather_coverage_gaps": batch.WEATHER_COVERAGE_GAPS_SQL,
 }
 
 
