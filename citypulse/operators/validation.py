@@ -19,7 +19,13 @@ RULE_NAMES = ("request_datetime", "trip_miles", "trip_time", "PULocationID")
 
 
 def rules() -> dict[str, Column]:
-    """Rule name -> predicate that holds for a passing row."""
+    """Rule name -> predicate that holds for a passing row.
+
+    The miles and time checks are wrapped in ``coalesce`` so that null fails
+    them; this also keeps them out of Parquet row-group pruning, whose
+    min/max statistics leave NaN out and could skip groups holding NaN
+    miles, which must pass.  The null checks are still pushed to the scan.
+    """
     return {
         "request_datetime": F.col("request_datetime").isNotNull(),
         "trip_miles": F.coalesce(F.col("trip_miles") >= 0, F.lit(False)),
