@@ -238,7 +238,10 @@ def dissolve_moments(shapes: DataFrame, group: str, feature: str, rings: str = "
     area (for example only null or empty rings) get area 0 and null cx, cy.
     """
     kept = shapes.filter(F.col(group).isNotNull())
-    edges = polygon_edges(kept, group, feature, rings)
+    # an exact copy of a feature adds nothing to the union; dropping copies keeps
+    # a heavily repeated shape from multiplying every slab it crosses
+    unique_shapes = kept.dropDuplicates([group, rings])
+    edges = polygon_edges(unique_shapes, group, feature, rings)
     moments = slab_moments(slab_pieces(edges, cuts_per_cell), sweep_all)
     totals = moments.groupBy("grp").agg(F.sum("area").alias("area"), F.sum("mx").alias("mx"),
                                         F.sum("my").alias("my"))
