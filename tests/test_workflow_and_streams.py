@@ -93,6 +93,25 @@ def test_upsert_table_keeps_latest_version_per_key(spark, scratch):
     assert sorted(map(tuple, table.read(spark).collect())) == [("a", 2), ("b", 1)]
 
 
+def test_upsert_table_snapshots_bound_reads_and_keep_results(spark, scratch):
+    plain = UpsertTable(os.path.join(scratch, "plain"), ["k"], prune_by="d")
+    snap = UpsertTable(os.path.join(scratch, "snap"), ["k"], prune_by="d", snapshot_every=2)
+    batches = [[("a", 1, 1), ("b", 1, 2)], [("a", 2, 1)], [("c", 3, 2)], [("b", 4, 2), ("b", 5, 2)], [("a", 6, 1)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v long, d long")
+        plain.write_batch(df, i)
+        snap.write_batch(df, i)
+        if i == 2:
+            snap.write_batch(df, i)  # a replayed snapshot batch
+    want = sorted(map(tuple, plain.read(spark).collect()))
+    assert want == [("a", 6, 1), ("b", 4, 2), ("b", 5, 2), ("c", 3, 2)]
+    assert sorted(map(tuple, snap.read(spark).collect())) == want
+    # reads start at the latest snapshot (batch 4), whose version holds every key
+    assert snap._latest_snapshot(spark) == 4
+    assert sorted(map(tuple, snap.read_before(spark, 4).collect())) == [
+        ("a", 2, 1), ("b", 4, 2), ("b", 5, 2), ("c", 3, 2)]
+
+
 def test_attach_location_series(spark):
     cents = spark.createDataFrame([("Bronx", -73.9, 40.8), ("EWR", -74.2, 40.7)], "borough string, lon double, lat double")
     series = spark.createDataFrame(
