@@ -12,10 +12,11 @@ that last wrote the row's partition.  A refresh:
    rewrites just those partitions with dynamic partition overwrite;
 4. appends the merged file names to the merge log.
 
-The refresh id is a hash of the merged file names.  If a refresh stops
-after rewriting some partitions but before logging, the rerun recognises
-partitions already carrying its id and leaves them alone, so no count is
-added twice.  Late rows (for example November trips in a December file)
+The refresh id is a hash of the merged file names.  The files are logged
+as pending before the table is touched and as done afterwards.  If a
+refresh stops in between, the next run first finishes it under the same
+id, leaving partitions that already carry the id alone, so no count is
+added twice even when new files have landed meanwhile.  Late rows (for example November trips in a December file)
 simply touch November partitions.  A refresh with no new files does
 nothing.
 """
@@ -30,10 +31,11 @@ from pyspark.sql import functions as F
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.ingest import _exists
 
-LOG_SCHEMA = "file_name string, refresh_id bigint"
+LOG_SCHEMA = "file_name string, refresh_id bigint, state string"
 
 
 def merged_files(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every logged (file_name, refresh_id, state); state is 'pending' or 'done'."""
     if not _exists(spark, log_path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.parquet(log_path)
@@ -44,46 +46,70 @@ def stored_demand(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select("borough", "date", "timestamp_hour", "ride_count")
 
 
-def refresh_hourly_demand(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
-                          table: str, log_path: str) -> DataFrame:
-    """Merge trips of files not yet merged into the stored demand table.
+def _log(files: DataFrame, log_path: str, refresh_id: int, state: str) -> DataFrame:
+    rows = files.select("file_name", F.lit(refresh_id).cast("bigint").alias("refresh_id"),
+                        F.lit(state).alias("state"))
+    rows.write.mode("append").parquet(log_path)
+    return rows
 
-    ``trips`` holds landed trip rows with a ``file_name`` column.  Returns
-    the merged file names and refresh id (empty when nothing was new).
-    """
-    new_files = (trips.select("file_name").distinct()
-                 .join(merged_files(spark, log_path).select("file_name"), "file_name", "left_anti")
-                 .checkpoint())
-    # file names only: one per landed file, a bounded list
-    names = sorted(r.file_name for r in new_files.collect())
-    if not names:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    refresh_id = int.from_bytes(hashlib.sha256("\n".join(names).encode()).digest()[:8], "big", signed=True)
-    delta = hourly_demand(trips.join(new_files, "file_name", "left_semi"), lookup).checkpoint()
+
+def _merge(spark: SparkSession, trips: DataFrame, files: DataFrame, lookup: DataFrame,
+           table: str, refresh_id: int) -> None:
+    """Add the counts of ``files`` to the stored table, skipping dates already carrying ``refresh_id``."""
+    delta = hourly_demand(trips.join(files, "file_name", "left_semi"), lookup).checkpoint()
+    # one value per touched day: a bounded list that lets the read prune partitions
     dates = [r.date for r in delta.select("date").distinct().collect()]
     exists = _exists(spark, table)
     if exists:
         stored = spark.read.parquet(table).filter(F.col("date").isin(dates))
-        done = [r.date for r in stored.filter(F.col("refresh_id") == refresh_id)
-                .select("date").distinct().collect()]
-        todo_dates = [d for d in dates if d not in set(done)]
+        done = {r.date for r in stored.filter(F.col("refresh_id") == refresh_id)
+                .select("date").distinct().collect()}
+        todo_dates = [d for d in dates if d not in done]
         old = stored.filter(F.col("date").isin(todo_dates)).select(
             "borough", "date", "timestamp_hour", F.col("ride_count").alias("old_count"))
     else:
         todo_dates = dates
         old = spark.createDataFrame([], "borough string, date date, timestamp_hour timestamp_ntz, old_count bigint")
+    if not todo_dates:
+        return
     new = delta.filter(F.col("date").isin(todo_dates)).withColumnRenamed("ride_count", "new_count")
     merged = (old.join(new, ["borough", "date", "timestamp_hour"], "full_outer")
               .select("borough", "date", "timestamp_hour",
                       (F.coalesce("old_count", F.lit(0)) + F.coalesce("new_count", F.lit(0))).alias("ride_count"),
                       F.lit(refresh_id).cast("bigint").alias("refresh_id"))
               .checkpoint())
-    if todo_dates:
-        (merged.write.mode("overwrite" if exists else "errorifexists")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
-    log = new_files.withColumn("refresh_id", F.lit(refresh_id).cast("bigint"))
-    log.write.mode("append").parquet(log_path)
-    return log
+    (merged.write.mode("overwrite" if exists else "errorifexists")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
+
+
+def refresh_hourly_demand(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
+                          table: str, log_path: str) -> DataFrame:
+    """Merge trips of files not yet merged into the stored demand table.
+
+    ``trips`` holds landed trip rows with a ``file_name`` column.  A refresh
+    left pending by a stop is finished first, with its own id, so partitions
+    it already rewrote are not counted again.  Returns the log rows of the
+    files merged now (empty when nothing was new).
+    """
+    log = merged_files(spark, log_path)
+    finished = log.filter(F.col("state") == "done").select("refresh_id").distinct()
+    pending = (log.filter(F.col("state") == "pending").join(finished, "refresh_id", "left_anti")
+               .select("file_name", "refresh_id").checkpoint())
+    # refresh ids and file names only: bounded by the number of landed files
+    for rid in sorted({r.refresh_id for r in pending.select("refresh_id").collect()}):
+        files = pending.filter(F.col("refresh_id") == rid).select("file_name")
+        _merge(spark, trips, files, lookup, table, rid)
+        _log(files, log_path, rid, "done")
+    new_files = (trips.select("file_name").distinct()
+                 .join(log.select("file_name"), "file_name", "left_anti")
+                 .checkpoint())
+    names = sorted(r.file_name for r in new_files.collect())
+    if not names:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    refresh_id = int.from_bytes(hashlib.sha256("\n".join(names).encode()).digest()[:8], "big", signed=True)
+    _log(new_files, log_path, refresh_id, "pending")
+    _merge(spark, trips, new_files, lookup, table, refresh_id)
+    return _log(new_files, log_path, refresh_id, "done")
 
 
 def build_demand_table(spark: SparkSession, trips: DataFrame, lookup: DataFrame,

@@ -155,20 +155,23 @@ def test_refresh_equals_full_recount_and_is_idempotent(spark, scratch):
 
 
 def test_refresh_rerun_after_stop_adds_nothing_twice(spark, scratch):
+    from citypulse.plans import refresh
+
     zones = spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string")
     pairs = zone_lookup(zones)
     trips = _trip_rows(spark).withColumn("file_name", F.col("source_file"))
     table, log = os.path.join(scratch, "demand"), os.path.join(scratch, "log")
     refresh_hourly_demand(spark, trips.filter(F.col("file_name").contains("-01_")), pairs, table, log)
-    lost_log = os.path.join(scratch, "log-lost")
-    import shutil
-
-    shutil.copytree(log, lost_log)
+    # a refresh of the February file stops after rewriting the table, before logging it done
+    feb = trips.filter(F.col("file_name").contains("-02_")).select("file_name").distinct()
+    refresh._log(feb, log, 42, "pending")
+    refresh._merge(spark, trips, feb, pairs, table, 42)
+    # the March file lands before the rerun
     refresh_hourly_demand(spark, trips, pairs, table, log)
-    # a stop after the table write but before logging: rerun from the old log
-    refresh_hourly_demand(spark, trips, pairs, table, lost_log)
     assert sorted(map(tuple, stored_demand(spark, table).collect())) == sorted(
         map(tuple, hourly_demand(trips, pairs).collect()))
+    states = {(r.refresh_id, r.state) for r in refresh.merged_files(spark, log).collect()}
+    assert (42, "done") in states
 
 
 def test_feed_stream_counts_each_message_once_across_restarts(spark, scratch):
