@@ -81,6 +81,10 @@ def ingest_trip_files(spark: SparkSession, manifest: DataFrame, contents: DataFr
         loaded = loaded_files(spark, table)
     todo = files_to_load(manifest, loaded).checkpoint()
     if todo.limit(1).count() == 0:
+        # nothing new: the table already holds every current file, so it is complete (this also
+        # restores the marker when a load stopped between its commit and the marker)
+        if _exists(spark, table) and not has_completion_marker(spark, table):
+            write_completion_marker(spark, table)
         return todo.withColumn("rows_loaded", F.lit(0).cast("bigint")).limit(0)
     # one row per file to load: bounded by the manifest, and checked before broadcasting
     selected = broadcast_if_small(todo.select(F.col("file_name").alias("source_file"), "published_at"))

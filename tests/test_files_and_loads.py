@@ -128,7 +128,9 @@ def test_ingest_loads_once_and_reloads_republished_files(spark, scratch):
     assert sorted((r.file_name, r.rows_loaded) for r in first) == [
         ("fhv_trips_2023-01_00000.parquet", 5), ("fhv_trips_2023-02_00000.parquet", 5)]
     assert has_completion_marker(spark, table)
+    os.remove(os.path.join(table, "_SUCCESS"))  # as if the load stopped right after its commit
     assert ingest_trip_files(spark, manifest, trips, table).count() == 0
+    assert has_completion_marker(spark, table)
     republished = manifest.union(_manifest(spark, [("fhv_trips_2023-02_00000.parquet", (2023, 6, 1)),
                                                    ("fhv_trips_2023-03_00000.parquet", (2023, 4, 1))]))
     smaller = trips.filter(~((F.col("source_file").contains("-02_")) & (F.col("trip_time") > 100)))
