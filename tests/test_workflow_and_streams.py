@@ -151,3 +151,43 @@ def test_demand_step_reads_raw_batch_files_by_pattern(spark, scratch):
     assert sorted(map(tuple, demand.collect())) == sorted(map(tuple, hourly_demand(kept, pairs).collect()))
     rejected = workflow.write_quarantine(spark, paths, trip_folder=folder)
     assert spark.read.parquet(paths.quarantine).count() == rejected
+
+
+def _land_trip_files(spark, rows, folder):
+    df = spark.createDataFrame(rows, "source_file string, hvfhs_license_num string, request_datetime timestamp_ntz, "
+                                     "PULocationID long, trip_miles double, trip_time long")
+    for name in sorted({r[0] for r in rows}):
+        part = os.path.join(folder + "-staging", name)
+        df.filter(F.col("source_file") == name).coalesce(1).write.parquet(part)
+        f = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
+        os.rename(os.path.join(part, f), os.path.join(folder, name))
+
+
+def test_file_streams_survive_a_restart(spark, scratch):
+    # made-up trip files landing in two groups; a late row in the second file updates an earlier hour
+    first = [("fhv_trips_2023-01_00000.parquet", "HV1", T(2023, 1, 1, 5, 10), 4, 1.0, 60),
+             ("fhv_trips_2023-01_00000.parquet", "HV1", T(2023, 1, 1, 5, 10), 4, 1.0, 60),
+             ("fhv_trips_2023-01_00000.parquet", "HV1", T(2023, 1, 1, 6, 0), 5, -1.0, 60)]
+    second = [("fhv_trips_2023-02_00000.parquet", "HV1", T(2023, 1, 1, 5, 50), 4, 2.0, 60),
+              ("fhv_trips_2023-02_00000.parquet", "HV1", T(2023, 2, 1, 7, 0), 5, 2.0, 60)]
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    open(os.path.join(landing, "notes.txt"), "w").write("not a batch file")
+    pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string"))
+    demand = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY, snapshot_every=2)
+    trips_table = os.path.join(scratch, "trips")
+    schema = ("source_file string, hvfhs_license_num string, request_datetime timestamp_ntz, PULocationID bigint, "
+              "trip_miles double, trip_time bigint")
+    for rows in (first, second):
+        _land_trip_files(spark, rows, landing)
+        q1 = sd.start_file_demand(sd.read_trip_file_stream(spark, landing, schema, files_per_batch=1), pairs,
+                                  demand, os.path.join(scratch, "ckpt-demand"))
+        q2 = sd.start_trip_file_ingest(sd.read_trip_file_stream(spark, landing, schema, files_per_batch=1),
+                                       trips_table, os.path.join(scratch, "ckpt-ingest"))
+        q1.awaitTermination()
+        q2.awaitTermination()
+    got = {(r.borough, r.timestamp_hour): r.ride_count for r in demand.read(spark).collect()}
+    assert got == {("Manhattan", T(2023, 1, 1, 5)): 3, ("Queens", T(2023, 2, 1, 7)): 1}
+    counts = {r.file_name: r.rows for r in
+              spark.read.parquet(trips_table).groupBy("file_name").count().withColumnRenamed("count", "rows").collect()}
+    assert counts == {"fhv_trips_2023-01_00000.parquet": 3, "fhv_trips_2023-02_00000.parquet": 2}
