@@ -37,3 +37,15 @@ def parse_long(text: Column) -> Column:
 def parse_double(text: Column) -> Column:
     """Double from a decimal number, exponent form, NaN or +-Infinity."""
     return _gated(text, DOUBLE_PATTERN, "double")
+
+
+def strict_long(value: Column, what: str) -> Column:
+    """``value`` as a 64-bit integer, failing the job when it is not one.
+
+    The check does not depend on ANSI mode: a value that is present but
+    does not convert raises an error naming ``what``.
+    """
+    converted = value.try_cast("bigint")
+    return (F.when(value.isNotNull() & converted.isNull(),
+                   F.raise_error(F.concat(F.lit(f"{what} is not an integer: "), value.cast("string"))))
+            .otherwise(converted))

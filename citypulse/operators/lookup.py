@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.config import BOROUGH_ALLOW_LIST
+from citypulse.functions.parsing import strict_long
 from citypulse.operators.broadcast import broadcast_if_small
 
 
@@ -13,12 +14,12 @@ def zone_lookup(zones: DataFrame, allow_list=BOROUGH_ALLOW_LIST) -> DataFrame:
     """Distinct (LocationID, borough) pairs of features on the borough allow-list.
 
     The comparison is exact, so ``'queens'`` or ``'Queens '`` are dropped.
-    The id is cast strictly: a non-integer id fails the job instead of
-    silently becoming null.  The same id under two boroughs gives two rows.
+    The id is converted strictly: a non-integer id fails the job instead of
+    silently becoming null, whatever the session's ANSI setting.  The same id under two boroughs gives two rows.
     """
     return (zones
             .filter(F.col("borough").isin(*allow_list))
-            .select(F.col("LocationID").cast("bigint").alias("LocationID"), F.col("borough"))
+            .select(strict_long(F.col("LocationID"), "zone id").alias("LocationID"), F.col("borough"))
             .distinct())
 
 
