@@ -191,3 +191,29 @@ def test_file_streams_survive_a_restart(spark, scratch):
     counts = {r.file_name: r.rows for r in
               spark.read.parquet(trips_table).groupBy("file_name").count().withColumnRenamed("count", "rows").collect()}
     assert counts == {"fhv_trips_2023-01_00000.parquet": 3, "fhv_trips_2023-02_00000.parquet": 2}
+
+
+def test_fetch_location_series_feeds_hourly_weather(spark):
+    from citypulse.operators.weather import hourly_weather
+    from citypulse.sources.weather import fetch_location_series
+
+    def fake_service(borough, lat, lon):
+        # made-up responses: two hourly ticks whose values encode the location
+        base = round(lat + lon, 3)
+        return {"t0": 1672549200, "t1": 1672556400, "step": 3600,
+                **{v: [base, base + 1] for v in ("temperature_2m", "precipitation", "snowfall", "rain",
+                                                 "wind_speed_10m")}}
+
+    cents = spark.createDataFrame([("Bronx", -73.9, 40.8), ("EWR", -74.2, 40.7)], "borough string, lon double, lat double")
+    series = fetch_location_series(cents, fake_service, partitions=2)
+    rows = hourly_weather(series, cents.select("borough")).collect()
+    assert len(rows) == 4
+    got = sorted((r.borough, r.temperature_2m) for r in rows)
+    assert [b for b, _ in got] == ["Bronx", "Bronx", "EWR", "EWR"]
+    assert abs(got[0][1] - (40.8 - 73.9)) < 1e-4 and abs(got[3][1] - (40.7 - 74.2 + 1)) < 1e-4
+
+    def failing(borough, lat, lon):
+        raise RuntimeError(f"weather service refused {borough}")
+
+    with pytest.raises(Exception, match="refused"):
+        fetch_location_series(cents, failing).collect()
