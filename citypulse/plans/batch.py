@@ -272,7 +272,8 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL for the strict feed parsing.
 PARSE_TRIP_FEED_SQL = r"""
 SELECT feed_offset, received_at, message_id, hvfhs_license_num,
-  CASE WHEN regexp_full_match(trim(request_datetime), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+  CASE WHEN regexp_full_match(trim(request_datetime),
+                              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?')
        THEN TRY_CAST(trim(request_datetime) AS TIMESTAMP) END AS request_datetime,
   CASE WHEN regexp_full_match(trim(PULocationID), '[+-]?[0-9]+')
        THEN TRY_CAST(trim(PULocationID) AS BIGINT) END AS PULocationID,
