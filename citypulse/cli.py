@@ -12,6 +12,12 @@ from ``spark-submit`` or is created locally.
 from __future__ import annotations
 
 import argparse
+import os
+import sys
+
+if __name__ == "__main__" and not __package__:
+    # run as a script (spark-submit citypulse/cli.py): make the package importable
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from citypulse.plans import workflow
 from citypulse.session import build_session
