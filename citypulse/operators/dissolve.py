@@ -35,7 +35,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.geometry import closed_ring, ring_edges
@@ -216,12 +216,13 @@ def slab_moments(pieces: DataFrame, sweep_all: bool = False) -> DataFrame:
                .drop("_descent"))
     if sweep_all:
         flagged = flagged.withColumn("_crossing", F.lit(1))
-    # Materialise once in the shared checkpoint folder: both branches and the
-    # check below read it instead of recomputing the slab cutting.
-    flagged = flagged.checkpoint()
+    # Materialise once in the shared checkpoint folder, so both branches read it instead of
+    # recomputing the slab cutting; the same job counts the pieces in crossing slabs.
+    crossings = Observation("dissolve_crossings")
+    flagged = flagged.observe(crossings, F.sum(F.coalesce(F.col("_crossing"), F.lit(0))).alias("n")).checkpoint()
     ordered = _ordered_slab_moments(flagged.filter(F.coalesce(F.col("_crossing"), F.lit(0)) == 0).drop("_crossing"))
     crossing_pieces = flagged.filter(F.col("_crossing") == 1)
-    if crossing_pieces.limit(1).count() == 0:
+    if not crossings.get["n"]:
         return ordered
     crossing = (crossing_pieces
                 .select("grp", "xa", "xb", "fid", "eid", "ya", "yb")
