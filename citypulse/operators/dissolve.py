@@ -232,11 +232,13 @@ def slab_moments(pieces: DataFrame, sweep_all: bool = False) -> DataFrame:
 
 
 def dissolve_moments(shapes: DataFrame, group: str, feature: str, rings: str = "rings",
-                     cuts_per_cell: int = DEFAULT_CUTS_PER_CELL, sweep_all: bool = False) -> DataFrame:
+                     cuts_per_cell: int = DEFAULT_CUTS_PER_CELL, sweep_all: bool = False,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Per group: area, cx, cy of the union of its features' even-odd shapes.
 
     ``group`` rows that are null are ignored.  Groups whose union has zero
     area (for example only null or empty rings) get area 0 and null cx, cy.
+    Columns named in ``carry`` are added with their smallest value per group.
     """
     kept = shapes.filter(F.col(group).isNotNull())
     # an exact copy of a feature adds nothing to the union; dropping copies keeps
@@ -246,10 +248,12 @@ def dissolve_moments(shapes: DataFrame, group: str, feature: str, rings: str = "
     moments = slab_moments(slab_pieces(edges, cuts_per_cell), sweep_all)
     totals = moments.groupBy("grp").agg(F.sum("area").alias("area"), F.sum("mx").alias("mx"),
                                         F.sum("my").alias("my"))
-    groups = kept.select(F.col(group).alias("grp")).distinct()
+    groups = (kept.groupBy(F.col(group).alias("grp")).agg(*[F.min(c).alias(c) for c in carry])
+              if carry else kept.select(F.col(group).alias("grp")).distinct())
     positive = F.col("area") > 0
     return (groups.join(totals, "grp", "left")
             .select(F.col("grp").alias(group),
                     F.when(positive, F.col("area")).otherwise(F.lit(0.0)).alias("area"),
                     F.when(positive, F.col("mx") / F.col("area")).alias("cx"),
-                    F.when(positive, F.col("my") / F.col("area")).alias("cy")))
+                    F.when(positive, F.col("my") / F.col("area")).alias("cy"),
+                    *carry))

@@ -27,11 +27,8 @@ def region_centroids(zones: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CEL
     point is converted, as a geographic centroid would differ.  Both are
     null when the region has zero area.
     """
-    planar = borough_area_and_centroid(zones, cuts_per_cell)
-    crs = (zones.filter(F.col("borough").isNotNull())
-           .groupBy("borough").agg(F.min("crs").alias("crs")))
-    with_crs = planar.join(crs, "borough", "left")
-    return to_lonlat(with_crs, "cx", "cy", "crs").select("borough", "lon", "lat")
+    planar = dissolve_moments(zones, "borough", "objectid", "rings", cuts_per_cell, carry=("crs",))
+    return to_lonlat(planar, "cx", "cy", "crs").select("borough", "lon", "lat")
 
 
 def distinct_boroughs(zones: DataFrame) -> DataFrame:
