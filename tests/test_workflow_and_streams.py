@@ -6,7 +6,6 @@ Rows are made up for the tests, except where the sf0.01 tables are read.
 from __future__ import annotations
 
 import datetime as dt
-import filecmp
 import os
 
 import pytest
