@@ -200,3 +200,12 @@ def test_feed_stream_counts_each_message_once_across_restarts(spark, scratch):
         q.awaitTermination()
     got = {(r.borough, r.timestamp_hour): r.ride_count for r in table.read(spark).collect()}
     assert got == {("Manhattan", T(2023, 1, 1, 5)): 3}
+
+
+def test_scan_can_name_each_row_by_its_file(spark, scratch):
+    trips = _trip_rows(spark)
+    _land(trips, scratch)
+    cols = {"request_datetime": "timestamp_ntz", "PULocationID": "bigint", "trip_miles": "double", "trip_time": "bigint"}
+    got = scan_trip_files(spark, scratch, cols, with_source=True)
+    counts = {r.source_file: r["count"] for r in got.groupBy("source_file").count().collect()}
+    assert counts == {f"fhv_trips_2023-{m:02d}_00000.parquet": 5 for m in (1, 2, 3)}
