@@ -100,19 +100,21 @@ class _FeedDemandWriter:
         high_now = touched.agg(F.max("last_offset")).first()[0]
         fresh = touched if high_before is None else touched.filter(F.col("first_offset") > F.lit(high_before))
         delta = _count_valid(passed(check_feed(fresh.select("first.*"))), self.lookup).persist()
-        stored = self.table.read_before(spark, batch_id, delta)
-        if stored is None:
-            merged = delta
-        else:
-            merged = (delta.withColumnRenamed("ride_count", "new_count")
-                      .join(stored.withColumnRenamed("ride_count", "old_count"),
-                            ["borough", "date", "timestamp_hour"], "left")
-                      .select("borough", "date", "timestamp_hour",
-                              (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
-        self.table.write_batch(merged, batch_id)
+        try:
+            stored = self.table.read_before(spark, batch_id, delta)
+            if stored is None:
+                merged = delta
+            else:
+                merged = (delta.withColumnRenamed("ride_count", "new_count")
+                          .join(stored.withColumnRenamed("ride_count", "old_count"),
+                                ["borough", "date", "timestamp_hour"], "left")
+                          .select("borough", "date", "timestamp_hour",
+                                  (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
+            self.table.write_batch(merged, batch_id)
+        finally:
+            delta.unpersist()
         if high_now is not None:
             self.marks.record(spark, batch_id, max(high_now, high_before or high_now))
-        delta.unpersist()
 
 
 def file_demand_counts(trips: DataFrame, lookup: DataFrame) -> DataFrame:
