@@ -44,12 +44,19 @@ def build_session(master: str | None = None, app_name: str = "citypulse",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only if none is set."""
+    """The session's checkpoint folder, creating a local one only if none is set.
+
+    A local folder is only created for a local master: on a cluster it would
+    not be visible to the executors, so an unset ``spark.checkpoint.dir``
+    is an error there.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="citypulse-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
