@@ -16,7 +16,7 @@ at the price of ignoring very late messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,8 +30,9 @@ from citypulse.operators.validation import is_valid
 from citypulse.streaming.sinks import AppendTable, HighWaterMarks, UpsertTable
 
 DEMAND_KEYS = ["borough", "timestamp_hour"]
-# Column determined by the demand key that partitions upsert tables (see UpsertTable).
+# Column determined by the demand key that partitions upsert tables, grouped by month (see UpsertTable).
 DEMAND_PRUNE_BY = "date"
+DEMAND_PRUNE_FORMAT = "yyyy-MM"
 
 FEED_SCHEMA = ("feed_offset bigint, received_at timestamp_ntz, message_id string, hvfhs_license_num string, "
                "request_datetime string, PULocationID string, trip_miles string, trip_time string")
@@ -97,22 +98,23 @@ class _FeedDemandWriter:
     def write_batch(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
         high_before = self.marks.before(spark, batch_id)
-        high_now = touched.agg(F.max("last_offset")).first()[0]
-        fresh = touched if high_before is None else touched.filter(F.col("first_offset") > F.lit(high_before))
-        delta = _count_valid(passed(check_feed(fresh.select("first.*"))), self.lookup).persist()
-        try:
-            stored = self.table.read_before(spark, batch_id, delta)
-            if stored is None:
-                merged = delta
-            else:
-                merged = (delta.withColumnRenamed("ride_count", "new_count")
-                          .join(stored.withColumnRenamed("ride_count", "old_count"),
-                                ["borough", "date", "timestamp_hour"], "left")
-                          .select("borough", "date", "timestamp_hour",
-                                  (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
-            self.table.write_batch(merged, batch_id)
-        finally:
-            delta.unpersist()
+        # one pass over the micro-batch: the new messages' counts are materialised while the
+        # highest offset of the batch is observed
+        seen = Observation(f"feed_high_{batch_id}")
+        observed = touched.observe(seen, F.max("last_offset").alias("high"))
+        fresh = observed if high_before is None else observed.filter(F.col("first_offset") > F.lit(high_before))
+        delta = _count_valid(passed(check_feed(fresh.select("first.*"))), self.lookup).checkpoint()
+        high_now = seen.get.get("high")
+        stored = self.table.read_before(spark, batch_id, delta)
+        if stored is None:
+            merged = delta
+        else:
+            merged = (delta.withColumnRenamed("ride_count", "new_count")
+                      .join(stored.withColumnRenamed("ride_count", "old_count"),
+                            ["borough", "date", "timestamp_hour"], "left")
+                      .select("borough", "date", "timestamp_hour",
+                              (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
+        self.table.write_batch(merged, batch_id)
         if high_now is not None:
             self.marks.record(spark, batch_id, max(high_now, high_before or high_now))
 

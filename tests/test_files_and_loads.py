@@ -192,7 +192,8 @@ def test_feed_stream_counts_each_message_once_across_restarts(spark, scratch):
           .withColumn("hvfhs_license_num", F.lit("HV0000")))
     landing = os.path.join(scratch, "landing")
     pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string"))
-    table = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY)
+    table = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY,
+                        prune_format=sd.DEMAND_PRUNE_FORMAT)
     ckpt = os.path.join(scratch, "ckpt")
     for i, (lo, hi) in enumerate([(0, 1), (2, 3), (4, 5)]):
         df.filter(F.col("feed_offset").between(lo, hi)).coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))

@@ -173,7 +173,8 @@ def test_file_streams_survive_a_restart(spark, scratch):
     os.makedirs(landing)
     open(os.path.join(landing, "notes.txt"), "w").write("not a batch file")
     pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string"))
-    demand = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY, snapshot_every=2)
+    demand = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY, snapshot_every=2,
+                         prune_format=sd.DEMAND_PRUNE_FORMAT)
     trips_table = os.path.join(scratch, "trips")
     schema = ("source_file string, hvfhs_license_num string, request_datetime timestamp_ntz, PULocationID bigint, "
               "trip_miles double, trip_time bigint")
