@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from citypulse.session import work_root
 
@@ -18,15 +19,19 @@ class ScratchTables:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = work_root(spark, job)
-        self._saved: set[str] = set()
+        self._saved: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         df.write.option("compression", compression).parquet(self.path(name))
-        self._saved.add(name)
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        self._saved[name] = df.schema
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A saved table; each reading has columns of its own, so tables can be joined with themselves."""
+        return self.spark.read.schema(self._saved[name]).parquet(self.path(name))
 
     def drop(self, name: str) -> None:
         if name not in self._saved:
@@ -34,4 +39,4 @@ class ScratchTables:
         jvm = self.spark.sparkContext._jvm
         target = jvm.org.apache.hadoop.fs.Path(self.path(name))
         target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-        self._saved.discard(name)
+        del self._saved[name]
