@@ -33,6 +33,8 @@ from citypulse.operators.broadcast import broadcast_if_small
 SIMILARITY_PERCENT = 80
 # Shingles of one block; a tile holds two blocks in memory.
 BLOCK_SHINGLES = 1 << 18
+# A text sends one more shingle for each so many it has: more of them avoid common passages, fewer move less data.
+SPARE_PART = 10
 # Rounds of spreading the smallest neighbour, which only place candidates in the same block.
 _GATHER_ROUNDS = 3
 _MATRIX_COLUMNS = 8192
@@ -45,7 +47,7 @@ def _misses(n):
 
 def _spare(n):
     """Shingles sent beyond the needed prefix, so that rare ones can be preferred."""
-    return np.maximum(1, n // 5) if isinstance(n, np.ndarray) else max(1, n // 5)
+    return max(1, n // SPARE_PART)
 
 
 def near_duplicate_groups(documents: DataFrame, scratch: ScratchTables) -> DataFrame:
@@ -112,8 +114,8 @@ def _rare_prefixes(sets: DataFrame, members: DataFrame) -> DataFrame:
     counts = sent.groupBy("shingle").count().filter("count > 1")
     n = F.col("n")
     misses = n - F.floor((SIMILARITY_PERCENT * n + 99) / 100)
-    spare = F.greatest(F.lit(1), F.floor(n / 5))
-    least = F.greatest(F.lit(1), F.floor(F.floor((SIMILARITY_PERCENT * n + 99) / 100) / 5))
+    spare = F.greatest(F.lit(1), F.floor(n / SPARE_PART))
+    least = F.greatest(F.lit(1), F.floor(F.floor((SIMILARITY_PERCENT * n + 99) / 100) / SPARE_PART))
     sent_count = F.least(n, misses + spare)
     repeated = sent.join(counts, "shingle").join(
         members.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
