@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, since $ also matches before a final newline.
 # yyyy-MM-dd, then T or one space, then HH:mm:ss (hours 00-23, minutes and seconds 00-59),
 # optionally 1 to 6 fraction digits.  Impossible calendar dates are left to the cast.
 TIMESTAMP_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-                     r"(\.[0-9]{1,6})?$")
+                     r"(\.[0-9]{1,6})?\z")
 # Optional sign and decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number with optional exponent, or one of the three special values.
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)$"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity|-Infinity)\z"
 
 
 def _gated(text: Column, pattern: str, to_type: str) -> Column:

@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.geometry import closed_ring, ring_edges
+from citypulse.session import checkpointed
 
 # Average number of x cuts per grid cell.
 DEFAULT_CUTS_PER_CELL = 16
@@ -84,7 +85,7 @@ def slab_pieces(edges: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CELL) ->
     cell's slabs.
     """
     # edges with their group's cell width, materialised once for the three uses below
-    e = edges.join(_grid(edges, cuts_per_cell), "grp").checkpoint()
+    e = checkpointed(edges.join(_grid(edges, cuts_per_cell), "grp"))
     cell = lambda x: F.floor(x / F.col("w")).cast("bigint")
     edge_cells = e.select("grp", "w", "fid", "eid", "xl", "yl", "xr", "yr",
                           F.explode(F.sequence(cell(F.col("xl")), cell(F.col("xr")))).alias("k"))
@@ -219,7 +220,7 @@ def slab_moments(pieces: DataFrame, sweep_all: bool = False) -> DataFrame:
     # Materialise once in the shared checkpoint folder, so both branches read it instead of
     # recomputing the slab cutting; the same job counts the pieces in crossing slabs.
     crossings = Observation("dissolve_crossings")
-    flagged = flagged.observe(crossings, F.sum(F.coalesce(F.col("_crossing"), F.lit(0))).alias("n")).checkpoint()
+    flagged = checkpointed(flagged.observe(crossings, F.sum(F.coalesce(F.col("_crossing"), F.lit(0))).alias("n")))
     ordered = _ordered_slab_moments(flagged.filter(F.coalesce(F.col("_crossing"), F.lit(0)) == 0).drop("_crossing"))
     crossing_pieces = flagged.filter(F.col("_crossing") == 1)
     if not crossings.get["n"]:

@@ -39,9 +39,9 @@ def validate_series(series: DataFrame, variables=WEATHER_VARIABLES) -> DataFrame
     )
 
 
-def distinct_responses(series: DataFrame, variables=WEATHER_VARIABLES) -> DataFrame:
-    """Responses with exact repeats removed."""
-    return series.select("borough", "t0", "t1", "step", *variables).distinct()
+def distinct_responses(series: DataFrame, variables=WEATHER_VARIABLES, carry=()) -> DataFrame:
+    """Responses with exact repeats removed; rows differing in any column are different responses."""
+    return series.distinct().select("borough", "t0", "t1", "step", *variables, *carry)
 
 
 def require_series(locations: DataFrame, responses: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def require_series(locations: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
 
 
-def expand_series(responses: DataFrame, variables=WEATHER_VARIABLES) -> DataFrame:
-    """One row per response and tick: borough, timestamp_hour (an instant) and the values.
+def expand_series(responses: DataFrame, variables=WEATHER_VARIABLES, carry=()) -> DataFrame:
+    """One row per response and tick: borough, timestamp_hour (an instant), the values and the ``carry`` columns.
 
     An array whose length differs from the tick count fails the job.
     """
@@ -74,24 +74,26 @@ def expand_series(responses: DataFrame, variables=WEATHER_VARIABLES) -> DataFram
                    F.raise_error(F.concat(F.lit("weather value arrays do not match the tick count for "),
                                           F.coalesce(F.col("borough"), F.lit("<null>")))))
                    .otherwise(F.arrays_zip(*[F.col(v) for v in variables]))))
-    exploded = checked.select("borough", "t0", "step", F.posexplode("_z").alias("_i", "_v"))
+    exploded = checked.select("borough", "t0", "step", *carry, F.posexplode("_z").alias("_i", "_v"))
     return exploded.select(
         "borough",
         epoch_seconds_to_instant(F.col("t0") + F.col("_i") * F.col("step")).alias("timestamp_hour"),
         *[F.col(f"_v.{v}").cast("float").alias(v) for v in variables],
+        *carry,
     )
 
 
-def hourly_weather(series: DataFrame, boroughs: DataFrame, variables=WEATHER_VARIABLES) -> DataFrame:
+def hourly_weather(series: DataFrame, boroughs: DataFrame, variables=WEATHER_VARIABLES, carry=()) -> DataFrame:
     """Hourly weather rows for every borough in ``boroughs``.
 
     ``boroughs`` holds one ``borough`` column.  Responses of other boroughs
     are ignored, exact repeats count once, and a borough with no response
-    fails the job.  Distinct responses covering the same tick each give a row.
+    fails the job.  Distinct responses covering the same tick each give a row,
+    with the response's own ``carry`` columns after the values.
     """
-    responses = distinct_responses(series, variables)
+    responses = distinct_responses(series, variables, carry)
     located = require_series(boroughs.select("borough").distinct(), responses)
-    return expand_series(located, variables)
+    return expand_series(located, variables, carry)
 
 
 def local_clock_weather(weather: DataFrame, tz: str = LOCAL_TIME_ZONE,

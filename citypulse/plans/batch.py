@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import demand as demand_ops
-from citypulse.operators import enrich, lookup, validation, weather, zones
+from citypulse.operators import enrich, flows, lookup, validation, weather, zones
 from citypulse.operators.feed import parse_feed
 from citypulse.sources.tables import (INPUT_TABLES, TAXI_ZONES, TRIP_FEED, TRIPS, WEATHER_SERIES,
                                       read_table)
@@ -160,8 +160,7 @@ def weather_series_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL for the expanded hourly weather (instants as TIMESTAMPTZ).
 HOURLY_WEATHER_SQL = """
 WITH responses AS (
-  SELECT DISTINCT borough, t0, t1, step, temperature_2m, precipitation, snowfall, rain, wind_speed_10m
-  FROM weather_series
+  SELECT DISTINCT * FROM weather_series
   WHERE borough IN (SELECT borough FROM taxi_zones WHERE borough IS NOT NULL)),
 ticks AS (
   SELECT *, unnest(generate_series(0, greatest((t1 - t0) // step, 0) - 1)) AS i FROM responses)
@@ -304,32 +303,83 @@ def rejected_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL for demand hours without weather, per borough and clock.
 WEATHER_COVERAGE_GAPS_SQL = f"""
-SELECT borough, 'utc' AS clock, count(*) AS demand_hours,
-       count(*) FILTER (WHERE temperature_2m IS NULL AND precipitation IS NULL AND snowfall IS NULL
-                         AND rain IS NULL AND wind_speed_10m IS NULL) AS hours_without_weather
-FROM ({DEMAND_WITH_WEATHER_SQL}) GROUP BY ALL
-UNION ALL
-SELECT borough, 'local' AS clock, count(*) AS demand_hours,
-       count(*) FILTER (WHERE temperature_2m IS NULL AND precipitation IS NULL AND snowfall IS NULL
-                         AND rain IS NULL AND wind_speed_10m IS NULL) AS hours_without_weather
-FROM ({DEMAND_WITH_WEATHER_LOCAL_CLOCK_SQL}) GROUP BY ALL
+WITH d AS ({HOURLY_DEMAND_SQL}),
+w AS (SELECT 'utc' AS clock, * REPLACE (timezone('UTC', timestamp_hour) AS timestamp_hour) FROM ({HOURLY_WEATHER_SQL})
+      UNION ALL SELECT 'local', * FROM ({HOURLY_WEATHER_LOCAL_CLOCK_SQL})),
+known AS (SELECT DISTINCT clock, borough, timestamp_hour FROM w
+          WHERE coalesce(temperature_2m, precipitation, snowfall, rain, wind_speed_10m) IS NOT NULL)
+SELECT d.borough, c.clock, count(*) AS demand_hours,
+       count(*) FILTER (WHERE known.clock IS NULL) AS hours_without_weather
+FROM d CROSS JOIN (VALUES ('utc'), ('local')) c(clock)
+LEFT JOIN known ON known.clock = c.clock AND known.borough = d.borough AND known.timestamp_hour = d.timestamp_hour
+GROUP BY ALL
 """
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per borough and weather clock: demand rows, and those with no weather value at all.
+    """Per borough and weather clock: hours with demand, and those with no weather value at all.
 
     Shows what the UTC wall-clock join costs: trips before 05:00 on the
-    first day, and boroughs whose weather is missing, get no weather.
+    first day, and boroughs whose weather is missing, get no weather.  Trips
+    are counted once for both clocks.
+    """
+    hourly = hourly_weather(spark, data_dir)
+    known = None
+    for clock in enrich.WEATHER_CLOCKS:
+        hours = (enrich.weather_on_clock(hourly, clock).filter(F.coalesce(*WEATHER_VARIABLES).isNotNull())
+                 .select("borough", "timestamp_hour", F.lit(clock).alias("clock")).distinct())
+        known = hours if known is None else known.unionByName(hours)
+    demand = hourly_demand(spark, data_dir).withColumn(
+        "clock", F.explode(F.array(*(F.lit(c) for c in enrich.WEATHER_CLOCKS))))
+    joined = demand.join(known.withColumn("has_weather", F.lit(1)), ["borough", "timestamp_hour", "clock"], "left")
+    return joined.groupBy("borough", "clock").agg(
+        F.count(F.lit(1)).alias("demand_hours"),
+        F.count_if(F.col("has_weather").isNull()).alias("hours_without_weather"))
+
+
+# Reference SQL for demand with the values and the place of every weather response.
+DEMAND_WITH_ALL_WEATHER_COLUMNS_SQL = f"""
+WITH d AS ({HOURLY_DEMAND_SQL}),
+w AS (SELECT borough, timezone('UTC', to_timestamp(t0 + i * step)) AS timestamp_hour,
+             temperature_2m[i + 1] AS temperature_2m, precipitation[i + 1] AS precipitation, snowfall[i + 1] AS snowfall,
+             rain[i + 1] AS rain, wind_speed_10m[i + 1] AS wind_speed_10m, latitude, longitude, elevation, timezone
+      FROM (SELECT *, unnest(generate_series(0, greatest((t1 - t0) // step, 0) - 1)) AS i
+            FROM (SELECT DISTINCT * FROM weather_series)))
+SELECT d.borough, d.date, d.timestamp_hour, d.ride_count, w.* EXCLUDE (borough, timestamp_hour)
+FROM d LEFT JOIN w ON d.borough = w.borough AND d.timestamp_hour = w.timestamp_hour
+"""
+
+
+def demand_with_all_weather_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borough-hour demand with every weather column, here also the place each response answered for.
+
+    The join is told no names, so a column added to the weather reaches the result.
     """
-    parts = []
-    for clock in ("utc", "local"):
-        joined = demand_with_weather(spark, data_dir, clock)
-        missing = F.col("temperature_2m").isNull()
-        for v in WEATHER_VARIABLES[1:]:
-            missing = missing & F.col(v).isNull()
-        parts.append(joined.groupBy("borough").agg(
-            F.count(F.lit(1)).alias("demand_hours"),
-            F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias("hours_without_weather"))
-            .select("borough", F.lit(clock).alias("clock"), "demand_hours", "hours_without_weather"))
-    return parts[0].unionByName(parts[1])
+    place = ["latitude", "longitude", "elevation", "timezone"]
+    hourly = weather.hourly_weather(read_table(spark, data_dir, WEATHER_SERIES),
+                                    zones.distinct_boroughs(_zones(spark, data_dir)), carry=place)
+    return enrich.demand_with_weather(hourly_demand(spark, data_dir), hourly)
+
+
+# Reference SQL for trips between boroughs by the weather of their hour.
+BOROUGH_FLOWS_BY_WEATHER_SQL = f"""
+WITH p AS ({ZONE_LOOKUP_SQL}),
+w AS (SELECT borough, timestamp_hour,
+             max(CASE WHEN snowfall > 0 AND NOT isnan(snowfall) THEN 2
+                      WHEN rain > 0 AND NOT isnan(rain) THEN 1 ELSE 0 END) AS level
+      FROM ({HOURLY_WEATHER_LOCAL_CLOCK_SQL}) GROUP BY ALL),
+f AS (SELECT a.borough AS pickup_borough, b.borough AS dropoff_borough,
+             CASE w.level WHEN 2 THEN 'snow' WHEN 1 THEN 'rain' WHEN 0 THEN 'dry' ELSE 'unknown' END AS condition,
+             count(*) AS trips, avg(t.trip_time) AS mean_trip_time
+      FROM (SELECT * FROM trips WHERE request_datetime IS NOT NULL AND trip_miles >= 0 AND trip_time >= 0) t
+      JOIN p a ON a.LocationID = t.PULocationID JOIN p b ON b.LocationID = t.DOLocationID
+      LEFT JOIN w ON w.borough = a.borough AND w.timestamp_hour = date_trunc('hour', t.request_datetime) GROUP BY ALL)
+SELECT pickup_borough, dropoff_borough, condition, trips,
+       trips / sum(trips) OVER (PARTITION BY pickup_borough, condition) AS share, mean_trip_time FROM f
+"""
+
+
+def borough_flows_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How trips move between pickup and drop-off boroughs in dry, rainy and snowy hours."""
+    return flows.borough_flows_by_weather(read_table(spark, data_dir, TRIPS), zone_lookup(spark, data_dir),
+                                          hourly_weather_local_clock(spark, data_dir))

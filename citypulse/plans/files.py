@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.plans import batch
-from citypulse.session import work_root
+from citypulse.session import checkpointed, work_root
 from citypulse.sources.files import RESULT_SCHEMA, round_trip_csv, round_trip_parquet
 from citypulse.sources.ingest import ingest_trip_files as load_files
 from citypulse.sources.tables import TRIP_FILES, TRIPS, read_table
@@ -30,5 +30,5 @@ def csv_round_trip_result(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every current manifest file into a new trip table; one row per file loaded."""
     table = work_root(spark, "trip-table") + "/trips"
-    return load_files(spark, read_table(spark, data_dir, TRIP_FILES), read_table(spark, data_dir, TRIPS),
-                      table).checkpoint()
+    return checkpointed(load_files(spark, read_table(spark, data_dir, TRIP_FILES), read_table(spark, data_dir, TRIPS),
+                                   table))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators.demand import hourly_demand
+from citypulse.session import checkpointed
 from citypulse.sources.ingest import _exists
 
 LOG_SCHEMA = "file_name string, refresh_id bigint, state string"
@@ -53,10 +54,11 @@ def _log(files: DataFrame, log_path: str, refresh_id: int, state: str) -> DataFr
     return rows
 
 
-def _merge(spark: SparkSession, trips: DataFrame, files: DataFrame, lookup: DataFrame,
+def _merge(spark: SparkSession, trips: DataFrame, files: list[str], lookup: DataFrame,
            table: str, refresh_id: int) -> None:
     """Add the counts of ``files`` to the stored table, skipping dates already carrying ``refresh_id``."""
-    delta = hourly_demand(trips.join(files, "file_name", "left_semi"), lookup).checkpoint()
+    # a plain filter on the file names, so a table partitioned by file reads no other partition
+    delta = checkpointed(hourly_demand(trips.filter(F.col("file_name").isin(files)), lookup))
     # one value per touched day: a bounded list that lets the read prune partitions
     dates = [r.date for r in delta.select("date").distinct().collect()]
     exists = _exists(spark, table)
@@ -73,12 +75,11 @@ def _merge(spark: SparkSession, trips: DataFrame, files: DataFrame, lookup: Data
     if not todo_dates:
         return
     new = delta.filter(F.col("date").isin(todo_dates)).withColumnRenamed("ride_count", "new_count")
-    merged = (old.join(new, ["borough", "date", "timestamp_hour"], "full_outer")
+    merged = checkpointed(old.join(new, ["borough", "date", "timestamp_hour"], "full_outer")
               .select("borough", "date", "timestamp_hour",
                       (F.coalesce("old_count", F.lit(0)) + F.coalesce("new_count", F.lit(0))).alias("ride_count"),
-                      F.lit(refresh_id).cast("bigint").alias("refresh_id"))
-              .checkpoint())
-    (merged.write.mode("overwrite" if exists else "errorifexists")
+                      F.lit(refresh_id).cast("bigint").alias("refresh_id")))
+    (merged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
 
 
@@ -93,22 +94,21 @@ def refresh_hourly_demand(spark: SparkSession, trips: DataFrame, lookup: DataFra
     """
     log = merged_files(spark, log_path)
     finished = log.filter(F.col("state") == "done").select("refresh_id").distinct()
-    pending = (log.filter(F.col("state") == "pending").join(finished, "refresh_id", "left_anti")
-               .select("file_name", "refresh_id").checkpoint())
+    pending = checkpointed(log.filter(F.col("state") == "pending").join(finished, "refresh_id", "left_anti")
+                           .select("file_name", "refresh_id"))
     # refresh ids and file names only: bounded by the number of landed files
     for rid in sorted({r.refresh_id for r in pending.select("refresh_id").collect()}):
         files = pending.filter(F.col("refresh_id") == rid).select("file_name")
-        _merge(spark, trips, files, lookup, table, rid)
+        _merge(spark, trips, [r.file_name for r in files.collect()], lookup, table, rid)
         _log(files, log_path, rid, "done")
-    new_files = (trips.select("file_name").distinct()
-                 .join(log.select("file_name"), "file_name", "left_anti")
-                 .checkpoint())
+    new_files = checkpointed(trips.select("file_name").distinct()
+                             .join(log.select("file_name"), "file_name", "left_anti"))
     names = sorted(r.file_name for r in new_files.collect())
     if not names:
         return spark.createDataFrame([], LOG_SCHEMA)
     refresh_id = int.from_bytes(hashlib.sha256("\n".join(names).encode()).digest()[:8], "big", signed=True)
     _log(new_files, log_path, refresh_id, "pending")
-    _merge(spark, trips, new_files, lookup, table, refresh_id)
+    _merge(spark, trips, names, lookup, table, refresh_id)
     return _log(new_files, log_path, refresh_id, "done")
 
 

@@ -24,12 +24,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citypulse.operators import enrich, lookup, validation, weather, zones
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.files import RESULT_SCHEMA, read_csv, write_csv, write_parquet
-from citypulse.sources.ingest import has_completion_marker, ingest_trip_files
+from citypulse.sources.ingest import has_completion_marker, ingest_trip_files, loaded_trips
 from citypulse.sources.trips import scan_trip_files
 
 _QUARANTINE_COLUMNS = {"source_file": "string", "request_datetime": "timestamp_ntz", "PULocationID": "bigint",
@@ -51,31 +52,37 @@ class Paths:
 
     @property
     def trips(self) -> str:
-        return self._p("in/trips")
+        return self._p("trips")
 
     @property
     def lookup(self) -> str:
-        return self._p("tmp/zones_lookup.csv")
+        return self._p("zone-boroughs")
 
     @property
     def centroids(self) -> str:
-        return self._p("tmp/borough_coordinates.csv")
+        return self._p("borough-centroids")
 
     @property
     def weather(self) -> str:
-        return self._p("in/weather/hourly_weather.parquet")
+        return self._p("weather-by-hour")
 
     @property
     def quarantine(self) -> str:
-        return self._p("tmp/rejected_trips.parquet")
+        return self._p("trips-rejected")
 
     @property
     def demand(self) -> str:
-        return self._p("tmp/rides_transformed.parquet")
+        return self._p("demand-by-hour")
 
     @property
     def result(self) -> str:
-        return self._p("out/citywide_hourly.csv")
+        return self._p("demand-with-weather")
+
+
+def landed_manifest(contents: DataFrame) -> DataFrame:
+    """A manifest of the files that ``contents`` names, each published once."""
+    return contents.select(F.col("source_file").alias("url"), F.lit(None).cast("string").alias("month"),
+                           F.lit("1970-01-01").cast("timestamp_ntz").alias("published_at")).distinct()
 
 
 def load_trips(spark: SparkSession, manifest: DataFrame, contents: DataFrame, paths: Paths) -> DataFrame:
@@ -109,14 +116,14 @@ def write_demand(spark: SparkSession, paths: Paths, trip_folder: str | None = No
     source = trip_folder or paths.trips
     if not has_completion_marker(spark, source):
         raise FileNotFoundError(f"trip load not complete: no marker in {source}")
-    trips = scan_trip_files(spark, trip_folder) if trip_folder else spark.read.parquet(paths.trips)
+    trips = scan_trip_files(spark, trip_folder) if trip_folder else loaded_trips(spark, paths.trips)
     pairs = read_csv(spark, paths.lookup, LOOKUP_SCHEMA)
     return write_parquet(hourly_demand(trips, pairs), paths.demand, sort_by=["borough", "date", "timestamp_hour"])
 
 
 def write_quarantine(spark: SparkSession, paths: Paths, trip_folder: str | None = None) -> int:
     """Write the trips failing validation, each with the first rule broken; returns rows written."""
-    trips = scan_trip_files(spark, trip_folder, _QUARANTINE_COLUMNS) if trip_folder else spark.read.parquet(paths.trips)
+    trips = scan_trip_files(spark, trip_folder, _QUARANTINE_COLUMNS) if trip_folder else loaded_trips(spark, paths.trips)
     return write_parquet(validation.quarantine_invalid_trips(trips), paths.quarantine)
 
 
@@ -148,9 +155,10 @@ def run_workflow(spark: SparkSession, manifest: DataFrame, contents: DataFrame,
 def citywide_hourly_dataset(spark: SparkSession, data_dir: str, clock: str = "utc") -> DataFrame:
     """The whole workflow on the landed tables of ``data_dir``, written under a fresh folder."""
     from citypulse.session import work_root
-    from citypulse.sources.tables import TAXI_ZONES, TRIP_FILES, TRIPS, WEATHER_SERIES, read_table
+    from citypulse.sources.tables import TAXI_ZONES, TRIPS, WEATHER_SERIES, read_table
 
     out_dir = work_root(spark, "citywide")
-    return run_workflow(spark, read_table(spark, data_dir, TRIP_FILES), read_table(spark, data_dir, TRIPS),
+    trips = read_table(spark, data_dir, TRIPS).select(*_QUARANTINE_COLUMNS)  # all that later steps read
+    return run_workflow(spark, landed_manifest(trips), trips,
                         read_table(spark, data_dir, TAXI_ZONES), read_table(spark, data_dir, WEATHER_SERIES),
                         out_dir, clock)

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; apply them when building a session.
 RECOMMENDED_CONF = {
@@ -62,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved in the checkpoint folder, which is set first if nothing has set it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)

@@ -58,7 +58,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
     results already reduced to a bounded size.
     """
     seen = Observation("csv_rows")
-    out = (df.repartition(1) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
+    # tasks finish in any order, so one file is sorted to read the same after every run
+    out = (df.repartition(1).sortWithinPartitions(*df.columns) if single_file else df).observe(seen, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return int(seen.get["rows"])
 

@@ -6,21 +6,21 @@ segment of its URL, and its current publication is the one with the latest
 ``published_at``.
 
 The trip table is Parquet partitioned by ``file_name`` and carries each
-row's ``published_at``.  A load writes all selected files in one Spark job
-with dynamic partition overwrite:
-
-* a file's rows become visible only when the job commits (the output
-  committer renames finished files into place), and a reload replaces that
-  file's partition instead of adding to it;
-* ``_SUCCESS`` at the table root is written once, after the job holding
-  the last file has committed;
-* output left by a stopped, uncommitted job sits under ``_temporary`` and is
-  neither read nor kept: the next job's commit removes it.
-
-What has been loaded is read back from the table itself (one small
-aggregate over two columns, answered from dictionary pages), so the record
-of loaded files can never disagree with the data.  A second run with the
-same manifest therefore loads nothing.
+row's ``published_at``.  Beside it, a log of loads lists every publication that
+has been loaded, empty ones included:
+
+* a load writes all selected files in one Spark job with dynamic partition
+  overwrite, so a file's rows become visible only when the job commits, and a
+  reload replaces them;
+* the log is written after that commit.  A load stopped in between is repeated
+  and replaces the same partitions;
+* :func:`loaded_trips` reads the rows of logged publications only, so rows of a
+  file that was published again without any do not count;
+* the ``_SUCCESS`` marker at the table root says ``ok`` only while no load is
+  unfinished; a load first marks the table as loading.
+
+Output of a stopped, uncommitted job lies under hidden folders, which no
+reader sees.  The library deletes nothing that another run has written.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators.broadcast import broadcast_if_small
+from citypulse.session import checkpointed
 
+# What the marker says; their lengths differ, and an empty marker of another writer counts as complete.
+_COMPLETE, _LOADING = b"ok\n", b"loading\n"
 LOADED_SCHEMA = "file_name string, published_at timestamp_ntz"
 
 
@@ -52,11 +55,22 @@ def files_to_load(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
             .drop("loaded_at"))
 
 
+def _load_log(table: str) -> str:
+    return f"{table.rstrip('/')}_loads"
+
+
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:
-    """(file_name, published_at) pairs committed in the trip table; empty if none."""
-    if not _exists(spark, table):
+    """(file_name, published_at) of the current publication of every loaded file; empty if none."""
+    if not _exists(spark, _load_log(table)):
         return spark.createDataFrame([], LOADED_SCHEMA)
-    return spark.read.parquet(table).select("file_name", "published_at").distinct()
+    return (spark.read.schema(LOADED_SCHEMA).parquet(_load_log(table))
+            .groupBy("file_name").agg(F.max("published_at").alias("published_at")))
+
+
+def loaded_trips(spark: SparkSession, table: str) -> DataFrame:
+    """Trips of the current publication of every loaded file."""
+    current = broadcast_if_small(loaded_files(spark, table))  # one row per file
+    return spark.read.parquet(table).join(current, ["file_name", "published_at"], "left_semi")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -79,20 +93,25 @@ def ingest_trip_files(spark: SparkSession, manifest: DataFrame, contents: DataFr
     """
     if loaded is None:
         loaded = loaded_files(spark, table)
-    todo = files_to_load(manifest, loaded).checkpoint()
+    todo = checkpointed(files_to_load(manifest, loaded))
     if todo.limit(1).count() == 0:
         # nothing new: the table already holds every current file, so it is complete (this also
         # restores the marker when a load stopped between its commit and the marker)
         if _exists(spark, table) and not has_completion_marker(spark, table):
-            write_completion_marker(spark, table)
+            _mark(spark, table, _COMPLETE)
         return todo.withColumn("rows_loaded", F.lit(0).cast("bigint")).limit(0)
     # one row per file to load: bounded by the manifest, and checked before broadcasting
     selected = broadcast_if_small(todo.select(F.col("file_name").alias("source_file"), "published_at"))
     rows = contents.join(selected, "source_file", "inner").withColumn("file_name", F.col("source_file"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    _mark(spark, table, _LOADING)
+    # few files per name, and several tasks for a large one
+    (rows.hint("rebalance", "file_name").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .partitionBy("file_name").parquet(table))
-    write_completion_marker(spark, table)
-    written = (spark.read.parquet(table).join(broadcast_if_small(todo.select("file_name")), "file_name", "left_semi")
+    todo.select("file_name", "published_at").coalesce(1).write.mode("append").parquet(_load_log(table))
+    _mark(spark, table, _COMPLETE)
+    written = (spark.read.schema(rows.select("published_at", "file_name").schema).parquet(table)
+               .join(broadcast_if_small(todo.select("file_name", "published_at")), ["file_name", "published_at"], "left_semi")
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_loaded")))
     return (todo.join(written, "file_name", "left")
             .select("file_name", "month", "published_at",
@@ -101,7 +120,7 @@ def ingest_trip_files(spark: SparkSession, manifest: DataFrame, contents: DataFr
 
 def table_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """Rows per file in the trip table: file_name, rows."""
-    return (spark.read.parquet(table).groupBy("file_name")
+    return (loaded_trips(spark, table).groupBy("file_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
@@ -109,19 +128,19 @@ def completion_marker(table: str) -> str:
     return os.path.join(table, "_SUCCESS") if "://" not in table else f"{table.rstrip('/')}/_SUCCESS"
 
 
-def write_completion_marker(spark: SparkSession, table: str) -> None:
-    """Create (or overwrite) the table's ``_SUCCESS`` marker."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(completion_marker(table))
+def _mark(spark: SparkSession, table: str, state: bytes) -> None:
+    """Write the table's ``_SUCCESS`` marker, replacing what it said."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(completion_marker(table))
     out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
-    out.write(bytearray(b"ok\n"))
+    out.write(bytearray(state))
     out.close()
 
 
 def has_completion_marker(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(completion_marker(table))
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    """Whether a marker exists that does not announce an unfinished load."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(completion_marker(table))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).getLen() != len(_LOADING)
 
 
 # Reference SQL (DuckDB) for a first load into an empty table: every current publication.

@@ -16,7 +16,7 @@ at the price of ignoring very late messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +27,7 @@ from citypulse.operators.broadcast import broadcast_if_small
 from citypulse.operators.enrich import weather_on_clock
 from citypulse.operators.feed import check_feed, passed, quarantined
 from citypulse.operators.validation import is_valid
-from citypulse.streaming.sinks import AppendTable, HighWaterMarks, UpsertTable
+from citypulse.streaming.sinks import AppendTable, UpsertTable
 
 DEMAND_KEYS = ["borough", "timestamp_hour"]
 # Column determined by the demand key that partitions upsert tables, grouped by month (see UpsertTable).
@@ -56,7 +56,10 @@ def read_trip_file_stream(spark: SparkSession, folder: str, schema: str,
 
 
 def _count_valid(valid: DataFrame, lookup: DataFrame) -> DataFrame:
-    pairs = broadcast_if_small(lookup.select("LocationID", "borough"))
+    return _count_by_hour(valid, broadcast_if_small(lookup.select("LocationID", "borough")))
+
+
+def _count_by_hour(valid: DataFrame, pairs: DataFrame) -> DataFrame:
     joined = valid.join(pairs, valid["PULocationID"] == pairs["LocationID"]).drop(pairs["LocationID"])
     return (joined
             .select("borough", calendar_date(F.col("request_datetime")).alias("date"),
@@ -66,57 +69,50 @@ def _count_valid(valid: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Per message id: its lowest-offset delivery and the offset range seen so far.
+    """Per message id: what counts of its lowest-offset delivery, and when the first and last delivery arrived.
 
-    A streaming aggregation keyed by ``message_id``; the state store keeps
-    one small row per id, so a redelivery at a later offset, even with a
-    different payload, never replaces the first one.
+    A streaming aggregation keyed by ``message_id``.  The state keeps a few
+    short values per id, never the raw text.  The time of arrival is that of
+    the micro-batch, which Spark fixes before it runs and repeats in a replay.
     """
-    payload = F.struct("feed_offset", "received_at", "message_id", "hvfhs_license_num", "request_datetime",
-                       "PULocationID", "trip_miles", "trip_time")
-    return feed.groupBy("message_id").agg(F.min_by(payload, F.col("feed_offset")).alias("first"),
-                                          F.min("feed_offset").alias("first_offset"),
-                                          F.max("feed_offset").alias("last_offset"))
+    checked = check_feed(feed).withColumn("arrived", F.current_timestamp())
+    counted = F.struct(F.col("reason").isNull().alias("valid"),
+                       floor_to_hour(F.col("p_request_datetime")).alias("request_datetime"),
+                       F.col("p_PULocationID").alias("PULocationID"))
+    return checked.groupBy("message_id").agg(F.min_by(counted, F.col("feed_offset")).alias("first"),
+                                             F.min("arrived").alias("first_arrival"),
+                                             F.max("arrived").alias("last_arrival"))
 
 
 class _FeedDemandWriter:
     """Micro-batch writer counting messages first delivered in the batch.
 
-    The feed lands in offset order, so a message is new in batch ``b``
-    exactly when its first offset exceeds the highest offset of the batches
-    before ``b``.  New messages are checked and counted per borough-hour and
-    added to the counts stored before ``b``; the sum is written as batch
-    ``b``'s version.  Every input of that computation is fixed for ``b``,
-    so a replayed batch writes the same rows.
+    A message is new in a batch exactly when its first and last delivery
+    arrived together, whatever its offset; so messages of several writers or
+    late files count too.  New messages are counted per borough-hour and added
+    to the counts stored before the batch; the sum is written as the batch's
+    version.  A replayed batch sees the same arrivals and earlier counts, so it
+    writes the same rows.
     """
 
-    def __init__(self, lookup: DataFrame, table: UpsertTable, marks: HighWaterMarks):
-        self.lookup = lookup
+    def __init__(self, lookup: DataFrame, table: UpsertTable):
+        self.pairs = broadcast_if_small(lookup.select("LocationID", "borough"))
         self.table = table
-        self.marks = marks
 
     def write_batch(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
-        high_before = self.marks.before(spark, batch_id)
-        # one pass over the micro-batch: the new messages' counts are materialised while the
-        # highest offset of the batch is observed
-        seen = Observation(f"feed_high_{batch_id}")
-        observed = touched.observe(seen, F.max("last_offset").alias("high"))
-        fresh = observed if high_before is None else observed.filter(F.col("first_offset") > F.lit(high_before))
-        delta = _count_valid(passed(check_feed(fresh.select("first.*"))), self.lookup).checkpoint()
-        high_now = seen.get.get("high")
-        stored = self.table.read_before(spark, batch_id, delta)
-        if stored is None:
-            merged = delta
-        else:
-            merged = (delta.withColumnRenamed("ride_count", "new_count")
-                      .join(stored.withColumnRenamed("ride_count", "old_count"),
-                            ["borough", "date", "timestamp_hour"], "left")
-                      .select("borough", "date", "timestamp_hour",
-                              (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
-        self.table.write_batch(merged, batch_id)
-        if high_now is not None:
-            self.marks.record(spark, batch_id, max(high_now, high_before or high_now))
+        fresh = touched.filter((F.col("first_arrival") == F.col("last_arrival")) & F.col("first.valid")).select("first.*")
+        delta = _count_by_hour(fresh, self.pairs).persist()
+        try:
+            stored = self.table.read_before(spark, batch_id, delta)
+            merged = delta if stored is None else (
+                delta.withColumnRenamed("ride_count", "new_count")
+                .join(stored.withColumnRenamed("ride_count", "old_count"), ["borough", "date", "timestamp_hour"], "left")
+                .select("borough", "date", "timestamp_hour",
+                        (F.col("new_count") + F.coalesce("old_count", F.lit(0))).alias("ride_count")))
+            self.table.write_batch(merged, batch_id)
+        finally:
+            delta.unpersist()
 
 
 def file_demand_counts(trips: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -135,11 +131,10 @@ def start_feed_demand(feed: DataFrame, lookup: DataFrame, table: UpsertTable, ch
                       available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` (keyed by borough and hour) current from the feed stream.
 
-    Each message id counts once, with the payload of its lowest offset.
-    Offset marks are kept beside the checkpoint.
+    Each message id counts once, in the batch that first delivers it; of
+    several payloads in that batch the one with the lowest offset counts.
     """
-    writer = _FeedDemandWriter(lookup, table, HighWaterMarks(f"{checkpoint.rstrip('/')}-marks"))
-    return _start_update(first_deliveries(feed), writer, checkpoint, available_now, "feed_demand")
+    return _start_update(first_deliveries(feed), _FeedDemandWriter(lookup, table), checkpoint, available_now, "feed_demand")
 
 
 def start_file_demand(trips: DataFrame, lookup: DataFrame, table: UpsertTable, checkpoint: str,
@@ -203,11 +198,15 @@ def lateness_bounded_counts(feed: DataFrame, lookup: DataFrame, allowance: str =
 
     Request times are naive wall clock; they are read as UTC instants for
     the watermark (which needs a zoned timestamp), so hour windows align
-    with wall-clock hours and no zone shifts them.  Duplicates of a message
+    with wall-clock hours and no zone shifts them.  Requests dated more than a
+    day after they were received are left out.  Duplicates of a message
     id are dropped while the watermark keeps them in state.
     """
     valid = passed(check_feed(feed))
-    timed = valid.withColumn("event_time", wall_to_utc_instant(F.col("request_datetime")))
+    # a request dated after its arrival must not move the watermark past the messages still to come
+    timed = valid.withColumn("event_time", wall_to_utc_instant(F.col("request_datetime"))).filter(
+        F.col("received_at").isNull()
+        | (F.col("request_datetime") <= F.col("received_at") + F.expr("INTERVAL 1 DAY")))
     deduped = (timed.withWatermark("event_time", allowance)
                .dropDuplicatesWithinWatermark(["message_id"]))
     pairs = broadcast_if_small(lookup.select("LocationID", "borough"))

@@ -167,7 +167,7 @@ def test_refresh_rerun_after_stop_adds_nothing_twice(spark, scratch):
     # a refresh of the February file stops after rewriting the table, before logging it done
     feb = trips.filter(F.col("file_name").contains("-02_")).select("file_name").distinct()
     refresh._log(feb, log, 42, "pending")
-    refresh._merge(spark, trips, feb, pairs, table, 42)
+    refresh._merge(spark, trips, [r.file_name for r in feb.collect()], pairs, table, 42)
     # the March file lands before the rerun
     refresh_hourly_demand(spark, trips, pairs, table, log)
     assert sorted(map(tuple, stored_demand(spark, table).collect())) == sorted(
@@ -210,3 +210,73 @@ def test_scan_can_name_each_row_by_its_file(spark, scratch):
     got = scan_trip_files(spark, scratch, cols, with_source=True)
     counts = {r.source_file: r["count"] for r in got.groupBy("source_file").count().collect()}
     assert counts == {f"fhv_trips_2023-{m:02d}_00000.parquet": 5 for m in (1, 2, 3)}
+
+
+def test_empty_publications_replace_rows_and_load_once(spark, scratch):
+    trips, table = _trip_rows(spark), os.path.join(scratch, "trips")
+    name = "fhv_trips_2023-01_00000.parquet"
+    ingest_trip_files(spark, _manifest(spark, [(name, (2023, 2, 1))]), trips, table)
+    later = _manifest(spark, [(name, (2023, 3, 1))])
+    assert [r.rows_loaded for r in ingest_trip_files(spark, later, trips.limit(0), table).collect()] == [0]
+    assert table_file_counts(spark, table).count() == 0
+    assert ingest_trip_files(spark, later, trips.limit(0), table).count() == 0
+
+
+def test_a_failed_load_leaves_the_table_marked_unfinished(spark, scratch):
+    trips, table = _trip_rows(spark), os.path.join(scratch, "trips")
+    ingest_trip_files(spark, _manifest(spark, [("fhv_trips_2023-01_00000.parquet", (2023, 2, 1))]), trips, table)
+    assert has_completion_marker(spark, table)
+    broken = trips.withColumn("trip_miles", F.raise_error(F.lit("stopped")).cast("double"))
+    both = _manifest(spark, [(f"fhv_trips_2023-0{m}_00000.parquet", (2023, 4, 1)) for m in (1, 2)])
+    with pytest.raises(Exception, match="stopped"):
+        ingest_trip_files(spark, both, broken, table)
+    assert not has_completion_marker(spark, table)
+    ingest_trip_files(spark, both, trips, table)
+    assert has_completion_marker(spark, table)
+    assert {r.rows for r in table_file_counts(spark, table).collect()} == {5}
+
+
+def test_feed_stream_counts_messages_in_any_arrival_order(spark, scratch):
+    # made-up feed: offset 3 lands after 5, b comes twice in one batch and again later
+    batches = [[(5, "a", "05:10"), (7, "b", "06:10"), (6, "b", "05:20")], [(3, "c", "05:30"), (9, "b", "07:10")]]
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan")], "LocationID long, borough string"))
+    table = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY,
+                        prune_format=sd.DEMAND_PRUNE_FORMAT)
+    for i, rows in enumerate(batches):
+        (spark.createDataFrame([(o, None, m, "HV", f"2023-01-01T{t}:00", "4", "1", "60") for o, m, t in rows], sd.FEED_SCHEMA)
+         .coalesce(1).write.parquet(os.path.join(landing, f"p{i}")))
+        sd.start_feed_demand(sd.read_feed_stream(spark, landing + "/*"), pairs, table, checkpoint).awaitTermination()
+    assert {r.timestamp_hour: r.ride_count for r in table.read(spark).collect()} == {T(2023, 1, 1, 5): 3}
+    # the last batch runs again, as after a stop before its commit
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for f in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, f))
+    sd.start_feed_demand(sd.read_feed_stream(spark, landing + "/*"), pairs, table, checkpoint).awaitTermination()
+    assert {r.timestamp_hour: r.ride_count for r in table.read(spark).collect()} == {T(2023, 1, 1, 5): 3}
+
+
+def test_text_with_a_trailing_newline_is_no_value(spark):
+    from citypulse.functions.parsing import parse_double, parse_long, parse_timestamp_ntz
+
+    row = spark.createDataFrame([("12\n", "1.5\n", "2023-01-01T05:00:00\n")], "a string, b string, c string").select(
+        parse_long(F.col("a")), parse_double(F.col("b")), parse_timestamp_ntz(F.col("c"))).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_weather_responses_that_differ_only_in_place_both_count(spark):
+    from citypulse.operators.enrich import demand_with_weather
+    from citypulse.operators.weather import hourly_weather
+
+    values = [[1.0]] * 5
+    series = spark.createDataFrame(
+        [("Bronx", lat, 0, 3600, 3600, *values) for lat in (40.0, 41.0, 41.0)],
+        "borough string, latitude double, t0 long, t1 long, step long, temperature_2m array<float>, "
+        "precipitation array<float>, snowfall array<float>, rain array<float>, wind_speed_10m array<float>")
+    hourly = hourly_weather(series, series.select("borough"), carry=["latitude"])
+    assert hourly.count() == 2
+    demand = spark.createDataFrame([("Bronx", dt.date(1970, 1, 1), T(1970, 1, 1), 3)],
+                                   "borough string, date date, timestamp_hour timestamp_ntz, ride_count long")
+    joined = demand_with_weather(demand, hourly)
+    assert joined.columns[-1] == "latitude" and {r.latitude for r in joined.collect()} == {40.0, 41.0}
