@@ -25,13 +25,17 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for s in range(15, 0, -1):
         count, bits = LAYOUTS[s - 2] if s > 1 else (_ZERO_RUN, 0)
         fits = padded < np.uint64(1 << bits)
+        if fits.all():
+            selector[:] = s
+            continue
         if count == 1:
             selector[fits[:n]] = s
             continue
-        if not fits[:n].any():
-            break  # narrower layouts fit nowhere either
         wide = np.concatenate([[0], np.cumsum(~fits, dtype=np.int32)])
-        selector[wide[count:count + n] == wide[:n]] = s
+        whole = wide[count:count + n] == wide[:n]
+        if not whole.any():
+            break  # more values of fewer bits fit nowhere either
+        selector[whole] = s
     jumps = (_COUNTS[selector] + np.arange(n)).tolist()
     starts, at = [], 0
     while at < n:

@@ -54,8 +54,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+        for low in range(0, batch.num_rows, 500):  # as few texts as Python objects at a time
+            part = batch.slice(low, 500)
+            yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist())
 
 
 def _block(part: int, number: int, before: int, ids: list[int], encoded: list[bytes]) -> pa.RecordBatch:

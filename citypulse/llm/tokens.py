@@ -17,8 +17,8 @@ from array import array
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words kept per process, about 150 MB.
-_KEPT_WORDS = 600_000
+# Words kept per process, about 250 MB.
+_KEPT_WORDS = 1_000_000
 _PROCESS_STATE = "citypulse_token_cache"
 
 
