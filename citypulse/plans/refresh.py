@@ -1,118 +1,82 @@
 """Incremental refresh of the stored borough-hour demand table.
 
-The stored table is Parquet partitioned by ``date`` with one row per
-(borough, timestamp_hour) and a ``refresh_id`` column naming the refresh
-that last wrote the row's partition.  A refresh:
-
-1. finds the landed files not yet merged (anti join with the merge log);
-2. counts their valid trips per borough-hour (the same job as a full
-   count, on the new rows only);
-3. reads only the stored partitions of the dates those counts touch
-   (partition pruning), adds the new counts with a full outer join, and
-   rewrites just those partitions with dynamic partition overwrite;
-4. appends the merged file names to the merge log.
-
-The refresh id is a hash of the merged file names.  The files are logged
-as pending before the table is touched and as done afterwards.  If a
-refresh stops in between, the next run first finishes it under the same
-id, leaving partitions that already carry the id alone, so no count is
-added twice even when new files have landed meanwhile.  Late rows (for example November trips in a December file)
-simply touch November partitions.  A refresh with no new files does
-nothing.
+The stored table holds, for every load, the borough-hour counts of each file
+counted in it.  Beside it, a log lists which publication of which file each
+load has counted.  Demand is the sum over the current publication of every
+file, so
+
+* a new file only adds its own counts;
+* a file published again replaces its earlier counts, whether hours rise,
+  fall or disappear;
+* nothing stored is ever rewritten: a load appends its counts and is logged
+  once they are committed.  Counts of a load that stopped before that are
+  never read, and the next run counts its files again.
+
+Counts are bounded by files x boroughs x hours, far below the number of trips,
+and are partitioned by date so that a reader of some days reads only those.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.operators.broadcast import broadcast_if_small
 from citypulse.operators.demand import hourly_demand
 from citypulse.session import checkpointed
-from citypulse.sources.ingest import _exists
+from citypulse.sources.ingest import _exists, newer_publications
 
-LOG_SCHEMA = "file_name string, refresh_id bigint, state string"
+LOG_SCHEMA = "file_name string, published_at timestamp_ntz, load_id string"
+COUNTS_SCHEMA = ("borough string, timestamp_hour timestamp_ntz, ride_count bigint, file_name string, "
+                 "load_id string, date date")
 
 
-def merged_files(spark: SparkSession, log_path: str) -> DataFrame:
-    """Every logged (file_name, refresh_id, state); state is 'pending' or 'done'."""
-    if not _exists(spark, log_path):
-        return spark.createDataFrame([], LOG_SCHEMA)
-    return spark.read.parquet(log_path)
+def _log_path(table: str) -> str:
+    return f"{table.rstrip('/')}_counted"
 
 
-def stored_demand(spark: SparkSession, table: str) -> DataFrame:
-    """The stored table in demand columns."""
-    return spark.read.parquet(table).select("borough", "date", "timestamp_hour", "ride_count")
+def counted_files(spark: SparkSession, table: str) -> DataFrame:
+    """The counted publication of every file, and the load that counted it."""
+    if not _exists(spark, _log_path(table)):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    latest = F.max(F.struct("published_at", "load_id")).alias("latest")
+    return (spark.read.schema(LOG_SCHEMA).parquet(_log_path(table))
+            .groupBy("file_name").agg(latest).select("file_name", "latest.*"))
 
 
-def _log(files: DataFrame, log_path: str, refresh_id: int, state: str) -> DataFrame:
-    rows = files.select("file_name", F.lit(refresh_id).cast("bigint").alias("refresh_id"),
-                        F.lit(state).alias("state"))
-    rows.write.mode("append").parquet(log_path)
-    return rows
+def stored_demand(spark: SparkSession, table: str) -> DataFrame:
+    """Current demand: borough, date, timestamp_hour and ride_count."""
+    current = broadcast_if_small(counted_files(spark, table).select("file_name", "load_id"))  # one row per file
+    counts = (spark.read.schema(COUNTS_SCHEMA).parquet(table) if _exists(spark, table)
+              else spark.createDataFrame([], COUNTS_SCHEMA))
+    return (counts.join(current, ["file_name", "load_id"], "left_semi")
+            .groupBy("borough", "date", "timestamp_hour").agg(F.sum("ride_count").alias("ride_count")))
 
 
-def _merge(spark: SparkSession, trips: DataFrame, files: list[str], lookup: DataFrame,
-           table: str, refresh_id: int) -> None:
-    """Add the counts of ``files`` to the stored table, skipping dates already carrying ``refresh_id``."""
+def _append_counts(trips: DataFrame, files: list[str], lookup: DataFrame, table: str, load_id: str) -> None:
+    """Append the counts of ``files``; they count only once the load is logged."""
     # a plain filter on the file names, so a table partitioned by file reads no other partition
-    delta = checkpointed(hourly_demand(trips.filter(F.col("file_name").isin(files)), lookup))
-    # one value per touched day: a bounded list that lets the read prune partitions
-    dates = [r.date for r in delta.select("date").distinct().collect()]
-    exists = _exists(spark, table)
-    if exists:
-        stored = spark.read.parquet(table).filter(F.col("date").isin(dates))
-        done = {r.date for r in stored.filter(F.col("refresh_id") == refresh_id)
-                .select("date").distinct().collect()}
-        todo_dates = [d for d in dates if d not in done]
-        old = stored.filter(F.col("date").isin(todo_dates)).select(
-            "borough", "date", "timestamp_hour", F.col("ride_count").alias("old_count"))
-    else:
-        todo_dates = dates
-        old = spark.createDataFrame([], "borough string, date date, timestamp_hour timestamp_ntz, old_count bigint")
-    if not todo_dates:
-        return
-    new = delta.filter(F.col("date").isin(todo_dates)).withColumnRenamed("ride_count", "new_count")
-    merged = checkpointed(old.join(new, ["borough", "date", "timestamp_hour"], "full_outer")
-              .select("borough", "date", "timestamp_hour",
-                      (F.coalesce("old_count", F.lit(0)) + F.coalesce("new_count", F.lit(0))).alias("ride_count"),
-                      F.lit(refresh_id).cast("bigint").alias("refresh_id")))
-    (merged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
-
-
-def refresh_hourly_demand(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
-                          table: str, log_path: str) -> DataFrame:
-    """Merge trips of files not yet merged into the stored demand table.
-
-    ``trips`` holds landed trip rows with a ``file_name`` column.  A refresh
-    left pending by a stop is finished first, with its own id, so partitions
-    it already rewrote are not counted again.  Returns the log rows of the
-    files merged now (empty when nothing was new).
-    """
-    log = merged_files(spark, log_path)
-    finished = log.filter(F.col("state") == "done").select("refresh_id").distinct()
-    pending = checkpointed(log.filter(F.col("state") == "pending").join(finished, "refresh_id", "left_anti")
-                           .select("file_name", "refresh_id"))
-    # refresh ids and file names only: bounded by the number of landed files
-    for rid in sorted({r.refresh_id for r in pending.select("refresh_id").collect()}):
-        files = pending.filter(F.col("refresh_id") == rid).select("file_name")
-        _merge(spark, trips, [r.file_name for r in files.collect()], lookup, table, rid)
-        _log(files, log_path, rid, "done")
-    new_files = checkpointed(trips.select("file_name").distinct()
-                             .join(log.select("file_name"), "file_name", "left_anti"))
-    names = sorted(r.file_name for r in new_files.collect())
-    if not names:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    refresh_id = int.from_bytes(hashlib.sha256("\n".join(names).encode()).digest()[:8], "big", signed=True)
-    _log(new_files, log_path, refresh_id, "pending")
-    _merge(spark, trips, names, lookup, table, refresh_id)
-    return _log(new_files, log_path, refresh_id, "done")
+    counts = hourly_demand(trips.filter(F.col("file_name").isin(files)), lookup, keep=["file_name"])
+    (counts.withColumn("load_id", F.lit(load_id)).hint("rebalance", "date")
+     .write.mode("append").partitionBy("date").parquet(table))
 
 
-def build_demand_table(spark: SparkSession, trips: DataFrame, lookup: DataFrame,
-                       table: str, log_path: str) -> DataFrame:
-    """First build of the stored table from all files in ``trips`` (a refresh from empty)."""
-    return refresh_hourly_demand(spark, trips, lookup, table, log_path)
+def refresh_hourly_demand(spark: SparkSession, trips: DataFrame, publications: DataFrame, lookup: DataFrame,
+                          table: str) -> DataFrame:
+    """Count the files of ``publications`` that are new or published again since they were counted.
+
+    ``publications`` has the current ``file_name`` and ``published_at`` of
+    every landed file, also of files without trips; ``trips`` holds the trips
+    of those publications with their ``file_name``.  Returns the publications
+    counted now (none when nothing was new).
+    """
+    todo = checkpointed(newer_publications(publications, counted_files(spark, table))
+                        .select("file_name", "published_at"))
+    names = sorted(r.file_name for r in todo.select("file_name").collect())  # files of this refresh only
+    if names:
+        load_id = uuid.uuid4().hex
+        _append_counts(trips, names, lookup, table, load_id)
+        todo.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("append").parquet(_log_path(table))
+    return todo

@@ -48,9 +48,13 @@ def current_publications(manifest: DataFrame) -> DataFrame:
 
 def files_to_load(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
     """Current publications absent from ``loaded`` or newer than the loaded one."""
-    cur = current_publications(manifest)
-    have = loaded.groupBy("file_name").agg(F.max("published_at").alias("loaded_at"))
-    return (cur.join(have, "file_name", "left")
+    return newer_publications(current_publications(manifest), loaded)
+
+
+def newer_publications(current: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``current`` whose file is not in ``known`` or has a later ``published_at``."""
+    have = known.groupBy("file_name").agg(F.max("published_at").alias("loaded_at"))
+    return (current.join(have, "file_name", "left")
             .filter(F.col("loaded_at").isNull() | (F.col("published_at") > F.col("loaded_at")))
             .drop("loaded_at"))
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citypulse.operators.lookup import zone_lookup
+from citypulse.plans import refresh
 from citypulse.plans.refresh import refresh_hourly_demand, stored_demand
 from citypulse.operators.demand import hourly_demand
 from citypulse.sources.files import RESULT_SCHEMA, read_csv, round_trip_csv, round_trip_parquet, write_csv
@@ -148,32 +149,57 @@ def test_refresh_equals_full_recount_and_is_idempotent(spark, scratch):
     late = spark.createDataFrame([("fhv_trips_2023-03_00000.parquet", T(2023, 1, 1, 0, 30), 4, 1.0, 10)],
                                  trips.drop("file_name").schema).withColumn("file_name", F.col("source_file"))
     trips = trips.unionByName(late)
-    table, log = os.path.join(scratch, "demand"), os.path.join(scratch, "log")
-    refresh_hourly_demand(spark, trips.filter(~F.col("file_name").contains("-03_")), pairs, table, log)
-    refresh_hourly_demand(spark, trips, pairs, table, log)
-    assert refresh_hourly_demand(spark, trips, pairs, table, log).count() == 0
+    table = os.path.join(scratch, "demand")
+    files = _publications(trips)
+    refresh_hourly_demand(spark, trips, files.filter(~F.col("file_name").contains("-03_")), pairs, table)
+    refresh_hourly_demand(spark, trips, files, pairs, table)
+    assert refresh_hourly_demand(spark, trips, files, pairs, table).count() == 0
     full = sorted(map(tuple, hourly_demand(trips, pairs).collect()))
     assert sorted(map(tuple, stored_demand(spark, table).collect())) == full
 
 
-def test_refresh_rerun_after_stop_adds_nothing_twice(spark, scratch):
-    from citypulse.plans import refresh
+def _publications(trips, day=1):
+    return trips.select("file_name").distinct().withColumn("published_at", F.lit(T(2024, 1, day)).cast("timestamp_ntz"))
 
-    zones = spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string")
-    pairs = zone_lookup(zones)
+
+@pytest.mark.parametrize("first_build", [True, False])
+def test_refresh_rerun_after_stop_adds_nothing_twice(spark, scratch, first_build):
+    pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string"))
     trips = _trip_rows(spark).withColumn("file_name", F.col("source_file"))
-    table, log = os.path.join(scratch, "demand"), os.path.join(scratch, "log")
-    refresh_hourly_demand(spark, trips.filter(F.col("file_name").contains("-01_")), pairs, table, log)
-    # a refresh of the February file stops after rewriting the table, before logging it done
-    feb = trips.filter(F.col("file_name").contains("-02_")).select("file_name").distinct()
-    refresh._log(feb, log, 42, "pending")
-    refresh._merge(spark, trips, [r.file_name for r in feb.collect()], pairs, table, 42)
+    table, files = os.path.join(scratch, "demand"), _publications(trips)
+    if not first_build:
+        refresh_hourly_demand(spark, trips, files.filter(F.col("file_name").contains("-01_")), pairs, table)
+    before = sorted(map(tuple, stored_demand(spark, table).collect()))
+    # a refresh of the February file stops after writing its counts, before logging them
+    refresh._append_counts(trips, ["fhv_trips_2023-02_00000.parquet"], pairs, table, "stopped")
+    assert sorted(map(tuple, stored_demand(spark, table).collect())) == before
     # the March file lands before the rerun
-    refresh_hourly_demand(spark, trips, pairs, table, log)
+    refresh_hourly_demand(spark, trips, files, pairs, table)
     assert sorted(map(tuple, stored_demand(spark, table).collect())) == sorted(
         map(tuple, hourly_demand(trips, pairs).collect()))
-    states = {(r.refresh_id, r.state) for r in refresh.merged_files(spark, log).collect()}
-    assert (42, "done") in states
+
+
+def test_refresh_takes_back_counts_of_republished_files(spark, scratch):
+    pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan"), (5, "Queens")], "LocationID long, borough string"))
+    old = _trip_rows(spark).withColumn("file_name", F.col("source_file"))
+    table = os.path.join(scratch, "demand")
+    refresh_hourly_demand(spark, old, _publications(old), pairs, table)
+    # February is published again with one trip, March without any
+    new = old.filter(F.col("file_name").contains("-01_") | (F.col("request_datetime") == F.lit(T(2023, 2, 1, 0))))
+    again = _publications(old.filter(~F.col("file_name").contains("-01_")), day=2)
+    assert refresh_hourly_demand(spark, new, again, pairs, table).count() == 2
+    assert sorted(map(tuple, stored_demand(spark, table).collect())) == sorted(
+        map(tuple, hourly_demand(new, pairs).collect()))
+
+
+def test_refresh_reads_only_partitions_of_new_files(spark, scratch):
+    trips = _trip_rows(spark).withColumn("file_name", F.col("source_file"))
+    folder = os.path.join(scratch, "trips")
+    trips.write.partitionBy("file_name").parquet(folder)
+    new = spark.read.parquet(folder).filter(F.col("file_name").isin(["fhv_trips_2023-02_00000.parquet"]))
+    plan = hourly_demand(new, spark.createDataFrame([(4, "Queens")], "LocationID long, borough string"),
+                         keep=["file_name"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_name" in plan or "PartitionFilters: [(file_name" in plan
 
 
 def test_feed_stream_counts_each_message_once_across_restarts(spark, scratch):
