@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.functions.timecols import floor_to_hour
 from citypulse.operators.broadcast import broadcast_if_small
 from citypulse.operators.validation import is_valid
-
-
-def _some(value: str) -> Column:
-    return F.coalesce((F.col(value) > 0) & ~F.isnan(value), F.lit(False))
+from citypulse.operators.weather_effect import hour_conditions
 
 
 def borough_flows_by_weather(trips: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:
@@ -29,10 +26,8 @@ def borough_flows_by_weather(trips: DataFrame, lookup: DataFrame, weather: DataF
     pairs = broadcast_if_small(lookup)
     pickup = pairs.select(F.col("LocationID").alias("PULocationID"), F.col("borough").alias("pickup_borough"))
     dropoff = pairs.select(F.col("LocationID").alias("DOLocationID"), F.col("borough").alias("dropoff_borough"))
-    level = F.max(F.when(_some("snowfall"), 2).when(_some("rain"), 1).otherwise(0))
-    hours = weather.groupBy(F.col("borough").alias("pickup_borough"), "timestamp_hour").agg(level.alias("level"))
-    condition = (F.when(F.col("level") == 2, "snow").when(F.col("level") == 1, "rain")
-                 .when(F.col("level") == 0, "dry").otherwise("unknown"))
+    hours = hour_conditions(weather).withColumnRenamed("borough", "pickup_borough")
+    condition = F.coalesce("condition", F.lit("unknown"))
     flows = (counts.join(pickup, "PULocationID").join(dropoff, "DOLocationID")
              .join(hours, ["pickup_borough", "timestamp_hour"], "left")
              .groupBy("pickup_borough", "dropoff_borough", condition.alias("condition"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import demand as demand_ops
-from citypulse.operators import enrich, flows, lookup, validation, weather, zones
+from citypulse.operators import enrich, flows, lookup, validation, weather, weather_effect, zones
 from citypulse.operators.feed import parse_feed
 from citypulse.sources.tables import (INPUT_TABLES, TAXI_ZONES, TRIP_FEED, TRIPS, WEATHER_SERIES,
                                       read_table)
@@ -383,3 +383,35 @@ def borough_flows_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips move between pickup and drop-off boroughs in dry, rainy and snowy hours."""
     return flows.borough_flows_by_weather(read_table(spark, data_dir, TRIPS), zone_lookup(spark, data_dir),
                                           hourly_weather_local_clock(spark, data_dir))
+
+
+WEATHER_EFFECT_ON_DEMAND_SQL = f"""
+WITH w AS (SELECT borough, timestamp_hour,
+                  max(CASE WHEN snowfall > 0 AND NOT isnan(snowfall) THEN 2
+                           WHEN rain > 0 AND NOT isnan(rain) THEN 1 ELSE 0 END) AS level
+           FROM ({HOURLY_WEATHER_LOCAL_CLOCK_SQL})
+           WHERE borough IN (SELECT borough FROM ({ZONE_LOOKUP_SQL})) GROUP BY ALL),
+h AS (SELECT w.*, coalesce(d.ride_count, 0) AS rides
+      FROM w LEFT JOIN ({HOURLY_DEMAND_SQL}) d USING (borough, timestamp_hour)),
+u AS (SELECT *, avg(rides) FILTER (level = 0) OVER (
+          PARTITION BY borough, dayofweek(timestamp_hour), hour(timestamp_hour)) AS usual FROM h)
+SELECT borough, CASE level WHEN 2 THEN 'snow' WHEN 1 THEN 'rain' ELSE 'dry' END AS condition, count(*) AS hours,
+       sum(rides)::BIGINT AS rides, sum(usual) AS usual_rides, sum(rides) / nullif(sum(usual), 0) AS ratio
+FROM u WHERE usual IS NOT NULL GROUP BY borough, level
+"""
+
+
+def _lookup_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local-clock weather of the boroughs that zones map to."""
+    boroughs = zone_lookup(spark, data_dir).select("borough")
+    return hourly_weather_local_clock(spark, data_dir).join(boroughs, "borough", "left_semi")
+
+
+def weather_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand in rainy and snowy hours beside the usual dry-weather demand of the same weekday and hour."""
+    return weather_effect.weather_effect_on_demand(hourly_demand(spark, data_dir), _lookup_weather(spark, data_dir))
+
+
+def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides gained or lost per unit of temperature, rain, snowfall and wind, per borough."""
+    return weather_effect.demand_weather_regression(hourly_demand(spark, data_dir), _lookup_weather(spark, data_dir))

@@ -25,6 +25,8 @@ CASES = {
     "parse_trip_feed": batch.PARSE_TRIP_FEED_SQL,
     "rejected_trips_by_file": batch.REJECTED_TRIPS_BY_FILE_SQL,
     "weather_coverage_gaps": batch.WEATHER_COVERAGE_GAPS_SQL,
+    "borough_flows_by_weather": batch.BOROUGH_FLOWS_BY_WEATHER_SQL,
+    "weather_effect_on_demand": batch.WEATHER_EFFECT_ON_DEMAND_SQL,
 }
 
 
