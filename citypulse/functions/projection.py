@@ -52,6 +52,26 @@ def is_geographic(crs: Column) -> Column:
     return (c.isin("epsg:4326", "wgs84", "crs84") | c.contains("+proj=longlat") | c.contains("+proj=latlong"))
 
 
+def definition_from_wkt(wkt: Column) -> Column:
+    """PROJ definition of a Lambert conformal conic or geographic system worded as ESRI WKT; other text stays."""
+    number = r"([-+0-9.eE]+)"
+
+    def parameter(name: str) -> Column:
+        return F.regexp_extract(wkt, rf'(?i)PARAMETER\["{name}",\s*{number}\]', 1)
+
+    metres = F.regexp_extract(wkt, rf'(?is).*UNIT\["[^"]*",\s*{number}\]', 1).try_cast("double")
+    unit = F.coalesce(*[F.when(F.abs(metres - size) < 1e-8, F.lit(name)) for name, size in UNITS.items()], F.lit("unknown"))
+    ellipsoid = F.concat(F.lit("+a="), F.regexp_extract(wkt, rf'(?i)SPHEROID\["[^"]*",\s*{number}', 1),
+                         F.lit(" +rf="), F.regexp_extract(wkt, rf'(?i)SPHEROID\["[^"]*",[^,]*,\s*{number}', 1))
+    conic = F.concat(F.lit("+proj=lcc +lat_1="), parameter("Standard_Parallel_1"),
+                     F.lit(" +lat_2="), parameter("Standard_Parallel_2"),
+                     F.lit(" +lat_0="), parameter("Latitude_Of_Origin"), F.lit(" +lon_0="), parameter("Central_Meridian"),
+                     F.lit(" +x_0="), parameter("False_Easting"), F.lit(" +y_0="), parameter("False_Northing"),
+                     F.lit(" "), ellipsoid, F.lit(" +units="), unit)
+    return (F.when(wkt.rlike(r'(?i)PROJECTION\["Lambert_Conformal_Conic(_2SP)?"\]'), conic)
+            .when(wkt.rlike(r"(?i)^\s*GEOGCS\["), F.concat(F.lit("+proj=longlat "), ellipsoid)).otherwise(wkt))
+
+
 def _stage(df: DataFrame, **cols: Column) -> DataFrame:
     return df.withColumns(cols)
 

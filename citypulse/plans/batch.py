@@ -14,7 +14,8 @@ from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import demand as demand_ops
 from citypulse.operators import enrich, flows, lookup, validation, weather, weather_effect, zones
 from citypulse.operators.feed import parse_feed
-from citypulse.sources.tables import (INPUT_TABLES, TAXI_ZONES, TRIP_FEED, TRIPS, WEATHER_SERIES,
+from citypulse.sources import shapes
+from citypulse.sources.tables import (INPUT_TABLES, TAXI_ZONES, TRIP_FEED, TRIPS, WEATHER_SERIES, ZONE_ARCHIVES,
                                       read_table)
 from citypulse.sources.trips import scan_trip_columns as project_trip_columns
 
@@ -415,3 +416,8 @@ def weather_effect_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides gained or lost per unit of temperature, rain, snowfall and wind, per borough."""
     return weather_effect.demand_weather_regression(hourly_demand(spark, data_dir), _lookup_weather(spark, data_dir))
+
+
+def decode_zone_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone features of every landed shape archive: attributes, polygon rings and coordinate system."""
+    return shapes.decode_zone_archives(read_table(spark, data_dir, ZONE_ARCHIVES))

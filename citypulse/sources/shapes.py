@@ -1,165 +1,109 @@
-"""Zone shape archives: zipped polygon shapefiles decoded into feature rows.
-
-A zip archive cannot be split, so the work is spread across archives: the
-archive files are listed with the ``binaryFile`` source, each archive is
-decoded inside one task by ``mapInPandas``, and the features are then
-repartitioned so later stages are not bound to the archive count.
-
-Decoding follows the *ESRI Shapefile Technical Description* (1998): the
-``.shp`` file holds a 100-byte header and variable-length records (record
-header big-endian, content little-endian); polygon records carry a bounding
-box, part starts and points.  Attributes come from the dBase III ``.dbf``
-table (fixed-width text fields).  The ``.prj`` holds the coordinate system
-as ESRI WKT; Lambert conformal conic and geographic systems are turned into
-the PROJ-style definition the projection functions read, anything else is
-kept as given (and later fails loudly if projected).
-
-Output columns: objectid, LocationID, zone, borough, service_zone, rings
-(``array<array<struct<x,y>>>``, null for null shapes), crs and archive
-(the archive file name).  dBase pads text with spaces, so trailing spaces
-of attribute values are not kept, and blank text reads as null.
+"""Zone shape archives: zipped polygon shapefiles read as one row per feature.
+
+Each archive is unpacked inside a task, straight into Arrow arrays; a zip
+file cannot be split, so the work spreads over archives.  The layout is that
+of the *ESRI Shapefile Technical Description* (1998) and of dBase III tables.
+Spark drops deleted records and turns the padded text into values.
 """
 
 from __future__ import annotations
 
 import io
-import re
-import struct
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ZONE_FEATURE_SCHEMA = ("objectid bigint, LocationID bigint, zone string, borough string, service_zone string, "
-                       "rings array<array<struct<x:double,y:double>>>, crs string, archive string")
-
-# dBase field names of the zone attributes, by output column (matched ignoring case;
-# dBase cuts names at ten characters).
-ATTRIBUTE_FIELDS = {
-    "objectid": ("objectid",),
-    "LocationID": ("locationid",),
-    "zone": ("zone",),
-    "borough": ("borough",),
-    "service_zone": ("service_zone", "service_zo"),
-}
-
-POLYGON_TYPES = (5, 15, 25)  # polygon, polygon Z, polygon M
-
-
-def read_shp_polygons(data: bytes) -> list:
-    """Rings of every record of a ``.shp`` file; None for a null shape."""
-    if struct.unpack(">i", data[0:4])[0] != 9994:
-        raise ValueError("not a shapefile: bad file code")
-    end = struct.unpack(">i", data[24:28])[0] * 2
-    pos, shapes = 100, []
-    while pos < min(end, len(data)):
-        _, words = struct.unpack(">ii", data[pos:pos + 8])
-        content = data[pos + 8:pos + 8 + words * 2]
-        pos += 8 + words * 2
-        shape_type = struct.unpack("<i", content[0:4])[0]
-        if shape_type == 0:
-            shapes.append(None)
-            continue
-        if shape_type not in POLYGON_TYPES:
-            raise ValueError(f"unsupported shape type {shape_type}")
-        n_parts, n_points = struct.unpack("<ii", content[36:44])
-        parts = list(struct.unpack(f"<{n_parts}i", content[44:44 + 4 * n_parts]))
-        base = 44 + 4 * n_parts
-        xy = struct.unpack(f"<{2 * n_points}d", content[base:base + 16 * n_points])
-        bounds = parts + [n_points]
-        shapes.append([[{"x": xy[2 * i], "y": xy[2 * i + 1]} for i in range(a, b)]
-                       for a, b in zip(bounds, bounds[1:])])
-    return shapes
-
-
-def read_dbf(data: bytes, encoding: str = "utf-8") -> list[dict]:
-    """Records of a dBase III table as dicts of stripped text (None when blank)."""
-    n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
-    fields, pos = [], 32
-    while data[pos] != 0x0D:
-        name = data[pos:pos + 11].split(b"\x00", 1)[0].decode("ascii")
-        fields.append((name, chr(data[pos + 11]), data[pos + 16]))
-        pos += 32
-    rows = []
-    for r in range(n_records):
-        start = header_len + r * record_len
-        if data[start:start + 1] == b"*":
-            continue
-        offset, row = start + 1, {}
-        for name, _, length in fields:
-            text = data[offset:offset + length].decode(encoding, errors="replace").strip()
-            row[name] = text or None
-            offset += length
-        rows.append(row)
-    return rows
-
-
-def wkt_to_proj(wkt: str | None) -> str | None:
-    """PROJ-style definition for Lambert conformal conic or geographic WKT; else the WKT itself."""
-    if not wkt:
-        return None
-
-    def param(name):
-        m = re.search(rf'PARAMETER\["{name}",\s*([-0-9.eE+]+)\]', wkt, re.IGNORECASE)
-        return float(m.group(1)) if m else None
-
-    sph = re.search(r'SPHEROID\["[^"]*",\s*([-0-9.eE+]+),\s*([-0-9.eE+]+)', wkt, re.IGNORECASE)
-    ellps = f"+a={float(sph.group(1))!r} +rf={float(sph.group(2))!r}" if sph else "+ellps=WGS84"
-    if re.search(r'PROJECTION\["Lambert_Conformal_Conic(_2SP)?"\]', wkt, re.IGNORECASE):
-        unit = re.findall(r'UNIT\["([^"]*)",\s*([-0-9.eE+]+)\]', wkt)[-1]
-        units = "us-ft" if "us" in unit[0].lower() or abs(float(unit[1]) - 1200 / 3937) < 1e-9 else "m"
-        parts = ["+proj=lcc", f"+lat_1={param('Standard_Parallel_1')!r}", f"+lat_2={param('Standard_Parallel_2')!r}",
-                 f"+lat_0={param('Latitude_Of_Origin')!r}", f"+lon_0={param('Central_Meridian')!r}",
-                 f"+x_0={param('False_Easting')!r}", f"+y_0={param('False_Northing')!r}", ellps,
-                 f"+units={units}", "+no_defs"]
-        return " ".join(parts)
-    if wkt.strip().upper().startswith("GEOGCS"):
-        return f"+proj=longlat {ellps} +no_defs"
-    return wkt
-
-
-def decode_archive(name: str, content: bytes) -> pd.DataFrame:
-    """Every feature of every shapefile layer in one zip archive."""
-    frames = []
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        members = {m.lower(): m for m in z.namelist()}
-        for shp in sorted(m for m in members if m.endswith(".shp")):
-            stem = shp[:-4]
-            shapes = read_shp_polygons(z.read(members[shp]))
-            encoding = "utf-8"
-            if stem + ".cpg" in members:
-                encoding = z.read(members[stem + ".cpg"]).decode("ascii").strip() or "utf-8"
-            records = read_dbf(z.read(members[stem + ".dbf"]), encoding) if stem + ".dbf" in members else []
-            wkt = z.read(members[stem + ".prj"]).decode("utf-8").strip() if stem + ".prj" in members else None
-            if records and len(records) != len(shapes):
-                raise ValueError(f"{name}: {len(shapes)} shapes but {len(records)} attribute rows")
-            rows = []
-            for i, rings in enumerate(shapes):
-                rec = {k.lower(): v for k, v in records[i].items()} if records else {}
-                row = {}
-                for col, keys in ATTRIBUTE_FIELDS.items():
-                    row[col] = next((rec[k] for k in keys if k in rec), None)
-                rows.append(row | {"rings": rings, "crs": wkt_to_proj(wkt), "archive": name})
-            frames.append(pd.DataFrame(rows))
-    out = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=list(ATTRIBUTE_FIELDS) + [
-        "rings", "crs", "archive"])
-    for col in ("objectid", "LocationID"):
-        out[col] = pd.to_numeric(out[col], errors="raise").astype("Int64")
-    return out
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            yield decode_archive(path.rsplit("/", 1)[-1], bytes(content))
-
-
-def read_zone_archives(spark: SparkSession, folder: str, pattern: str = "*.zip",
-                       partitions: int | None = None) -> DataFrame:
-    """Decode every zone archive in ``folder`` into one row per feature."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    features = archives.select("path", "content").mapInPandas(_decode_batches, ZONE_FEATURE_SCHEMA)
-    n = partitions or spark.sparkContext.defaultParallelism
-    return features.repartition(n, F.col("objectid"))
+_ATTRIBUTES = ("LocationID", "zone", "borough")
+_STORED = ("archive_id long, record long, deleted boolean, LocationID string, zone string, borough string, "
+           "rings array<array<struct<x:double,y:double>>>, crs string")
+_NULL_SHAPE = 0
+_POLYGONS = (5, 15, 25)  # plain, with heights, with measures; all store their plane points alike
+
+
+def decode_zone_archives(archives: DataFrame) -> DataFrame:
+    """One row per feature of every archive in ``archives`` (``archive_id``, ``content``).
+
+    Returns ``archive_id``, ``record`` (position in the file from 1, deleted
+    records counted), ``LocationID``, ``zone``, ``borough``, ``rings`` as
+    stored (null for a null shape) and ``crs``, the coordinate system as the
+    archive words it.  Deleted records have no row.  Text loses the padding at
+    its end; blank text and numbers are null.  Content that is not a zipped
+    polygon shapefile fails the job.
+    """
+    stored = archives.select(F.col("archive_id").cast("long"), "content").mapInArrow(_unpack, _STORED)
+    text = {name: F.nullif(F.rtrim(name), F.lit("")) for name in _ATTRIBUTES}
+    return stored.filter(~F.col("deleted")).select(
+        "archive_id", "record", F.trim(text["LocationID"]).cast("decimal(30,8)").cast("long").alias("LocationID"),
+        text["zone"].alias("zone"), text["borough"].alias("borough"), "rings", "crs")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for archive_id, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+            with zipfile.ZipFile(io.BytesIO(content.as_py() or b"")) as archive:
+                parts = {name.rsplit(".", 1)[-1].lower(): name for name in archive.namelist()}
+                if not {"shp", "dbf", "prj"} <= parts.keys():
+                    raise ValueError(f"archive {archive_id} holds no complete shapefile: {sorted(parts.values())}")
+                shp, dbf, prj = (archive.read(parts[kind]) for kind in ("shp", "dbf", "prj"))
+            rings, (deleted, *texts) = _rings(shp), _attributes(dbf)
+            n = len(rings)
+            if len(deleted) != n:
+                raise ValueError(f"archive {archive_id} has {n} shapes but {len(deleted)} attribute records")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([archive_id] * n, pa.int64()), pa.array(range(1, n + 1), pa.int64()),
+                 pa.array(deleted, pa.bool_()), *(pa.array(t, pa.string()) for t in texts), rings,
+                 pa.array([prj.decode("utf-8")] * n, pa.string())],
+                names=["archive_id", "record", "deleted", *_ATTRIBUTES, "rings", "crs"])
+
+
+def _rings(shp: bytes) -> pa.ListArray:
+    """Rings of every record, null for null shapes."""
+    if int.from_bytes(shp[:4], "big") != 9994:
+        raise ValueError("not a shapefile")
+    at, end = 100, 2 * int.from_bytes(shp[24:28], "big")
+    points, ring_sizes, ring_counts = [np.zeros(0)], [np.zeros(0, np.int32)], []
+    while at < end:
+        body = at + 8
+        kind = int.from_bytes(shp[body:body + 4], "little")
+        if kind in _POLYGONS:
+            n_rings, n_points = np.frombuffer(shp, "<i4", 2, body + 36).tolist()
+            starts = np.frombuffer(shp, "<i4", n_rings, body + 44)
+            points.append(np.frombuffer(shp, "<f8", 2 * n_points, body + 44 + 4 * n_rings))
+            ring_sizes.append(np.diff(starts, append=n_points))
+            ring_counts.append(n_rings)
+        elif kind == _NULL_SHAPE:
+            ring_counts.append(None)
+        else:
+            raise ValueError(f"shape type {kind} is not a polygon")
+        at = body + 2 * int.from_bytes(shp[at + 4:at + 8], "big")
+    xy = np.concatenate(points)
+    corners = pa.StructArray.from_arrays([pa.array(xy[0::2]), pa.array(xy[1::2])], names=["x", "y"])
+    rings = pa.ListArray.from_arrays(_offsets(np.concatenate(ring_sizes)), corners)
+    return pa.ListArray.from_arrays(_offsets([c or 0 for c in ring_counts]), rings,
+                                    mask=pa.array([c is None for c in ring_counts], pa.bool_()))
+
+
+def _offsets(sizes) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+
+
+def _attributes(dbf: bytes) -> tuple[list, ...]:
+    """Deletion marks, then the padded text of each wanted attribute, for every record."""
+    n_records = int.from_bytes(dbf[4:8], "little")
+    header, width = np.frombuffer(dbf, "<u2", 2, 8).tolist()
+    places, at = {}, 1
+    for field in range(32, header - 1, 32):
+        if dbf[field] == 0x0D:  # end of the field list
+            break
+        places[dbf[field:field + 11].split(b"\0")[0].decode("ascii")] = (at, at + dbf[field + 16])
+        at += dbf[field + 16]
+    missing = [name for name in _ATTRIBUTES if name not in places]
+    if missing:
+        raise ValueError(f"zone attributes are missing: {missing}")
+    records = [dbf[header + i * width:header + (i + 1) * width] for i in range(n_records)]
+    return ([r[:1] == b"*" for r in records],
+            *([r[slice(*places[name])].decode("utf-8") for r in records] for name in _ATTRIBUTES))

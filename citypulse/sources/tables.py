@@ -9,6 +9,7 @@ TRIP_FEED = "trip_feed"
 TRIP_FILES = "trip_files"
 TAXI_ZONES = "taxi_zones"
 WEATHER_SERIES = "weather_series"
+ZONE_ARCHIVES = "zone_archives"
 
 INPUT_TABLES = (TRIPS, TRIP_FEED, TRIP_FILES, TAXI_ZONES, WEATHER_SERIES)
 

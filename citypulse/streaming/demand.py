@@ -16,6 +16,8 @@ at the price of ignoring very late messages.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from citypulse.operators.broadcast import broadcast_if_small
 from citypulse.operators.enrich import weather_on_clock
 from citypulse.operators.feed import check_feed, passed, quarantined
 from citypulse.operators.validation import is_valid
+from citypulse.sources.trips import refuse_missing_columns
 from citypulse.streaming.sinks import AppendTable, UpsertTable
 
 DEMAND_KEYS = ["borough", "timestamp_hour"]
@@ -55,6 +58,18 @@ def read_trip_file_stream(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
+def _with_file_check(trips: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Rows of a trip file stream with their ``file_name``; a file lacking a required column fails the stream.
+
+    Under a declared schema such a column would read as nulls, and all trips
+    of the file would be lost as invalid.  The check reads footers only: one
+    row stands for each file, and none of its columns are read.
+    """
+    rows = trips.withColumn("file_name", F.col("_metadata.file_name"))
+    files = trips.filter(F.col("_metadata.row_index") == 0).select(F.col("_metadata.file_path").alias("path"))
+    return rows.unionByName(files.mapInPandas(refuse_missing_columns(required), rows.schema))
+
+
 def _count_valid(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     return _count_by_hour(valid, broadcast_if_small(lookup.select("LocationID", "borough")))
 
@@ -140,7 +155,8 @@ def start_feed_demand(feed: DataFrame, lookup: DataFrame, table: UpsertTable, ch
 def start_file_demand(trips: DataFrame, lookup: DataFrame, table: UpsertTable, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` current from a stream of landed trip files."""
-    return _start_update(file_demand_counts(trips, lookup), table, checkpoint, available_now, "file_demand")
+    counts = file_demand_counts(_with_file_check(trips, TRIP_COLUMNS), lookup)
+    return _start_update(counts, table, checkpoint, available_now, "file_demand")
 
 
 class _WithWeather:
@@ -165,7 +181,8 @@ def start_file_demand_with_weather(trips: DataFrame, lookup: DataFrame, weather:
     runs on each micro-batch's changed hours only.
     """
     sink = _WithWeather(weather, table, clock)
-    return _start_update(file_demand_counts(trips, lookup), sink, checkpoint, available_now, "file_demand_weather")
+    counts = file_demand_counts(_with_file_check(trips, TRIP_COLUMNS), lookup)
+    return _start_update(counts, sink, checkpoint, available_now, "file_demand_weather")
 
 
 class _FeedSplit:
@@ -235,7 +252,7 @@ def start_trip_file_ingest(trips: DataFrame, table: str, checkpoint: str,
     the checkpoint each landed file is appended exactly once across restarts,
     and readers of ``table`` see only committed batches.
     """
-    rows = trips.withColumn("file_name", F.col("_metadata.file_name"))
+    rows = _with_file_check(trips, trips.columns)
     writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .partitionBy("file_name").queryName("trip_file_ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

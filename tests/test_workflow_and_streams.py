@@ -107,6 +107,7 @@ def test_upsert_table_snapshots_bound_reads_and_keep_results(spark, scratch):
     assert sorted(map(tuple, snap.read(spark).collect())) == want
     # reads start at the latest snapshot (batch 4), whose version holds every key
     assert snap._latest_snapshot(spark) == 4
+    assert all("batch_id=4" in path for path in snap._versions(spark).inputFiles())
     assert sorted(map(tuple, snap.read_before(spark, 4).collect())) == [
         ("a", 2, 1), ("b", 4, 2), ("b", 5, 2), ("c", 3, 2)]
 
@@ -193,6 +194,24 @@ def test_file_streams_survive_a_restart(spark, scratch):
     assert counts == {"fhv_trips_2023-01_00000.parquet": 3, "fhv_trips_2023-02_00000.parquet": 2}
 
 
+def test_file_stream_refuses_a_file_without_a_required_column(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land_trip_files(spark, [("fhv_trips_2023-01_00000.parquet", "HV1", T(2023, 1, 1, 5, 10), 4, 1.0, 60)], landing)
+    pairs = spark.createDataFrame([(4, "Manhattan")], "LocationID long, borough string")
+    table = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS)
+    columns = "request_datetime timestamp_ntz, PULocationID bigint, trip_miles double, trip_time bigint"
+    stored = spark.read.parquet(landing).drop("trip_miles")
+    part = os.path.join(scratch, "part")
+    stored.coalesce(1).write.parquet(part)
+    name = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
+    os.rename(os.path.join(part, name), os.path.join(landing, "fhv_trips_2023-02_00000.parquet"))
+    query = sd.start_file_demand(sd.read_trip_file_stream(spark, landing, columns), pairs, table,
+                                 os.path.join(scratch, "ckpt"))
+    with pytest.raises(Exception, match="columns are missing.*2023-02_00000.parquet: trip_miles"):
+        query.awaitTermination()
+
+
 def test_fetch_location_series_feeds_hourly_weather(spark):
     from citypulse.operators.weather import hourly_weather
     from citypulse.sources.weather import fetch_location_series
