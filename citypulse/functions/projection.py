@@ -117,14 +117,17 @@ def lcc_parameters(crs_table: DataFrame, crs: str = "crs") -> DataFrame:
                     "p_x0", "p_y0", "p_unit")
 
 
-def to_lonlat(points: DataFrame, x: str, y: str, crs: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
+def to_lonlat(points: DataFrame, x: str, y: str, crs: str, lon: str = "lon", lat: str = "lat",
+              systems: DataFrame | None = None) -> DataFrame:
     """Add ``lon`` and ``lat`` (degrees) for projected points ``x``, ``y``.
 
     Geographic points pass through unchanged.  A definition that is neither
     Lambert conformal conic nor geographic fails the job rather than giving
-    wrong coordinates.  Null coordinates give null results.
+    wrong coordinates.  Null coordinates give null results.  ``systems`` is a
+    table whose column ``crs`` holds every definition of the points; it saves
+    computing the points twice.
     """
-    params = lcc_parameters(points, crs)
+    params = lcc_parameters(points if systems is None else systems, crs)
     d = points.join(params, crs, "left")
     sgn = F.signum("p_n")
     d = _stage(d, _xs=F.col(x) * F.col("p_unit") - F.col("p_x0"),

@@ -28,7 +28,7 @@ def region_centroids(zones: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CEL
     null when the region has zero area.
     """
     planar = dissolve_moments(zones, "borough", "objectid", "rings", cuts_per_cell, carry=("crs",))
-    return to_lonlat(planar, "cx", "cy", "crs").select("borough", "lon", "lat")
+    return to_lonlat(planar, "cx", "cy", "crs", systems=zones).select("borough", "lon", "lat")
 
 
 def distinct_boroughs(zones: DataFrame) -> DataFrame:
