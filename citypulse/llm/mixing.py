@@ -12,7 +12,6 @@ out, the others go on with their weights.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,33 +94,41 @@ def mix_sources(documents: DataFrame, scratch: ScratchTables, weights: dict[str,
     own, weighted under the name "".  Sources missing from ``weights`` get 1;
     without ``weights``, :func:`target_weights` sets them.
     """
-    keys = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("queue"),
-                            F.col("source").cast("string"))
-    ranked = scratch.save(number_rows(scratch.save(keys, "keys"), "queue", ["doc_id"], "rank"), "ranked")
-    sizes = {r["queue"]: r["count"] for r in ranked.groupBy("queue").count().collect()}  # one row per source
-    weights = {s: (weights.get(s, 1) if weights else 0) for s in sizes} if weights else target_weights(sizes)
+    keys = scratch.save(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string")), "keys")
+    return add_places(keys, ["doc_id"], weights, block_documents)
+
+
+def add_places(rows: DataFrame, unique: list[str], weights: dict[str, int] | None = None,
+               block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """Add ``block``, ``slot`` and ``position`` of :func:`mix_sources` to rows that have a ``source``.
+
+    The ``unique`` columns tell rows apart and alone decide the order inside a
+    source, so the places are repeatable.  ``rows`` is evaluated three times.
+    """
+    queued = rows.withColumn("__queue", F.coalesce(F.col("source").cast("string"), F.lit("")))
+    sizes = {r["__queue"]: r["count"] for r in queued.groupBy("__queue").count().collect()}  # one row per source
+    weights = {s: weights.get(s, 1) for s in sizes} if weights else target_weights(sizes)
     stretches: dict[str, list] = {}
     for source, *rest in schedule({s: -(-n // block_documents) for s, n in sizes.items()}, weights):
         stretches.setdefault(source, []).append(rest)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            queue, rank = batch.column(1).to_pylist(), batch.column(3).to_numpy()
-            block = rank // block_documents
-            slot = np.zeros(len(rank), dtype=np.int64)
-            for source in set(queue):
-                mine = np.array([q == source for q in queue])
-                firsts = np.array([s[0] for s in stretches[source]])
-                which = np.searchsorted(firsts, block, "right") - 1
-                for k in np.unique(which[mine]):
-                    first, _, start, period, places = stretches[source][k]
-                    here = mine & (which == k)
-                    i = block[here] - first
-                    slot[here] = start + i // len(places) * period + np.array(places)[i % len(places)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(block), pa.array(slot),
-                 pa.array(slot * block_documents + rank % block_documents)],
-                names=["doc_id", "source", "block", "slot", "position"])
-
-    return ranked.select("doc_id", "queue", "source", "rank").mapInArrow(
-        place, "doc_id long, source string, block long, slot long, position long")
+    def slots(queues: pa.Array, blocks: pa.Array) -> pa.Array:
+        queue, block = np.array(queues.to_pylist(), dtype=object), blocks.to_numpy(zero_copy_only=False)
+        slot = np.zeros(len(block), dtype=np.int64)
+        for source in set(queue):
+            mine = queue == source
+            firsts = np.array([s[0] for s in stretches[source]])
+            which = np.searchsorted(firsts, block, "right") - 1
+            for k in np.unique(which[mine]):
+                first, _, start, period, places = stretches[source][k]
+                here = mine & (which == k)
+                i = block[here] - first
+                slot[here] = start + i // len(places) * period + np.array(places)[i % len(places)]
+        return pa.array(slot)
+
+    slot_of = F.arrow_udf(slots, "long")
+    return (number_rows(queued, "__queue", unique, "__rank")
+            .withColumn("block", F.floor(F.col("__rank") / block_documents))
+            .withColumn("slot", slot_of("__queue", "block"))
+            .withColumn("position", F.col("slot") * block_documents + F.col("__rank") % block_documents)
+            .drop("__queue", "__rank"))

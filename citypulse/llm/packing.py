@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.ranks import number_rows
@@ -27,11 +27,15 @@ from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.tokens import process_encoder
 
 SEQUENCE_TOKENS = 1024
+# Parts of an order that sequences are to follow; each part gets its share of every set of lengths.
+STRETCHES = 32
+_SLICES = 256
+PIECE_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32"]
 Plan = list[tuple[tuple[int, ...], int]]  # lengths that share a sequence, and how many sequences hold such a set
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, scratch: ScratchTables, end_id: int = 2,
-                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                   capacity: int = SEQUENCE_TOKENS, order: str | None = None) -> DataFrame:
     """Place every document, each ended by ``end_id``, in sequences of at most ``capacity`` tokens.
 
     Only longer documents are cut; all their pieces but perhaps the first are
@@ -39,33 +43,52 @@ def pack_documents(documents: DataFrame, tokenizer: str, scratch: ScratchTables,
     ``piece``, ``start`` (ids of the document before it), ``length``,
     ``ids_crc32``, ``sequence_id`` and ``offset``.  Only ``doc_id`` (unique)
     and ``text`` are read.
+
+    ``order`` names a column of different whole numbers from 0, which then
+    tells documents apart.  Sequences are as many as without it, but each takes
+    documents from one part of the order where lengths allow, and they are
+    numbered by the mean place of their tokens in it.
     """
-    pieces = scratch.save(token_pieces(documents, tokenizer, end_id, capacity), "pieces")
+    place = F.col("doc_id" if order is None else order)
+    pieces = scratch.save(token_pieces(documents, place, tokenizer, end_id, capacity), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
-    ranked = number_rows(pieces, "length", ["doc_id", "piece"], "rank")
-    return place_pieces(ranked, plan_sequences(counts, capacity))
-
-
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """Cut the ids of every whole text into pieces of at most ``capacity``."""
+    plan = plan_sequences(counts, capacity)
+    if order is None:
+        return place_pieces(number_rows(pieces, "length", ["doc_id", "piece"], "rank"), plan).drop("place")
+    end = (pieces.agg(F.max("place")).first()[0] or 0) + 1
+    part = F.floor(F.col("place") * _SLICES / end)
+    ranked = number_rows(pieces, "length", ["place", "piece"], "rank", cut=part)
+    tokens = F.sum("length")
+    sequences = scratch.save(
+        place_pieces(ranked, in_stretches(plan)).groupBy("sequence_id")
+        .agg(F.collect_list(F.struct(*PIECE_COLUMNS, "offset")).alias("pieces"),  # at most `capacity` pieces
+             (F.sum(F.col("length") * F.col("place")) / tokens).alias("place"))
+        .withColumn("all", F.lit(0)), "sequences")
+    return (number_rows(sequences, "all", ["place", "sequence_id"], "number", cut=part)
+            .select("number", F.inline("pieces"))
+            .select(*PIECE_COLUMNS, F.col("number").alias("sequence_id"), "offset"))
+
+
+def token_pieces(documents: DataFrame, place: Column, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+    """Cut the ids of every whole text into pieces of at most ``capacity``, each with its document's ``place``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = process_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = encoder.encode(text.as_py()) + end
                 total, at, piece = len(ids) // 4, 0, 0
                 stop = total % capacity or capacity
                 while at < total:
-                    rows.append((doc_id, piece, at, stop - at, zlib.crc32(ids[4 * at:4 * stop])))
+                    rows.append((doc_id, piece, at, stop - at, zlib.crc32(ids[4 * at:4 * stop]), at_place))
                     at, stop, piece = stop, stop + capacity, piece + 1
-            columns = zip(*rows) if rows else [()] * 5
+            columns = zip(*rows) if rows else [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, pa.int32() if k == 1 else pa.int64()) for k, c in enumerate(columns)],
+                names=[*PIECE_COLUMNS, "place"])
 
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
+    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), place.cast("long").alias("place"))
+            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, place long"))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
@@ -75,6 +98,18 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> Plan:
     return fixed + best_fit(left, capacity)
 
 
+def in_stretches(plan: Plan) -> Plan:
+    """The same sequences, with those of every set spread evenly over successive stretches."""
+    out = []
+    for stretch in range(STRETCHES):
+        for k, (chosen, times) in enumerate(plan):
+            shift = k * 13 % STRETCHES  # sets used once or twice fall in different stretches
+            part = (times * (stretch + 1) + shift) // STRETCHES - (times * stretch + shift) // STRETCHES
+            if part:
+                out.append((chosen, part))
+    return out
+
+
 def fix_dominating_sets(left: dict[int, int], capacity: int) -> Plan:
     """Fix provably best sets for each length, largest first, taking them out of ``left``."""
     fixed: Plan = []
@@ -194,6 +229,6 @@ def place_pieces(ranked: DataFrame, plan: Plan) -> DataFrame:
                 [*columns, pa.array(table[at, 2] + rank - table[at, 1]), pa.array(table[at, 3])],
                 names=[*names, "sequence_id", "offset"])
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, "
+    names = [*PIECE_COLUMNS, "place"]
+    return ranked.mapInArrow(place, "doc_id long, piece int, start long, length long, ids_crc32 long, place long, "
                                     "sequence_id long, offset long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm import quality, queries, toxicity
 from citypulse.llm.jaccard_join import near_duplicate_groups
-from citypulse.llm.mixing import mix_sources
+from citypulse.llm.mixing import add_places
 from citypulse.llm.packing import pack_documents
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.tokens import tokenizer_path
@@ -38,14 +38,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in files and rows ordered so that sources follow their target weights throughout."""
-    places = mix_sources(docs, ScratchTables(spark, "mixing")).select("doc_id", "position")
-    return (docs.join(places, "doc_id").repartitionByRange("position").sortWithinPartitions("position")
-            .select(*docs.columns))
+    return (_in_mix(docs).repartitionByRange("position").sortWithinPartitions("position")
+            .select("document.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return pack_documents(docs, tokenizer_path(), ScratchTables(spark, "packing"))
+    """The place of every document's tokens in training sequences, which follow the order of the mix."""
+    # saved files have no order that a reader can rely on, so the places are worked out again
+    placed = _in_mix(docs.select("doc_id", "text", "source")).select("document.doc_id", "document.text", "position")
+    return pack_documents(placed, tokenizer_path(), ScratchTables(spark, "packing"), order="position")
 
 
 STAGES = [
@@ -69,3 +70,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents that are not among the rejected; only their ids meet, and those of few are sent to all tasks."""
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def _in_mix(docs: DataFrame) -> DataFrame:
+    """Every row as ``document``, with its ``position`` in the mix; ids may be null or repeated."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.struct(*docs.columns).alias("document"))
+    return add_places(rows, ["doc_id", "text_hash"])

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from citypulse.llm import fingerprints, mixing, packing, quality, sharding, simple8b, toxicity
 from citypulse.llm.components import connected_components
 from citypulse.llm.jaccard_join import near_duplicate_groups
@@ -346,6 +347,24 @@ def test_mix_places_every_document_once(spark, scratch_tables):
     assert sorted(slots) == list(range(len(slots))) and all(len(s) == 1 for s in slots.values())
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    rng = random.Random(6)
+    rows = [(i, "a b c d e f g h i j k l m n o p q r s t"[:rng.randrange(1, 40)], "few" if i % 10 == 0 else "many")
+            for i in range(4000)]
+    source = {i: s for i, _, s in rows}
+    packed = corpus_pipeline.pack(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(4000))
+    last = max(r.sequence_id for r in packed)
+    assert {r.sequence_id for r in packed} == set(range(last + 1))
+
+    def share(low, high):
+        part = [source[r.doc_id] == "few" for r in packed if low * last <= r.sequence_id < high * last]
+        return sum(part) / len(part)
+
+    # a tenth of the documents has a quarter of the weight, until it runs out after two fifths of the mix
+    assert 0.2 < share(0, 0.15) < 0.3 and 0.2 < share(0.15, 0.35) < 0.3 and share(0.5, 1) < 0.02
+
+
 # Classifiers
 
 def labelled_texts(seed, n=260):
