@@ -31,8 +31,9 @@ from citypulse.llm.words import WordHasher, mix
 from citypulse.operators.broadcast import broadcast_if_small
 
 SIMILARITY_PERCENT = 80
-# Shingles of one block; a tile holds two blocks in memory.
+# Shingles and documents of one block, on average.  A tile holds two blocks in memory, and matrices of its documents.
 BLOCK_SHINGLES = 1 << 18
+BLOCK_DOCUMENTS = 2000
 # A text sends one more shingle for each so many it has: more of them avoid common passages, fewer move less data.
 SPARE_PART = 10
 # Rounds of spreading the smallest neighbour, which only place candidates in the same block.
@@ -137,7 +138,8 @@ def _tiles(shared: DataFrame, scratch: ScratchTables) -> DataFrame:
         near = shared.join(least, "shingle").groupBy("doc_id").agg(F.min("near").alias("near"))
     near = scratch.save(near, "near")
     placed = shared.select("doc_id", "n").distinct().join(near, "doc_id")
-    cuts = placed.groupBy("near").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("cuts"))
+    cuts = placed.groupBy("near").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("cuts"))
     blocks = (placed.join(cuts, "near")
               .select("doc_id", F.struct("near", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).alias("cut")).alias("block")))
     held = shared.select("shingle", "doc_id").join(blocks, "doc_id")
@@ -208,7 +210,8 @@ def _forest(rows: list[tuple[int, bool, np.ndarray]], tile: tuple | None) -> lis
     ids = np.array([r[0] for r in rows])
     sets = [r[2] for r in rows]
     n = np.array([len(s) for s in sets], dtype=np.int64)
-    open_pairs = np.minimum.outer(n, n) * 100 >= SIMILARITY_PERCENT * np.maximum.outer(n, n)
+    long_enough = n[:, None] >= (n - _misses(n))[None, :]
+    open_pairs = long_enough & long_enough.T
     np.fill_diagonal(open_pairs, False)
     if tile[0] != tile[1]:
         left = np.array([r[1] for r in rows])
@@ -223,7 +226,10 @@ def _forest(rows: list[tuple[int, bool, np.ndarray]], tile: tuple | None) -> lis
         return []
     shared = _overlaps([sets[i] for i in live])
     size = n[live]
-    linked = open_pairs[np.ix_(live, live)] & (100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size[None, :] - shared))
+    linked = open_pairs[np.ix_(live, live)]
+    for i, row in enumerate(shared):  # a row at a time: whole matrices of wide numbers take too much memory
+        both = row.astype(np.int64)
+        linked[i] &= 100 * both >= SIMILARITY_PERCENT * (size[i] + size - both)
     label, seen = np.full(len(live), -1), []
     for root in np.argsort(ids[live]):
         if label[root] >= 0:
