@@ -21,19 +21,22 @@ from citypulse.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the threshold."""
     lexicon = queries.toxicity_lexicon(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, toxicity.score_toxicity(docs, lexicon).filter(F.col("score") >= toxicity.THRESHOLD))
+    return _kept(docs, toxicity.score_toxicity(_by_content(docs), lexicon).filter(F.col("score") >= toxicity.THRESHOLD))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier of good quality than not."""
     network = queries.quality_network(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, quality.score_quality(docs, network).filter(F.col("score") < 0.5))
+    return _kept(docs, quality.score_quality(_by_content(docs), network).filter(F.col("score") < 0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = near_duplicate_groups(docs, ScratchTables(spark, "near-duplicates"))
-    return _kept(docs, groups.filter("doc_id <> component_id"))
+    """The document with the smallest id of every near-duplicate group, and one row of each repeated document."""
+    scratch = ScratchTables(spark, "near-duplicates")
+    rows = _different_documents(docs, scratch)
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "document.text"), scratch)
+    copies = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(copies, "key", "left_anti").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +70,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
+def _by_content(docs: DataFrame) -> DataFrame:
+    """Texts under a hash of id and text, since ids alone may be null or repeated."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
 def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents that are not among the rejected; only their ids meet, and those of few are sent to all tasks."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents whose :func:`_by_content` id is not rejected; only those ids meet, and those of few are sent to all tasks."""
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("document"))
+    return rows.join(rejected.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
+
+
+def _different_documents(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Every different pair of id and text once, as ``document`` with a ``key`` of its own.
+
+    The key is the id.  Texts without an id, and all but one of those that
+    share an id, get a key from their content above all usual ids.
+    """
+    rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.xxhash64("text").alias("text_hash"),
+                       F.struct(*docs.columns).alias("document"))
+    repeated = scratch.save(rows.groupBy("key").agg(F.count("*").alias("times"), F.min("text_hash").alias("first"))
+                            .filter("times > 1 OR key IS NULL").drop("times"), "repeated")
+    if repeated.isEmpty():
+        return rows.select("key", "document")
+    single = rows.filter("key IS NOT NULL").join(repeated, "key", "left_anti").select("key", "document")
+    unclear = (rows.join(repeated, "key").unionByName(rows.filter("key IS NULL"), allowMissingColumns=True)
+               .dropDuplicates(["key", "text_hash"]))
+    by_content = F.shiftrightunsigned(F.xxhash64("key", "text_hash"), 2).bitwiseOR(F.lit(1 << 62))
+    return single.union(unclear.select(
+        F.when(F.col("text_hash") == F.col("first"), F.col("key")).otherwise(by_content).alias("key"), "document"))
 
 
 def _in_mix(docs: DataFrame) -> DataFrame:

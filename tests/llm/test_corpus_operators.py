@@ -11,6 +11,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -428,6 +429,31 @@ def test_toxicity_scores_every_row(spark):
     assert all(0 <= r.score <= 1 for r in empty.collect())
 
 
+def test_stages_keep_documents_with_null_or_repeated_ids(spark, scratch):
+    texts = labelled_texts(1)
+    spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    clean = [t for t, y in labelled_texts(2) if not y]
+    rows = [(i, t, "a", 7) for i, (t, _) in enumerate(texts)]
+    odd = [(None, clean[0], "a", 7), (None, clean[1], None, 7), (None, clean[1], None, 7), (None, texts[1][0], "b", 7),
+           *[(500, clean[2], "b", 7)] * 5, (500, clean[3], "b", 7)]
+    toxic = [(None, "you snarkwit", "a", 7), (500, "you dolterhead", "b", 7)]
+    docs = spark.createDataFrame(rows + odd + toxic, "doc_id long, text string, source string, position int")
+
+    def counted(rows):
+        return Counter(map(tuple, rows))
+
+    harmless = [r for r, (_, y) in zip(rows, texts) if not y]
+    kept = corpus_pipeline.drop_toxic(spark, docs, scratch)
+    assert counted(kept.collect()) == counted(harmless + odd)
+    mixed = corpus_pipeline.mix(spark, kept, scratch)
+    assert mixed.columns == docs.columns and counted(mixed.collect()) == counted(harmless + odd)
+    different = corpus_pipeline.drop_near_duplicates(spark, kept, scratch)
+    assert counted(different.collect()) == counted(harmless + [odd[0], odd[1], odd[4], odd[9]])
+    packed = corpus_pipeline.pack(spark, different, scratch).collect()
+    assert Counter(r.doc_id for r in packed) == Counter(r.doc_id for r in different.collect())
+
+
 def quality_texts(seed, n=240):
     """Made-up good lines, and bad ones that repeat a word or are full of marks."""
     rng, out = random.Random(seed), []
