@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from citypulse.llm.words import WordHasher, mix
 
 THRESHOLD = 0.3
-# Words of at least this many letters may have one letter wrong, missing or added.
-FUZZY_LETTERS = 5
 MAX_LOOKALIKES = 3
 WINDOW_CHARS = 60
 _CHUNK_CHARS = 1 << 19
 _WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]*")
 _OPENING, _CLOSING = "\"“«„", "\"”»“"
 _REPORTING = re.compile(r"\b(said|says|wrote|writes|called|quoted?|the (?:word|term)|sagte|schrieb|dijo|escribió|a dit)\b")
 
@@ -39,8 +38,9 @@ _REPORTING = re.compile(r"\b(said|says|wrote|writes|called|quoted?|the (?:word|t
 class Lexicon:
     """Abusive ``words`` and ``stems`` with the share of toxic texts among those that hold them.
 
-    ``spared`` are harmless words that differ from a listed one by a letter;
-    words in ``exact`` have so many of those that they match without errors only.
+    ``spared`` are harmless words that differ from a listed one by a letter or
+    mark; terms in ``exact`` have so many of those that letters must be right,
+    and terms in ``unmasked`` so many with digits or symbols that none may stand inside.
     ``quoted`` and ``misspelt`` scale the weight of such matches; ``rest`` is
     the score of a text without any.
     """
@@ -48,19 +48,26 @@ class Lexicon:
     stems: dict[str, float] = field(default_factory=dict)
     spared: frozenset[str] = frozenset()
     exact: frozenset[str] = frozenset()
+    unmasked: frozenset[str] = frozenset()
     quoted: float = 0.2
     misspelt: float = 0.8
     rest: float = 0.01
 
 
 class LexiconScanner:
-    """The product automaton of a lexicon, applied to many texts at once."""
+    """The product automaton of a lexicon, applied to many texts at once.
+
+    A term may have one letter wrong, missing, added or swapped with the next.
+    A digit or symbol between letters counts as a wrong or added letter, and
+    also ends a word.
+    """
 
     def __init__(self, lexicon: Lexicon):
         self.lexicon = lexicon
         self.terms = [*lexicon.words, *lexicon.stems]
         letters = sorted(set("".join(self.terms)))
         self.classes = np.array([1 if chr(c).isalpha() else 0 for c in range(1 << 16)], dtype=np.uint8)
+        self.spaces = np.array([chr(c).isspace() for c in range(1 << 16)])
         for k, letter in enumerate(letters):
             self.classes[ord(letter)] = k + 2
         self._compile(letters)
@@ -78,67 +85,81 @@ class LexiconScanner:
             ends.setdefault(node, t)
         n_words = len(self.lexicon.words)
 
-        def closed(pairs: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-            missing = {(child, 1) for node, errors in pairs if errors == 0 for child in trie[node].values()}
+        # a state holds trie nodes with the errors made so far and, after the first of two swapped letters, the other one
+        def closed(pairs: set[tuple[int, int, str]]) -> frozenset[tuple[int, int, str]]:
+            missing = {(child, 1, "") for node, errors, _ in pairs if errors == 0 for child in trie[node].values()}
             return frozenset(pairs | missing)
 
-        def found(state: frozenset[tuple[int, int]]) -> tuple[int, bool]:
-            """Term and whether it is misspelt, for a word that ends here; exact matches come first."""
-            for node, errors in sorted(state, key=lambda p: p[1]):
-                t = ends.get(node)
-                if t is not None and (errors == 0 or t < n_words and len(self.terms[t]) >= FUZZY_LETTERS
-                                                       and self.terms[t] not in self.lexicon.exact):
-                    return t, errors > 0
-            return -1, False
-
-        start = closed({(0, 0)})
-        numbers, table, final, whole = {start: 1, frozenset(): 0}, [[0] * (len(letters) + 2)], [(-1, False)], [False]
-        queue = [start]
+        def best(state: frozenset[tuple[int, int, str]], strict: frozenset[str]) -> tuple[int, bool, bool]:
+            """Term, whether it is misspelt and whether it is a stem found already; exact matches come first."""
+            met = sorted((errors, ends[node]) for node, errors, awaited in state if not awaited and node in ends)
+            for errors, t in met:
+                if not errors or self.terms[t] not in strict:
+                    return t, errors > 0, t >= n_words
+            return -1, False, False
+
+        start = closed({(0, 0, "")})
+        numbers, table, queue = {start: 1, frozenset(): 0}, [[0] * (len(letters) + 2)], [start]
         for state in queue:
             row = [0]
             for letter in [None, *letters]:
-                after: set[tuple[int, int]] = set()
-                for node, errors in state:
+                after: set[tuple[int, int, str]] = set()
+                for node, errors, awaited in state:
+                    if awaited:
+                        if letter == awaited:
+                            after.add((node, 1, ""))
+                        continue
                     child = trie[node].get(letter)
                     if child is not None:
-                        after.add((child, errors))
+                        after.add((child, errors, ""))
                     if errors == 0:
-                        after.add((node, 1))
-                        after.update((c, 1) for c in trie[node].values())
-                after = {(node, e) for node, e in after if not (e and (node, 0) in after)}
+                        after.add((node, 1, ""))
+                        after.update((c, 1, "") for c in trie[node].values())
+                        after.update((trie[c][letter], 1, first) for first, c in trie[node].items()
+                                     if letter in trie[c] and letter != first)
+                after = {(node, e, a) for node, e, a in after if a or not (e and (node, 0, "") in after)}
                 next_state = closed(after) if after else frozenset()
                 if next_state not in numbers:
                     numbers[next_state] = len(numbers)
                     queue.append(next_state)
                 row.append(numbers[next_state])
             table.append(row)
-            final.append(found(state))
-            stem = [ends[node] for node, errors in state if errors == 0 and ends.get(node, -1) >= n_words]
-            whole.append(bool(stem))
-            if stem:
-                final[-1] = (stem[0], False)
         order = np.array([0, *(numbers[s] for s in queue)])
         self.table = np.zeros((len(numbers), len(letters) + 2), dtype=np.int32)
         self.table[order] = table
-        self.term = np.full(len(numbers), -1)
-        self.fuzzy, self.stem = np.zeros(len(numbers), dtype=bool), np.zeros(len(numbers), dtype=bool)
-        self.term[order], self.fuzzy[order], self.stem[order] = [f[0] for f in final], [f[1] for f in final], whole
-
-    def matches(self, text: str) -> Iterator[tuple[int, int, bool]]:
-        """Start, term and whether it is misspelt, for every match in a lower-case text."""
+        # a row for words of letters alone and one for words with a mark inside
+        self.term = np.full((2, len(numbers)), -1)
+        self.fuzzy, self.stem = np.zeros((2, len(numbers)), dtype=bool), np.zeros((2, len(numbers)), dtype=bool)
+        for masked, strict in enumerate((self.lexicon.exact, self.lexicon.unmasked)):
+            found = [(-1, False, False), *(best(state, strict) for state in queue)]
+            self.term[masked, order], self.fuzzy[masked, order], self.stem[masked, order] = zip(*found)
+
+    def matches(self, text: str) -> Iterator[tuple[int, int, int, bool]]:
+        """Start, end, term and whether it is misspelt, for every match in a lower-case text.
+
+        A word can match more than once, with and without what follows a mark.
+        """
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         kinds = np.append(self.classes[np.minimum(codes, 0xFFFF)], 0)
-        letter = kinds[:-1] > 0
-        letter[1:] &= kinds[:-2] == 0
-        at = np.flatnonzero(letter)
-        starts, states = at, np.ones(len(at), dtype=np.int32)
+        letter = kinds > 0
+        first = letter.copy()
+        first[1:] &= ~letter[:-1]
+        mark = np.zeros(len(kinds), dtype=bool)
+        mark[1:-1] = ~letter[1:-1] & letter[:-2] & letter[2:]
+        inner = np.flatnonzero(mark)
+        mark[inner] = ~self.spaces[np.minimum(codes[inner], 0xFFFF)]
+        kinds[mark] = 1
+        at = np.flatnonzero(first)
+        starts, states, masked = at, np.ones(len(at), dtype=np.int32), np.zeros(len(at), dtype=np.int8)
         while len(at):
-            kind = kinds[at]
-            over = (kind == 0) | self.stem[states]
-            for k in np.flatnonzero(over & (self.term[states] >= 0)):
-                yield int(starts[k]), int(self.term[states[k]]), bool(self.fuzzy[states[k]])
-            states = np.where(over, 0, self.table[states, kind])
+            stem = self.stem[masked, states]
+            for k in np.flatnonzero((~letter[at] | stem) & (self.term[masked, states] >= 0)):
+                yield (int(starts[k]), int(at[k]), int(self.term[masked[k], states[k]]),
+                       bool(self.fuzzy[masked[k], states[k]]))
+            over = (kinds[at] == 0) | stem & ~self.fuzzy[masked, states]
+            states = np.where(over, 0, self.table[states, kinds[at]])
             alive = states > 0
+            masked = (masked | mark[at])[alive]
             at, starts, states = at[alive] + 1, starts[alive], states[alive]
 
     def hits(self, texts: list[str | None]) -> Iterator[list[tuple[int, bool, bool]]]:
@@ -153,9 +174,11 @@ class LexiconScanner:
             joined = "\n".join(lowered)
             ends = np.cumsum([len(t) + 1 for t in lowered])
             found: dict[int, list] = defaultdict(list)
-            for start, term, fuzzy in self.matches(joined):
-                if fuzzy and _WORD.match(joined, start)[0] in self.lexicon.spared:
-                    continue
+            words: dict[int, tuple[bool, int]] = {}  # one match for each word, exact if there is one
+            for start, end, term, fuzzy in self.matches(joined):
+                if not fuzzy or whole_word(joined, start, end) not in self.lexicon.spared:
+                    words[start] = min(words.get(start, (True, term)), (fuzzy, term))
+            for start, (fuzzy, term) in sorted(words.items()):
                 k = int(np.searchsorted(ends, start, "right"))
                 found[k].append((term, fuzzy, is_quoted(lowered[k], start - int(ends[k]) + len(lowered[k]) + 1)))
             for k in range(at - first):
@@ -171,6 +194,11 @@ class LexiconScanner:
         return 1 - clean
 
 
+def whole_word(text: str, start: int, end: int) -> str:
+    """A match with the letters that follow it."""
+    return text[start:_LETTERS.match(text, end).end()]
+
+
 def is_quoted(text: str, start: int) -> bool:
     """Whether the word at ``start`` stands in quotation marks or beside a word of reported speech."""
     before = text[max(0, start - WINDOW_CHARS):start].rsplit("\n", 1)[-1]
@@ -266,11 +294,12 @@ def _calibrated(lexicon: Lexicon, sample: list[tuple[str, int]]) -> Lexicon:
     for text, label in sample:
         if label == 0:
             lowered = text.lower()
-            for start, term, fuzzy in scanner.matches(lowered):
+            for start, end, term, fuzzy in scanner.matches(lowered):
                 if fuzzy:
-                    alike[scanner.terms[term]].add(_WORD.match(lowered, start)[0])
+                    alike[scanner.terms[term]].add(whole_word(lowered, start, end))
     lexicon.spared = frozenset(w for words in alike.values() for w in words)
-    lexicon.exact = frozenset(t for t, words in alike.items() if len(words) > MAX_LOOKALIKES)
+    lexicon.exact = frozenset(t for t, words in alike.items() if sum(map(str.isalpha, words)) > MAX_LOOKALIKES)
+    lexicon.unmasked = frozenset(t for t, words in alike.items() if sum(not w.isalpha() for w in words) > MAX_LOOKALIKES)
     scanner = LexiconScanner(lexicon)
     quoted, missed = [1, 5], [1, 100]  # toxic and all, with a prior
     for (_, label), hits in zip(sample, scanner.hits([t for t, _ in sample])):

@@ -396,6 +396,17 @@ def test_lexicon_finds_misspelt_words_and_spares_quotations():
         assert (scanner.score(next(scanner.hits([text]))) >= toxicity.THRESHOLD) == toxic, text
 
 
+def test_masked_swapped_and_short_terms_are_found():
+    lexicon = toxicity.Lexicon(words={"snarkwit": 0.9, "blug": 0.9}, stems={"dolter": 0.9}, spared=frozenset({"plug"}))
+    scanner = toxicity.LexiconScanner(lexicon)
+    cases = {"you sn4rkwit": 1, "sn*rkwit!": 1, "snrakwit": 1, "bl*g": 1, "blgu": 1, "a plug": 0, "d0lterhead": 1, "dotlerhead": 1,
+             "snarkwit-like": 1, "sn4rkw1t": 0, "b g": 0, "snarkwit": 1, "blug blug": 2}
+    for text, n in cases.items():
+        assert len(next(scanner.hits([text]))) == n, text
+    strict = toxicity.LexiconScanner(toxicity.Lexicon(words={"blug": 0.9}, exact=frozenset({"blug"})))
+    assert [len(h) for h in strict.hits(["blag", "bl4g", "blug"])] == [0, 1, 1]
+
+
 def test_automaton_accepts_exactly_one_edit():
     scanner = toxicity.LexiconScanner(toxicity.Lexicon(words={"abcab": 1.0}))
     rng = random.Random(9)
@@ -412,9 +423,10 @@ def test_automaton_accepts_exactly_one_edit():
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
         return new
 
+    swapped = {"bacab", "acbab", "abacb", "abcba"}  # two neighbours changed places: one edit as well
     for _ in range(3000):
         word = "".join(rng.choices("abcd", k=rng.randrange(1, 8)))
-        assert bool(next(scanner.hits([word]))) == (edits(word, "abcab") <= 1), word
+        assert bool(next(scanner.hits([word]))) == (edits(word, "abcab") <= 1 or word in swapped), word
 
 
 def test_toxicity_scores_every_row(spark):
