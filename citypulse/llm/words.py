@@ -70,6 +70,11 @@ class WordHasher:
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words, and where each text's words begin (one more entry than texts)."""
+        places, hashes = self.placed_words(data, offsets)
+        return hashes, np.searchsorted(places, offsets)
+
+    def placed_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte and hash of every word."""
         places, hashes, at, end = [], [], int(offsets[0]), int(offsets[-1])
         while at < end:
             stop = min(end, at + _CHUNK_BYTES)
@@ -91,8 +96,8 @@ class WordHasher:
             hashes.append(found)
             at = stop
         if not places:
-            return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-        return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.concatenate(places), np.concatenate(hashes)
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For every text the sorted distinct hashes of its five-word shingles.
