@@ -27,23 +27,12 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.components import connected_components
 from citypulse.llm.scratch import ScratchTables
-from citypulse.llm.words import WordHasher, mix
-from citypulse.operators.broadcast import broadcast_if_small
+from citypulse.llm.set_tiles import all_members, links_among, misses, signature
+from citypulse.llm.words import WordHasher
 
 SIMILARITY_PERCENT = 80
-# Shingles and documents of one block, on average.  A tile holds two blocks in memory, and matrices of its documents.
-BLOCK_SHINGLES = 1 << 18
-BLOCK_DOCUMENTS = 2000
 # A text sends one more shingle for each so many it has: more of them avoid common passages, fewer move less data.
 SPARE_PART = 10
-# Rounds of spreading the smallest neighbour, which only place candidates in the same block.
-_GATHER_ROUNDS = 3
-_MATRIX_COLUMNS = 8192
-
-
-def _misses(n):
-    """Shingles that a text of ``n`` can have beyond those of a similar text."""
-    return n - (SIMILARITY_PERCENT * n + 99) // 100
 
 
 def _spare(n):
@@ -65,25 +54,15 @@ def near_duplicate_groups(documents: DataFrame, scratch: ScratchTables) -> DataF
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = scratch.save(texts.mapInArrow(_prefixes, "doc_id long, n_shingles int, signature long, prefix array<long>"),
                         "prefixes")
-    same = sets.filter("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
-    members = scratch.save(
-        sets.select("doc_id", "n_shingles", "signature").join(same, "signature", "left")
-        .select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "members")
+    members = scratch.save(sets.select("doc_id", "n_shingles", "signature"), "members")
+    same = scratch.save(members.groupBy("signature").agg(
+        F.count("*").alias("times"), F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("first_id")), "same")
 
-    shared = scratch.save(_rare_prefixes(sets, members), "shared")
+    shared = scratch.save(_rare_prefixes(sets, same.select(F.col("first_id").alias("doc_id"))), "shared")
     scratch.drop("prefixes")
-    tiles = scratch.save(_tiles(shared, scratch), "tiles")
-
-    wanted = broadcast_if_small(tiles.select("doc_id").distinct(), 4_000_000)
-    whole = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_whole_sets, "doc_id long, shingles binary")
-    links = (tiles.join(whole, "doc_id")
-             .repartition("block", "other")
-             .sortWithinPartitions("block", "other")
-             .mapInArrow(_link_tiles, "a long, b long"))
+    links = links_among(texts, shared, SIMILARITY_PERCENT, scratch)
     groups = connected_components(scratch.save(links, "links"), scratch)
-    return (members.join(groups, F.col("first_id") == F.col("node"), "left")
-            .select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"),
-                    F.coalesce("component", "first_id").alias("component_id")))
+    return all_members(members, same, groups)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +72,8 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles in hasher.shingle_sets(batch.column(1)):
             n = len(shingles)
             sizes.append(n)
-            signatures.append(mix(mix(shingles + np.uint64(7)).sum(keepdims=True) + np.uint64(n)).view(np.int64)[0])
-            prefixes.append(shingles[:min(n, _misses(n) + _spare(n))].view(np.int64) if n else shingles.view(np.int64))
+            signatures.append(signature(shingles))
+            prefixes.append(shingles[:min(n, misses(n, SIMILARITY_PERCENT) + _spare(n))].view(np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -103,142 +82,25 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "signature", "prefix"])
 
 
-def _rare_prefixes(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Shingles (``shingle``, ``doc_id``, ``n``) that can lead one of several different texts to a similar one.
+def _rare_prefixes(sets: DataFrame, different: DataFrame) -> DataFrame:
+    """Of the ``different`` texts (``doc_id``), shingles (``shingle``, ``doc_id``, ``n``) that can lead one of several different texts to a similar one.
 
     A similar text shares at least ``spare`` of the shingles sent, or as many
     as the smaller text's spare.  So one of those shared is among the rarest
-    ``misses + 1`` plus the difference of the spares.  Shingles counted once
+    ``extra + 1`` plus the difference of the spares.  Shingles counted once
     rank first and need no row.
     """
     sent = sets.select("doc_id", F.col("n_shingles").alias("n"), F.explode("prefix").alias("shingle"))
     counts = sent.groupBy("shingle").count().filter("count > 1")
     n = F.col("n")
-    misses = n - F.floor((SIMILARITY_PERCENT * n + 99) / 100)
+    extra = n - F.floor((SIMILARITY_PERCENT * n + 99) / 100)
     spare = F.greatest(F.lit(1), F.floor(n / SPARE_PART))
     least = F.greatest(F.lit(1), F.floor(F.floor((SIMILARITY_PERCENT * n + 99) / 100) / SPARE_PART))
-    sent_count = F.least(n, misses + spare)
-    repeated = sent.join(counts, "shingle").join(
-        members.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
+    sent_count = F.least(n, extra + spare)
+    repeated = sent.join(counts, "shingle").join(different, "doc_id", "left_semi")
     in_text = Window.partitionBy("doc_id")
     return (repeated
             .withColumn("place", F.row_number().over(in_text.orderBy("count", "shingle"))
                         + sent_count - F.count("*").over(in_text))
-            .filter(F.col("place") <= misses + 1 + spare - least)
+            .filter(F.col("place") <= extra + 1 + spare - least)
             .select("shingle", "doc_id", "n"))
-
-
-def _tiles(shared: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """Pairs of blocks to compare: ``block``, ``other`` and the documents of either that may have a partner there."""
-    several = shared.groupBy("shingle").agg(F.count("*").alias("c")).filter("c > 1").select("shingle")
-    shared = scratch.save(shared.join(several, "shingle"), "candidates")
-    near = shared.select("doc_id", F.col("doc_id").alias("near")).distinct()
-    for _ in range(_GATHER_ROUNDS):
-        least = shared.join(near, "doc_id").groupBy("shingle").agg(F.min("near").alias("near"))
-        near = shared.join(least, "shingle").groupBy("doc_id").agg(F.min("near").alias("near"))
-    near = scratch.save(near, "near")
-    placed = shared.select("doc_id", "n").distinct().join(near, "doc_id")
-    cuts = placed.groupBy("near").agg(
-        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("cuts"))
-    blocks = (placed.join(cuts, "near")
-              .select("doc_id", F.struct("near", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).alias("cut")).alias("block")))
-    held = shared.select("shingle", "doc_id").join(blocks, "doc_id")
-    others = held.select("shingle", F.col("block").alias("with")).distinct()
-    return (held.join(others, "shingle")
-            .select(F.least("block", "with").alias("block"), F.greatest("block", "with").alias("other"),
-                    (F.col("block") <= F.col("with")).alias("left"), "doc_id")
-            .distinct())
-
-
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher()
-    for batch in batches:
-        sets = [s.tobytes() for s in hasher.shingle_sets(batch.column(1))]
-        for at in range(0, len(sets), 512):
-            yield pa.RecordBatch.from_arrays([batch.column(0)[at:at + 512], pa.array(sets[at:at + 512], pa.binary())],
-                                             names=["doc_id", "shingles"])
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by tile; compare the texts of each tile and return its forest of links."""
-    key, rows, out = None, [], []
-    for batch in batches:
-        columns = [batch.column(batch.schema.get_field_index(c)) for c in ("block", "other", "left", "doc_id", "shingles")]
-        blocks, others, left, ids = (c.to_pylist() for c in columns[:4])
-        for i, tile in enumerate(zip(blocks, others)):
-            if tile != key:
-                out += _forest(rows, key)
-                key, rows = tile, []
-            rows.append((ids[i], left[i], np.frombuffer(columns[4][i].as_py(), np.uint64)))
-        if len(out) > 10_000:
-            yield _edges(out)
-            out = []
-    yield _edges(out + _forest(rows, key))
-
-
-def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*pairs) if pairs else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Number of shared values for every pair of sets."""
-    m = len(sets)
-    owner = np.repeat(np.arange(m), [len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    fresh = np.empty(len(values), dtype=bool)
-    fresh[:1], fresh[1:] = True, values[1:] != values[:-1]
-    column = np.cumsum(fresh) - 1
-    common = np.bincount(column)[column] > 1
-    column, owner = column[common], owner[common]
-    total = np.zeros((m, m), dtype=np.float32)
-    if len(column):
-        column = np.cumsum(np.concatenate([[0], np.diff(column) != 0]))
-        for low in range(0, int(column[-1]) + 1, _MATRIX_COLUMNS):
-            part = slice(*np.searchsorted(column, [low, low + _MATRIX_COLUMNS]))
-            held = np.zeros((m, min(_MATRIX_COLUMNS, int(column[-1]) + 1 - low)), dtype=np.float32)
-            held[owner[part], column[part] - low] = 1
-            total += held @ held.T
-    return total
-
-
-def _forest(rows: list[tuple[int, bool, np.ndarray]], tile: tuple | None) -> list[tuple[int, int]]:
-    if len(rows) < 2:
-        return []
-    ids = np.array([r[0] for r in rows])
-    sets = [r[2] for r in rows]
-    n = np.array([len(s) for s in sets], dtype=np.int64)
-    long_enough = n[:, None] >= (n - _misses(n))[None, :]
-    open_pairs = long_enough & long_enough.T
-    np.fill_diagonal(open_pairs, False)
-    if tile[0] != tile[1]:
-        left = np.array([r[1] for r in rows])
-        open_pairs &= left[:, None] != left[None, :]
-    for order in (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)):  # two more orders of all shingles
-        if not open_pairs.any():
-            return []
-        first = [np.sort(mix(s * order))[:_misses(len(s)) + 1] for s in sets]
-        open_pairs &= _overlaps(first) > 0
-    live = np.flatnonzero(open_pairs.any(axis=0))
-    if not len(live):
-        return []
-    shared = _overlaps([sets[i] for i in live])
-    size = n[live]
-    linked = open_pairs[np.ix_(live, live)]
-    for i, row in enumerate(shared):  # a row at a time: whole matrices of wide numbers take too much memory
-        both = row.astype(np.int64)
-        linked[i] &= 100 * both >= SIMILARITY_PERCENT * (size[i] + size - both)
-    label, seen = np.full(len(live), -1), []
-    for root in np.argsort(ids[live]):
-        if label[root] >= 0:
-            continue
-        front = np.array([root])
-        label[root] = root
-        while len(front):
-            reached = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
-            label[reached] = root
-            front = reached
-        seen += [(int(ids[live[i]]), int(ids[live[root]])) for i in np.flatnonzero(label == root) if i != root]
-    return seen

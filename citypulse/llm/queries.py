@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from citypulse.llm import quality, toxicity
 from citypulse.llm.fingerprints import edited_fingerprints
 from citypulse.llm.jaccard_join import near_duplicate_groups
+from citypulse.llm.minhash_dedup import minhash_groups
 from citypulse.llm.mixing import mix_sources
 from citypulse.llm.packing import pack_documents
+from citypulse.llm.phrases import collocations
 from citypulse.llm.samples import labelled_sample
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.sharding import shard_documents
@@ -111,3 +113,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document among 40, and among 41."""
     return shard_documents(read_table(spark, data_dir, "documents"), SHARDS)
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document by three-word shingles, and whether it is the one to keep."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), ScratchTables(spark, "minhash"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 tightest phrases of every language."""
+    return collocations(read_table(spark, data_dir, "documents"), ScratchTables(spark, "phrases"))

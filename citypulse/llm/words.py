@@ -99,25 +99,25 @@ class WordHasher:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         return np.concatenate(places), np.concatenate(hashes)
 
-    def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For every text the sorted distinct hashes of its five-word shingles.
+    def shingle_sets(self, texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+        """For every text the sorted distinct hashes of its shingles of ``size`` words.
 
-        A text of one to four words has one shingle, its whole word sequence;
+        A text of fewer words has one shingle, its whole word sequence;
         a null, empty or blank text has none.
         """
         for data, offsets in text_slices(texts):
             words, bounds = self.words(data, offsets)
-            weights = mix(np.arange(101, 101 + SHINGLE_WORDS, dtype=np.uint64))
+            weights = mix(np.arange(101, 101 + size, dtype=np.uint64))
             rolled = np.zeros(0, np.uint64)
-            if len(words) >= SHINGLE_WORDS:
-                span = len(words) - SHINGLE_WORDS + 1
+            if len(words) >= size:
+                span = len(words) - size + 1
                 rolled = words[:span] * weights[0]
-                for k in range(1, SHINGLE_WORDS):
+                for k in range(1, size):
                     rolled += words[k:k + span] * weights[k]
                 rolled = mix(rolled)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if b - a >= SHINGLE_WORDS:
-                    yield np.unique(rolled[a:b - SHINGLE_WORDS + 1])
+                if b - a >= size:
+                    yield np.unique(rolled[a:b - size + 1])
                 elif b > a:
                     whole = (words[a:b] * weights[:b - a]).sum(keepdims=True)
                     yield mix(whole + np.uint64(b - a))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from citypulse.llm import fingerprints, jaccard_join, mixing, packing, quality, sharding, simple8b, toxicity
+from citypulse.llm import fingerprints, minhash_dedup, mixing, packing, quality, set_tiles, sharding, simple8b, toxicity
 from citypulse.llm.components import connected_components
 from citypulse.llm.jaccard_join import near_duplicate_groups
 from citypulse.llm.ranks import number_rows
@@ -93,16 +93,16 @@ def test_many_near_copies_are_compared_across_blocks(spark, scratch_tables, monk
         for _ in range(rng.randrange(3)):
             copy[rng.randrange(60)] = f"n{rng.randrange(10 ** 6)}"
         texts.append(" ".join(copy))
-    monkeypatch.setattr("citypulse.llm.jaccard_join.BLOCK_SHINGLES", 500)
+    monkeypatch.setattr("citypulse.llm.set_tiles.BLOCK_SHINGLES", 500)
     got = near_duplicate_groups(documents(spark, texts), scratch_tables).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(texts)
 
 
 def test_tiles_of_many_short_texts_stay_small(spark, scratch_tables):
     shared = spark.range(9000).select(F.lit(1).cast("long").alias("shingle"), F.col("id").alias("doc_id"), F.lit(10).alias("n"))
-    tiles = jaccard_join._tiles(shared, scratch_tables).groupBy("block", "other").count()
-    assert tiles.agg(F.max("count")).first()[0] < 2.2 * jaccard_join.BLOCK_DOCUMENTS
-    assert tiles.count() == 5 * 6 // 2  # each of five blocks with itself and every other
+    tiles = set_tiles.tile_members(shared, scratch_tables).groupBy("block", "other").count()
+    assert tiles.agg(F.max("count")).first()[0] < 2.2 * set_tiles.BLOCK_DOCUMENTS
+    assert tiles.count() == 9 * 10 // 2  # each of nine blocks with itself and every other
 
 
 def test_near_duplicates_of_an_empty_table(spark, scratch_tables):
