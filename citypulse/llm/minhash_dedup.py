@@ -25,6 +25,7 @@ from citypulse.llm.components import connected_components
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.set_tiles import all_members, links_among, shingle_sets, signature
 from citypulse.llm.skew import add_by_key
+from citypulse.llm.slots import SLOT_BITS, may_hold, slot_bitmap, slots
 from citypulse.llm.words import WordHasher, mix
 
 SHINGLE_WORDS = 3
@@ -49,11 +50,14 @@ def minhash_groups(documents: DataFrame, scratch: ScratchTables) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = scratch.save(texts.mapInArrow(_signed, "doc_id long, n_shingles int, signature long, bands array<long>"), "signed")
-    members = signed.select("doc_id", "n_shingles", "signature")
+    members = scratch.save(signed.select("doc_id", "n_shingles", "signature"), "members")
     same = scratch.save(members.groupBy("signature").agg(
         F.count("*").alias("times"), F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("first_id")), "same")
-    different = signed.join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    different = scratch.save(signed.select("doc_id", F.col("n_shingles").alias("n"), "bands")
+                             .join(same.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "different")
+    scratch.drop("signed")
     buckets = scratch.save(_buckets(different, scratch), "buckets")
+    scratch.drop("different")
 
     stars = buckets.filter("doc_id <> centre").select("centre", "doc_id").distinct()
     links = scratch.save(_confirmed(texts, scratch.save(stars, "stars"), scratch), "star-links")
@@ -115,9 +119,20 @@ def band_hashes(minima: np.ndarray) -> np.ndarray:
 
 def _buckets(different: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Every text in a bucket with others: ``bucket``, ``doc_id``, ``n`` and ``centre``, the smallest id of the bucket."""
-    placed = scratch.save(different.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")), "bands")
-    centres = placed.groupBy("bucket").agg(F.count("*").alias("times"), F.min("doc_id").alias("centre")).filter("times > 1")
-    return add_by_key(placed, scratch.save(centres, "centres"), "bucket", placed.count()).filter("centre IS NOT NULL")
+    centres = scratch.save(different.select("doc_id", F.explode("bands").alias("bucket")).groupBy("bucket").agg(
+        F.count("*").alias("times"), F.min("doc_id").alias("centre")).filter("times > 1"), "centres")
+    shared = slot_bitmap(centres.select(F.shiftrightunsigned("bucket", 64 - SLOT_BITS).alias("slot")))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # most buckets hold one text, and their rows need not be moved
+            bucket = batch.column(2).flatten().to_numpy()
+            place = np.flatnonzero(may_hold(shared, slots(bucket.view(np.uint64))))
+            row = pa.array(place // BANDS)  # every text here has all its bands
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(bucket[place])],
+                                             names=["doc_id", "n", "bucket"])
+
+    placed = scratch.save(different.mapInArrow(likely, "doc_id long, n int, bucket long"), "placed")
+    return add_by_key(placed, centres, "bucket", placed.count()).filter("centre IS NOT NULL")
 
 
 def _confirmed(texts: DataFrame, stars: DataFrame, scratch: ScratchTables) -> DataFrame:

@@ -24,13 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.llm.scratch import ScratchTables
+from citypulse.llm.slots import may_hold, slot_bitmap, slots
 from citypulse.llm.words import WordHasher, mix, text_slices
 
 LONGEST = 4
 # One word in so many begins a chunk.
 TRIGGER_EVERY = 16
-# Bits of the bitmap of frequent phrases: 16 MB.
-SLOT_BITS = 27
 # A phrase inside a longer one that makes up this percentage of its occurrences is dropped.
 COVERED_PERCENT = 80
 _SCORE_SCALE = 2_000_000
@@ -59,7 +58,7 @@ def collocations(documents: DataFrame, scratch: ScratchTables, min_count: int =
     chunks = scratch.save(chunk_dictionary(documents), "chunks")
     levels: list[DataFrame] = []
     for n in range(1, LONGEST + 1):
-        counts = phrase_counts(chunks, n, _bitmap(levels[-1]) if levels else None)
+        counts = phrase_counts(chunks, n, slot_bitmap(levels[-1]) if levels else None)
         levels.append(scratch.save(counts.filter(F.col("a") >= min_count), f"phrases-{n}"))
     counts = reduce(DataFrame.union, (c.select("lang", "phrase", "a") for c in levels))
     phrases = reduce(DataFrame.union, (c.select("lang", "phrase", "a", F.lit(n).alias("words"))
@@ -164,18 +163,17 @@ def _count(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray, part: pa.R
     names = [int.from_bytes(name.encode()[-8:].rjust(8), "little") for name in langs.dictionary.to_pylist()]
     salt = mix(np.array(names, dtype=np.uint64))[lang_of]
 
-    def slots(at: np.ndarray, words: int) -> np.ndarray:
+    def slots_of(at: np.ndarray, words: int) -> np.ndarray:
         total = salt[at]
         for k in range(words):
             total = mix(total + hashes[at + k])
-        return (total >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        return slots(total)
 
     place = np.arange(len(starts)) - bounds[row]
     at = np.flatnonzero((place < part.column(1).to_numpy()[row]) & (place + n <= np.diff(bounds)[row]))
     if frequent is not None:
         for begin in (0, 1):
-            slot = slots(at + begin, n - 1)
-            at = at[frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1]
+            at = at[may_hold(frequent, slots_of(at + begin, n - 1))]
     if not len(at):
         return pa.RecordBatch.from_arrays(
             [pa.array([], t) for t in (pa.string(), pa.int32(), pa.string(), pa.int64())],
@@ -188,22 +186,10 @@ def _count(hasher: WordHasher, data: np.ndarray, offsets: np.ndarray, part: pa.R
     some = at[first]
     ends = _word_ends(data, offsets, starts[some + n - 1])
     return pa.RecordBatch.from_arrays(
-        [langs.dictionary.take(pa.array(lang_of[some])), pa.array(slots(some, n)), _strings(data, starts[some], ends),
+        [langs.dictionary.take(pa.array(lang_of[some])), pa.array(slots_of(some, n)), _strings(data, starts[some], ends),
          pa.array(counts.astype(np.int64))], names=["lang", "slot", "phrase", "a"])
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bits of the slots that frequent phrases have; at most 2 ** SLOT_BITS bits reach the driver."""
-    slot = F.col("slot").cast("long") + 1  # the functions number buckets of 4096 bytes, and values, from 1
-    parts = (phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    bits = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
-    for part in parts:
-        start = (part.bucket - 1) * len(part.bits)
-        bits[start:start + len(part.bits)] = np.frombuffer(part.bits, np.uint8)
-    return bits
-
-
 def _uncovered(phrases: DataFrame) -> DataFrame:
     """Phrases that do not mostly occur inside one longer phrase."""
     words = F.split("phrase", " ")

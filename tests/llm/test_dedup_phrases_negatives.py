@@ -145,7 +145,7 @@ def test_collocations_equal_a_plain_count(spark, scratch_tables, top):
 def test_chunks_of_repeated_passages_are_shared(spark):
     rng = random.Random(2)
     passage = " ".join(f"p{i}" for i in range(400))
-    texts = [f"{rng.random()} {passage} {rng.random()}" for _ in range(50)]
+    texts = [f"n{rng.randrange(10 ** 9)} {passage} n{rng.randrange(10 ** 9)}" for _ in range(50)]
     chunks = chunk_dictionary(documents(spark, texts)).agg(F.count("*"), F.sum(F.col("own") * F.col("times"))).first()
     assert chunks[1] == 50 * 402
     assert chunks[0] < 50 * 5
