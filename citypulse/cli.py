@@ -29,8 +29,7 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("workflow", help="run every step")
     one = sub.add_parser("step", help="run one step from the outputs of the steps before it")
-    one.add_argument("name", choices=["load_trips", "lookup", "centroids", "weather", "demand", "quarantine",
-                                      "result"])
+    one.add_argument("name", help="for instance count_demand; see citypulse.plans.workflow")
     for p in (run, one):
         p.add_argument("--data-dir", required=True)
         p.add_argument("--out", required=True)
@@ -39,22 +38,18 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     tables = {name: read_table(spark, args.data_dir, name) for name in (TRIP_FILES, TRIPS, TAXI_ZONES, WEATHER_SERIES)}
-    paths = workflow.Paths(args.out)
+    inputs = (spark, tables[TRIP_FILES], tables[TRIPS], tables[TAXI_ZONES], tables[WEATHER_SERIES], args.out, args.clock)
     if args.command == "workflow":
-        rows = workflow.run_workflow(spark, tables[TRIP_FILES], tables[TRIPS], tables[TAXI_ZONES],
-                                     tables[WEATHER_SERIES], args.out, args.clock).count()
-        print(f"wrote {paths.result}, rows={rows}")
+        print(f"rows written: {workflow.run_workflow(*inputs).count()}")
         return
-    steps = {
-        "load_trips": lambda: workflow.load_trips(spark, tables[TRIP_FILES], tables[TRIPS], paths).show(),
-        "lookup": lambda: print(f"wrote {paths.lookup}, rows={workflow.write_lookup(spark, tables[TAXI_ZONES], paths)}"),
-        "centroids": lambda: workflow.write_centroids(spark, tables[TAXI_ZONES], paths),
-        "weather": lambda: workflow.write_weather(spark, tables[WEATHER_SERIES], paths).show(),
-        "demand": lambda: print(f"wrote {paths.demand}, rows={workflow.write_demand(spark, paths)}"),
-        "quarantine": lambda: print(f"wrote {paths.quarantine}, rows={workflow.write_quarantine(spark, paths)}"),
-        "result": lambda: print(f"wrote {paths.result}, rows={workflow.write_result(spark, paths, args.clock)}"),
-    }
-    steps[args.name]()
+    steps = workflow.steps(*inputs)
+    if args.name not in steps:
+        parser.error(f"no step {args.name}; choose one of {', '.join(steps)}")
+    done = steps[args.name]()
+    if isinstance(done, int):
+        print(f"rows written: {done}")
+    else:
+        done.show()
 
 
 if __name__ == "__main__":

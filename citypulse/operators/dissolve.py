@@ -1,121 +1,66 @@
 """Area and centroid of the union of polygons per group (a "dissolve").
 
-Only the union's area and first moments are needed, never its outline, so
-the union is measured with a vertical slab (trapezoid) decomposition that
-runs as ordinary Spark stages:
+Only the union's area and first moments are needed, never its outline, so the
+plane is cut into vertical strips and each strip is measured by one task:
 
 1. Every ring edge becomes a row, oriented left to right; vertical edges
    bound no area and are dropped.
-2. The x axis of each group is cut at every vertex and at the lines of a
-   power-of-two grid.  Between two consecutive cuts no edge starts or ends,
-   so each edge crossing a slab is a straight piece from ``(xa, ya)`` to
-   ``(xb, yb)``.  Edges reach their slabs through an equi-join on the grid
-   cell followed by a range filter; the grid spacing keeps about
-   ``cuts_per_cell`` cuts in a cell, so the join does not grow with the
-   square of the edge count.  Grid coordinates are exact binary fractions,
-   so a vertex lies in exactly one cell.
-3. Within a slab, pieces ordered bottom to top split it into trapezoids.
-   A point is inside a feature when an odd number of that feature's pieces
-   lie below it (the even-odd rule), and inside the union when at least one
-   feature has odd parity, so overlaps and repeated features count once.
-   Two window passes give each piece its feature parity and the number of
-   features covering the gap above it; covered gaps contribute area and
-   moments in closed form.
-4. Pieces that cross inside a slab (overlapping features) make the order
-   change within the slab.  Those slabs, detected by comparing the order
-   at both slab ends, are handed to a small per-slab sweep that splits at
-   each crossing (``applyInPandas``); every other slab stays in the JVM,
-   and when no slab has a crossing no Python task runs at all.
-
-All groups work in parallel and no group is ever collected: a slab holds
-only the pieces that cross one thin strip.
+2. The x axis of each group is divided into cells of equal width, a power of
+   two, so that coordinates on their borders are exact.  A cell holds about
+   ``cuts_per_cell`` vertices on average, and an edge is sent to each cell it
+   crosses, so no task sees more than one thin strip of a group.
+3. Within a cell, the strip is cut at every vertex into slabs, in which no edge
+   begins or ends.  Edges ordered bottom to top split a slab into trapezoids.
+   A point is inside a feature when an odd number of that feature's edges lie
+   below it (the even-odd rule), and inside the union when it is inside at
+   least one feature, so overlaps and repeated features count once.
+4. Where edges cross inside a slab (overlapping features), the slab is swept
+   and split at each crossing.
+
+All groups work in parallel, and the edges are moved once.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Observation, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.functions.geometry import closed_ring, ring_edges
-from citypulse.session import checkpointed
-
-# Average number of x cuts per grid cell.
-DEFAULT_CUTS_PER_CELL = 16
-
-_MOMENTS_SCHEMA = "grp string, area double, mx double, my double"
 
+# Average number of vertices per cell.
+DEFAULT_CUTS_PER_CELL = 64
 
-def polygon_edges(shapes: DataFrame, group: str, feature: str, rings: str = "rings") -> DataFrame:
-    """One row per non-vertical edge: grp, fid, eid, xl, yl, xr, yr (xl < xr)."""
-    per_ring = shapes.select(F.col(group).alias("grp"), F.col(feature).alias("fid"),
-                             F.posexplode(F.col(rings)).alias("ring_no", "ring"))
-    edges = per_ring.select("grp", "fid", "ring_no",
-                            F.posexplode(ring_edges(closed_ring(F.col("ring")))).alias("edge_no", "e"))
-    flip = F.col("e.x0") > F.col("e.x1")
-    return (edges
-            .filter(F.col("e.x0") != F.col("e.x1"))
-            .select("grp", F.col("fid").cast("string").alias("fid"),
-                    F.concat_ws(":", F.col("ring_no"), F.col("edge_no")).alias("eid"),
-                    F.when(flip, F.col("e.x1")).otherwise(F.col("e.x0")).alias("xl"),
-                    F.when(flip, F.col("e.y1")).otherwise(F.col("e.y0")).alias("yl"),
-                    F.when(flip, F.col("e.x0")).otherwise(F.col("e.x1")).alias("xr"),
-                    F.when(flip, F.col("e.y0")).otherwise(F.col("e.y1")).alias("yr")))
+_MOMENTS = ["area", "mx", "my"]
 
 
-def _grid(edges: DataFrame, cuts_per_cell: int) -> DataFrame:
-    """Per group: the power-of-two cell width w giving about ``cuts_per_cell`` cuts a cell."""
-    xs = edges.select("grp", F.col("xl").alias("x")).unionByName(edges.select("grp", F.col("xr").alias("x")))
-    stats = xs.groupBy("grp").agg(F.min("x").alias("x_min"), F.max("x").alias("x_max"),
-                                  F.approx_count_distinct("x").alias("nx"))
-    target = (F.col("x_max") - F.col("x_min")) * cuts_per_cell / F.greatest(F.col("nx"), F.lit(1))
-    exponent = F.ceil(F.log2(F.greatest(target, F.lit(1e-9))))
-    return stats.select("grp", F.pow(F.lit(2.0), exponent).alias("w"))
+def _cell_widths(shapes: DataFrame, cuts_per_cell: int) -> DataFrame:
+    """Per group: the power-of-two cell width ``w`` giving about ``cuts_per_cell`` vertices a cell."""
+    x = F.flatten("rings").getField("x")
+    stats = shapes.groupBy("grp").agg(F.min(F.array_min(x)).alias("low"), F.max(F.array_max(x)).alias("high"),
+                                      F.sum(F.size(x)).alias("n"))
+    target = (F.col("high") - F.col("low")) * cuts_per_cell / F.greatest(F.col("n"), F.lit(1))
+    return stats.select("grp", F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(target, F.lit(1e-9))))).alias("w"))
 
 
-def slab_pieces(edges: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CELL) -> DataFrame:
-    """Cut every edge at the slab boundaries of its group.
-
-    Returns grp, xa, xb, fid, eid, ya, yb: one row per edge and slab it
-    spans, with the edge's height at both slab ends (exact at its own end
-    points).  The cuts of each grid cell (its two sides and the vertex x
-    values inside it) are gathered into one sorted array per cell, a set
-    bounded by the cell's vertex count, and consecutive cuts form the
-    cell's slabs.
-    """
-    # edges with their group's cell width, materialised once for the three uses below
-    e = checkpointed(edges.join(_grid(edges, cuts_per_cell), "grp"))
-    cell = lambda x: F.floor(x / F.col("w")).cast("bigint")
-    edge_cells = e.select("grp", "w", "fid", "eid", "xl", "yl", "xr", "yr",
-                          F.explode(F.sequence(cell(F.col("xl")), cell(F.col("xr")))).alias("k"))
-    vertices = (e.select("grp", "w", F.col("xl").alias("x")).unionByName(e.select("grp", "w", F.col("xr").alias("x")))
-                .select("grp", cell(F.col("x")).alias("k"), "x"))
-    sides = edge_cells.select("grp", "k", F.array(F.col("k") * F.col("w"), (F.col("k") + 1) * F.col("w")).alias("s"))
-    cuts = (vertices.select("grp", "k", F.array("x").alias("s")).unionByName(sides)
-            .select("grp", "k", F.explode("s").alias("x"))
-            .groupBy("grp", "k").agg(F.array_sort(F.collect_set("x")).alias("cuts")))
-    n = F.size("cuts") - 1
-    slabs = cuts.select("grp", "k", F.explode(F.arrays_zip(F.slice("cuts", 1, n).alias("xa"),
-                                                           F.slice("cuts", 2, n).alias("xb"))).alias("s"))
-    slabs = slabs.select("grp", "k", F.col("s.xa").alias("xa"), F.col("s.xb").alias("xb"))
-    pieces = (edge_cells.drop("w").join(slabs, ["grp", "k"])
-              .filter((F.col("xa") >= F.col("xl")) & (F.col("xb") <= F.col("xr"))))
-    slope = (F.col("yr") - F.col("yl")) / (F.col("xr") - F.col("xl"))
-
-    def y_at(x):
-        return (F.when(x == F.col("xl"), F.col("yl")).when(x == F.col("xr"), F.col("yr"))
-                .otherwise(F.col("yl") + (x - F.col("xl")) * slope))
-
-    return pieces.select("grp", "xa", "xb", "fid", "eid",
-                         y_at(F.col("xa")).alias("ya"), y_at(F.col("xb")).alias("yb"))
+def edges_by_cell(shapes: DataFrame, cuts_per_cell: int = DEFAULT_CUTS_PER_CELL) -> DataFrame:
+    """One row per edge and cell it crosses: grp, k (cell number), w, fid, xl, yl, xr, yr (xl < xr)."""
+    e = F.col("edge")
+    flip = e.x0 > e.x1
+    edges = (shapes.join(_cell_widths(shapes, cuts_per_cell), "grp")
+             .select("grp", "w", "fid", F.explode("rings").alias("ring"))
+             .select("grp", "w", "fid", F.explode(ring_edges(closed_ring(F.col("ring")))).alias("edge"))
+             .filter(e.x0 != e.x1)
+             .select("grp", "w", "fid",
+                     F.when(flip, e.x1).otherwise(e.x0).alias("xl"), F.when(flip, e.y1).otherwise(e.y0).alias("yl"),
+                     F.when(flip, e.x0).otherwise(e.x1).alias("xr"), F.when(flip, e.y0).otherwise(e.y1).alias("yr")))
+    first, last = (F.floor(F.col(x) / F.col("w")).cast("bigint") for x in ("xl", "xr"))
+    return edges.withColumn("k", F.explode(F.sequence(first, last)))
 
 
 def _trapezoid_moments(x0, x1, l0, l1, u0, u1):
-    """Area and first moments of the region between two lines over [x0, x1].
-
-    Works for Spark columns and NumPy arrays alike.
-    """
+    """Area and first moments of the regions between two lines over [x0, x1]."""
     dx = x1 - x0
     h0 = u0 - l0
     h1 = u1 - l1
@@ -127,34 +72,14 @@ def _trapezoid_moments(x0, x1, l0, l1, u0, u1):
     return area, mx, my
 
 
-def _ordered_slab_moments(pieces: DataFrame) -> DataFrame:
-    """Moments of slabs whose pieces keep one order across the slab."""
-    slab = ["grp", "xa"]
-    order = ["ya", "yb", "fid", "eid"]
-    by_slab = Window.partitionBy(*slab).orderBy(*order)
-    by_feature = Window.partitionBy(*slab, "fid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    parity = F.count(F.lit(1)).over(by_feature) % 2
-    stepped = (pieces
-               .withColumn("delta", F.when(parity == 1, 1).otherwise(-1))
-               .withColumn("depth", F.sum("delta").over(by_slab.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("ua", F.lead("ya").over(by_slab))
-               .withColumn("ub", F.lead("yb").over(by_slab))
-               .filter((F.col("depth") > 0) & F.col("ua").isNotNull()))
-    area, mx, my = _trapezoid_moments(F.col("xa"), F.col("xb"), F.col("ya"), F.col("yb"),
-                                      F.col("ua"), F.col("ub"))
-    return stepped.select("grp", area.alias("area"), mx.alias("mx"), my.alias("my"))
-
-
 def _covered_moments(x0, x1, y0, y1, fid):
-    """Moments covered by at least one odd-parity feature, pieces given in order."""
-    _, codes = np.unique(fid, return_inverse=True)
-    seen = pd.Series(codes).groupby(codes).cumcount().to_numpy() + 1
-    depth = np.cumsum(np.where(seen % 2 == 1, 1, -1))
-    covered = depth[:-1] > 0
-    if not covered.any():
-        return 0.0, 0.0, 0.0
-    a, mx, my = _trapezoid_moments(x0, x1, y0[:-1][covered], y1[:-1][covered], y0[1:][covered], y1[1:][covered])
-    return float(a.sum()), float(mx.sum()), float(my.sum())
+    """Moments covered by at least one feature, edges given bottom to top."""
+    order = np.argsort(fid, kind="stable")
+    earlier = np.empty(len(fid), dtype=np.int64)  # edges of the same feature below
+    earlier[order] = np.arange(len(fid)) - np.searchsorted(fid[order], fid[order])
+    covered = np.cumsum(np.where(earlier % 2 == 0, 1, -1))[:-1] > 0
+    return np.array([part.sum() for part in _trapezoid_moments(
+        x0, x1, y0[:-1][covered], y1[:-1][covered], y0[1:][covered], y1[1:][covered])])
 
 
 def sweep_slab(xa: float, xb: float, ya: np.ndarray, yb: np.ndarray, fid: np.ndarray):
@@ -192,44 +117,24 @@ def sweep_slab(xa: float, xb: float, ya: np.ndarray, yb: np.ndarray, fid: np.nda
     return total
 
 
-def _sweep_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    a, mx, my = sweep_slab(float(pdf["xa"].iloc[0]), float(pdf["xb"].iloc[0]),
-                           pdf["ya"].to_numpy(dtype=float), pdf["yb"].to_numpy(dtype=float),
-                           pdf["fid"].to_numpy())
-    return pd.DataFrame({"grp": [pdf["grp"].iloc[0]], "area": [a], "mx": [mx], "my": [my]})
-
-
-def slab_moments(pieces: DataFrame, sweep_all: bool = False) -> DataFrame:
-    """Per-slab covered area and moments, crossing slabs through the sweep.
-
-    Pieces are hash-partitioned by slab once; every window below reuses
-    that partitioning and only sorts.  Ordered bottom to top at the left
-    end, a slab has a crossing exactly when some piece ends above the next
-    one at the right end, which a ``lag`` in the same ordering detects.
-    ``sweep_all`` sends every slab through the sweep; it exists to check the
-    two paths against each other.
-    """
-    slab = ["grp", "xa"]
-    by_slab = Window.partitionBy(*slab).orderBy("ya", "yb", "fid", "eid")
-    flagged = (pieces.repartition(*slab)
-               .withColumn("_descent", (F.lag("yb").over(by_slab) > F.col("yb")).cast("int"))
-               .withColumn("_crossing", F.max("_descent").over(Window.partitionBy(*slab)))
-               .drop("_descent"))
-    if sweep_all:
-        flagged = flagged.withColumn("_crossing", F.lit(1))
-    # Materialise once in the shared checkpoint folder, so both branches read it instead of
-    # recomputing the slab cutting; the same job counts the pieces in crossing slabs.
-    crossings = Observation("dissolve_crossings")
-    flagged = checkpointed(flagged.observe(crossings, F.sum(F.coalesce(F.col("_crossing"), F.lit(0))).alias("n")))
-    ordered = _ordered_slab_moments(flagged.filter(F.coalesce(F.col("_crossing"), F.lit(0)) == 0).drop("_crossing"))
-    crossing_pieces = flagged.filter(F.col("_crossing") == 1)
-    if not crossings.get["n"]:
-        return ordered
-    crossing = (crossing_pieces
-                .select("grp", "xa", "xb", "fid", "eid", "ya", "yb")
-                .groupBy("grp", "xa")
-                .applyInPandas(_sweep_groups, _MOMENTS_SCHEMA))
-    return ordered.unionByName(crossing)
+def strip_moments(low: float, high: float, edges: np.ndarray, fid: np.ndarray, sweep_all: bool = False) -> np.ndarray:
+    """Covered area and moments between two x values; ``edges`` has the columns xl, yl, xr, yr."""
+    xl, yl, xr, yr = edges.T
+    slope = (yr - yl) / (xr - xl)
+    cuts = np.unique(np.clip(np.concatenate([xl, xr, [low, high]]), low, high))
+    total = np.zeros(3)
+    for xa, xb in zip(cuts[:-1], cuts[1:]):
+        here = np.flatnonzero((xl <= xa) & (xr >= xb))
+        if not len(here):
+            continue
+        ya = np.where(xl[here] == xa, yl[here], yl[here] + (xa - xl[here]) * slope[here])
+        yb = np.where(xr[here] == xb, yr[here], yl[here] + (xb - xl[here]) * slope[here])
+        order = np.lexsort((yb, ya))
+        if sweep_all or (np.diff(yb[order]) < 0).any():  # some edge ends above the next one
+            total += sweep_slab(xa, xb, ya, yb, fid[here])
+        else:
+            total += _covered_moments(xa, xb, ya[order], yb[order], fid[here][order])
+    return total
 
 
 def dissolve_moments(shapes: DataFrame, group: str, feature: str, rings: str = "rings",
@@ -240,21 +145,25 @@ def dissolve_moments(shapes: DataFrame, group: str, feature: str, rings: str = "
     ``group`` rows that are null are ignored.  Groups whose union has zero
     area (for example only null or empty rings) get area 0 and null cx, cy.
     Columns named in ``carry`` are added with their smallest value per group.
+    ``sweep_all`` sweeps every slab, to check both ways against each other.
     """
+    def measure(cell: pa.Table) -> pa.Table:
+        w, k = cell["w"][0].as_py(), cell["k"][0].as_py()
+        edges = np.stack([cell[c].to_numpy() for c in ("xl", "yl", "xr", "yr")], axis=1)
+        total = strip_moments(k * w, (k + 1) * w, edges, cell["fid"].to_numpy(), sweep_all)
+        return pa.table({"grp": cell["grp"][:1], **{name: [v] for name, v in zip(_MOMENTS, total.tolist())}})
+
     kept = shapes.filter(F.col(group).isNotNull())
     # an exact copy of a feature adds nothing to the union; dropping copies keeps
-    # a heavily repeated shape from multiplying every slab it crosses
-    unique_shapes = kept.dropDuplicates([group, rings])
-    edges = polygon_edges(unique_shapes, group, feature, rings)
-    moments = slab_moments(slab_pieces(edges, cuts_per_cell), sweep_all)
-    totals = moments.groupBy("grp").agg(F.sum("area").alias("area"), F.sum("mx").alias("mx"),
-                                        F.sum("my").alias("my"))
-    groups = (kept.groupBy(F.col(group).alias("grp")).agg(*[F.min(c).alias(c) for c in carry])
-              if carry else kept.select(F.col(group).alias("grp")).distinct())
+    # a heavily repeated shape from multiplying every strip it crosses
+    unique_shapes = (kept.select(F.col(group).cast("string").alias("grp"), F.xxhash64(feature).alias("fid"),
+                                 F.col(rings).alias("rings")).dropDuplicates(["grp", "rings"]))
+    moments = (edges_by_cell(unique_shapes, cuts_per_cell).groupBy("grp", "k")
+               .applyInArrow(measure, "grp string, area double, mx double, my double"))
+    nothing = kept.select(F.col(group).cast("string").alias("grp"), *(F.lit(0.0).alias(m) for m in _MOMENTS), *carry)
+    totals = (nothing.unionByName(moments, allowMissingColumns=True).groupBy("grp")
+              .agg(*(F.sum(m).alias(m) for m in _MOMENTS), *(F.min(c).alias(c) for c in carry)))
     positive = F.col("area") > 0
-    return (groups.join(totals, "grp", "left")
-            .select(F.col("grp").alias(group),
-                    F.when(positive, F.col("area")).otherwise(F.lit(0.0)).alias("area"),
-                    F.when(positive, F.col("mx") / F.col("area")).alias("cx"),
-                    F.when(positive, F.col("my") / F.col("area")).alias("cy"),
-                    *carry))
+    return totals.select(F.col("grp").alias(group), F.when(positive, F.col("area")).otherwise(F.lit(0.0)).alias("area"),
+                         F.when(positive, F.col("mx") / F.col("area")).alias("cx"),
+                         F.when(positive, F.col("my") / F.col("area")).alias("cy"), *carry)

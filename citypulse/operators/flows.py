@@ -17,20 +17,20 @@ def borough_flows_by_weather(trips: DataFrame, lookup: DataFrame, weather: DataF
     ``weather`` is keyed by local wall-clock hour.  An hour is ``snow`` if any
     of its rows has snowfall, else ``rain`` if any has rain, else ``dry``, and
     ``unknown`` without weather.  ``share`` is among all trips of that pickup
-    borough and condition.  Trips are first counted per pair of zones and
-    hour, so the joins see counts and a busy zone causes no skew.
+    borough and condition.  Trips meet the broadcast lookup first and are then
+    counted per pair of boroughs and hour, so only those counts are moved and a
+    busy zone causes no skew.
     """
-    counts = (trips.filter(is_valid() & F.col("DOLocationID").isNotNull())
-              .groupBy("PULocationID", "DOLocationID", floor_to_hour(F.col("request_datetime")).alias("timestamp_hour"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("trip_time").cast("double")).alias("seconds")))
     pairs = broadcast_if_small(lookup)
     pickup = pairs.select(F.col("LocationID").alias("PULocationID"), F.col("borough").alias("pickup_borough"))
     dropoff = pairs.select(F.col("LocationID").alias("DOLocationID"), F.col("borough").alias("dropoff_borough"))
+    counts = (trips.filter(is_valid() & F.col("DOLocationID").isNotNull())
+              .join(pickup, "PULocationID").join(dropoff, "DOLocationID")
+              .groupBy("pickup_borough", "dropoff_borough", floor_to_hour(F.col("request_datetime")).alias("timestamp_hour"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("trip_time").cast("double")).alias("seconds")))
     hours = hour_conditions(weather).withColumnRenamed("borough", "pickup_borough")
-    condition = F.coalesce("condition", F.lit("unknown"))
-    flows = (counts.join(pickup, "PULocationID").join(dropoff, "DOLocationID")
-             .join(hours, ["pickup_borough", "timestamp_hour"], "left")
-             .groupBy("pickup_borough", "dropoff_borough", condition.alias("condition"))
+    flows = (counts.join(hours, ["pickup_borough", "timestamp_hour"], "left")
+             .groupBy("pickup_borough", "dropoff_borough", F.coalesce("condition", F.lit("unknown")).alias("condition"))
              .agg(F.sum("n").alias("trips"), F.sum("seconds").alias("seconds")))
     all_trips = F.sum("trips").over(Window.partitionBy("pickup_borough", "condition"))
     return flows.select("pickup_borough", "dropoff_borough", "condition", "trips", (F.col("trips") / all_trips).alias("share"),

@@ -71,10 +71,15 @@ def loaded_files(spark: SparkSession, table: str) -> DataFrame:
             .groupBy("file_name").agg(F.max("published_at").alias("published_at")))
 
 
-def loaded_trips(spark: SparkSession, table: str) -> DataFrame:
-    """Trips of the current publication of every loaded file."""
+def loaded_trips(spark: SparkSession, table: str, columns: str | None = None) -> DataFrame:
+    """Trips of the current publication of every loaded file.
+
+    ``columns`` names the wanted trip columns with their types ("" for none);
+    it is needed where the table may hold no file yet.
+    """
     current = broadcast_if_small(loaded_files(spark, table))  # one row per file
-    return spark.read.parquet(table).join(current, ["file_name", "published_at"], "left_semi")
+    reader = spark.read if columns is None else spark.read.schema(", ".join(filter(None, (columns, LOADED_SCHEMA))))
+    return reader.parquet(table).join(current, ["file_name", "published_at"], "left_semi")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -99,9 +104,9 @@ def ingest_trip_files(spark: SparkSession, manifest: DataFrame, contents: DataFr
         loaded = loaded_files(spark, table)
     todo = checkpointed(files_to_load(manifest, loaded))
     if todo.limit(1).count() == 0:
-        # nothing new: the table already holds every current file, so it is complete (this also
-        # restores the marker when a load stopped between its commit and the marker)
-        if _exists(spark, table) and not has_completion_marker(spark, table):
+        # nothing new: the table already holds every current file, perhaps none, so it is complete (this
+        # also restores the marker when a load stopped between its commit and the marker)
+        if not has_completion_marker(spark, table):
             _mark(spark, table, _COMPLETE)
         return todo.withColumn("rows_loaded", F.lit(0).cast("bigint")).limit(0)
     # one row per file to load: bounded by the manifest, and checked before broadcasting
@@ -124,7 +129,7 @@ def ingest_trip_files(spark: SparkSession, manifest: DataFrame, contents: DataFr
 
 def table_file_counts(spark: SparkSession, table: str) -> DataFrame:
     """Rows per file in the trip table: file_name, rows."""
-    return (loaded_trips(spark, table).groupBy("file_name")
+    return (loaded_trips(spark, table, "").groupBy("file_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 

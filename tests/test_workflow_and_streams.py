@@ -33,23 +33,31 @@ def test_workflow_rerun_gives_identical_outputs_and_steps_run_alone(spark, scrat
     first = workflow.run_workflow(spark, tables[TRIP_FILES], tables[TRIPS], tables[TAXI_ZONES],
                                   tables[WEATHER_SERIES], out)
     assert_same_rows(spark_rows(first), spark_rows(batch.demand_with_weather(spark, d)))
-    paths = workflow.Paths(out)
-    text = _csv_text(paths.result)
+    result = workflow.step_path(out, workflow.join_weather)
+    text = _csv_text(result)
     assert text.startswith("borough,date,timestamp_hour,ride_count,temperature_2m,")
     # a rerun on unchanged inputs, and single steps from earlier outputs, give the same files
     workflow.run_workflow(spark, tables[TRIP_FILES], tables[TRIPS], tables[TAXI_ZONES],
                           tables[WEATHER_SERIES], out)
-    assert _csv_text(paths.result) == text
-    workflow.write_demand(spark, paths)
-    workflow.write_result(spark, paths)
-    assert _csv_text(paths.result) == text
-    assert _csv_text(paths.lookup).startswith("LocationID,borough\n")
+    assert _csv_text(result) == text
+    steps = workflow.steps(spark, tables[TRIP_FILES], tables[TRIPS], tables[TAXI_ZONES], tables[WEATHER_SERIES], out)
+    steps["count_demand"]()
+    steps["join_weather"]()
+    assert _csv_text(result) == text
+    assert _csv_text(workflow.step_path(out, workflow.map_zones)).startswith("LocationID,borough\n")
 
 
 def test_demand_step_waits_for_the_completion_marker(spark, scratch):
-    paths = workflow.Paths(os.path.join(scratch, "run"))
     with pytest.raises(FileNotFoundError, match="not complete"):
-        workflow.write_demand(spark, paths)
+        workflow.count_demand(spark, f"{scratch}/trips", f"{scratch}/zones", f"{scratch}/demand")
+
+
+def test_workflow_without_trips_gives_an_empty_dataset(spark, scratch):
+    d = data_dir("sf0.001")
+    trips = read_table(spark, d, TRIPS).limit(0)
+    rows = workflow.run_workflow(spark, workflow.landed_manifest(trips), trips, read_table(spark, d, TAXI_ZONES),
+                                 read_table(spark, d, WEATHER_SERIES), os.path.join(scratch, "run"))
+    assert rows.count() == 0 and len(rows.columns) == 9
 
 
 def _feed(spark, rows):
@@ -136,21 +144,20 @@ def test_demand_step_reads_raw_batch_files_by_pattern(spark, scratch):
         trips.filter(F.col("source_file") == name).coalesce(1).write.parquet(part)
         f = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
         os.rename(os.path.join(part, f), os.path.join(folder, name))
-    paths = workflow.Paths(os.path.join(scratch, "run"))
-    workflow.write_lookup(spark, read_table(spark, d, TAXI_ZONES), paths)
+    zone_map, counted, rejected = (os.path.join(scratch, name) for name in ("zones", "demand", "rejected"))
+    workflow.map_zones(read_table(spark, d, TAXI_ZONES), zone_map)
     with pytest.raises(FileNotFoundError, match="not complete"):
-        workflow.write_demand(spark, paths, trip_folder=folder)
+        workflow.count_demand(spark, folder, zone_map, counted, batch_files=True)
     open(os.path.join(folder, "_SUCCESS"), "w").close()
-    rows = workflow.write_demand(spark, paths, trip_folder=folder)
-    demand = spark.read.parquet(paths.demand)
+    rows = workflow.count_demand(spark, folder, zone_map, counted, batch_files=True)
+    demand = spark.read.parquet(counted)
     assert demand.count() == rows and rows > 0
     kept = trips.join(spark.read.parquet(folder).select("source_file").distinct(), "source_file")
     pairs = batch.zone_lookup(spark, d)
     from citypulse.operators.demand import hourly_demand
 
     assert sorted(map(tuple, demand.collect())) == sorted(map(tuple, hourly_demand(kept, pairs).collect()))
-    rejected = workflow.write_quarantine(spark, paths, trip_folder=folder)
-    assert spark.read.parquet(paths.quarantine).count() == rejected
+    assert workflow.set_aside_rejected(spark, folder, rejected, batch_files=True) == spark.read.parquet(rejected).count()
 
 
 def _land_trip_files(spark, rows, folder):
