@@ -1,7 +1,7 @@
 """Winnowed fingerprints of documents, in DataFrame expressions alone.
 
-A text is split into words (long ones into bits of twelve characters), every
-run of ``GRAM`` words is hashed, and from each window of ``WINDOW`` successive
+A text is split into words (long ones into bits of twelve characters, and
+scripts written without spaces into single characters), every run of ``GRAM`` words is hashed, and from each window of ``WINDOW`` successive
 hashes the smallest is kept with its position, the rightmost one of equals.
 Any passage of ``WINDOW + GRAM - 1`` words that two texts share therefore leaves the
 same hash in both, and the positions say where.
@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,12}}"
 GRAM = 3
 WINDOW = 6
 # Bits of a value that hold the position, counted from the end so that later positions are smaller.
@@ -21,7 +24,7 @@ _PLACES = (1 << _PLACE_BITS) - 1
 
 def word_hashes(text: Column) -> Column:
     """A hash for every word; null texts have none."""
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,12}"), F.lit(0)),
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0)),
                        lambda w: F.xxhash64(w))
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.words import text_slices
@@ -147,15 +147,15 @@ def _pass_back(net: ByteNetwork, coded: np.ndarray, where: np.ndarray, pull: np.
         grad[:size] += np.bincount(cells.ravel(), share.ravel(), size)
 
 
-def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text; null texts count as empty.
+def quality_of(text: Column, network: ByteNetwork) -> Column:
+    """Score (0 to 1, higher is better) of whole texts; null texts count as empty."""
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in texts:
+            yield pa.array(network.score(some), pa.float64())
+
+    return F.arrow_udf(scores, "double")(text.cast("string"))
 
-    Only ``doc_id`` and ``text`` are read.
-    """
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.score(batch.column(1)), pa.float64())],
-                                             names=["doc_id", "score"])
 
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(scores, "doc_id long, score double"))
+def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
+    """``doc_id`` and :func:`quality_of` every text; other columns are not read."""
+    return documents.select(F.col("doc_id").cast("long"), quality_of(F.col("text"), network).alias("score"))

@@ -19,15 +19,14 @@ from citypulse.llm.phrases import collocations
 from citypulse.llm.samples import labelled_sample
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.sharding import shard_documents
-from citypulse.llm.token_counts import TokenTotals, count_tokens, inserts
 from citypulse.llm.token_files import token_file_digests, write_token_files
 from citypulse.llm.tokens import tokenizer_path
 from citypulse.llm.vector_search import top_inner_products
 from citypulse.sources.tables import read_table
 
-# Texts of label 0 and 1 that a classifier is fitted on, and the characters read of each.
-TOXICITY_SAMPLE, TOXICITY_CHARS = (3000, 1000), 8000
-QUALITY_SAMPLE, QUALITY_CHARS = (800, 800), 6000
+# Texts of label 0 and 1 that a classifier is fitted on.
+TOXICITY_SAMPLE = (3000, 1000)
+QUALITY_SAMPLE = (800, 800)
 SHARDS = 40
 NEIGHBOURS = 20
 
@@ -40,13 +39,13 @@ def fold(folds: int) -> Column:
 def toxicity_lexicon(documents: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """The lexicon learned outside the held-out fold 2 of 4."""
     return toxicity.learn_lexicon(
-        labelled_sample(documents, labels, "toxic", fold(4) != 2, TOXICITY_SAMPLE, TOXICITY_CHARS))
+        labelled_sample(documents, labels, "toxic", fold(4) != 2, TOXICITY_SAMPLE))
 
 
 def quality_network(documents: DataFrame, labels: DataFrame) -> quality.ByteNetwork:
     """The network fitted outside the held-out fold 1 of 3."""
     return quality.fit_network(
-        labelled_sample(documents, labels, "quality", fold(3) != 1, QUALITY_SAMPLE, QUALITY_CHARS))
+        labelled_sample(documents, labels, "quality", fold(3) != 1, QUALITY_SAMPLE))
 
 
 def _decided(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
@@ -91,14 +90,6 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), ScratchTables(spark, "near-duplicates"))
 
 
-def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer version, from a first commit of all documents."""
-    totals = TokenTotals(spark, ScratchTables(spark, "token-totals").path("totals"))
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(), "byte_bpe_50k")
-    totals.commit("first-load", inserts(counts))
-    return totals.read()
-
-
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form, with their likeness."""
     return edited_fingerprints(read_table(spark, data_dir, "documents"),

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: tuple[int, int],
-                    max_chars: int) -> list[tuple[str, int]]:
-    """Texts of label 0 and of label 1, up to ``per_class`` of each, cut to ``max_chars`` characters for fitting only.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: tuple[int, int]) -> list[tuple[str, int]]:
+    """Whole texts of label 0 and of label 1, up to ``per_class`` of each.
 
     ``usable`` is a condition on ``doc_id``; rows that fail it are never seen.
     Rows are chosen by a hash of their id, so the sample is repeatable.
@@ -20,5 +19,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         chosen = some if chosen is None else chosen.union(some)
     texts = documents.select("doc_id", F.col("text").cast("string")).filter("text IS NOT NULL")
     rows = (texts.join(F.broadcast(chosen), "doc_id")  # as many rows as per_class allows
-            .select("doc_id", F.substring("text", 1, max_chars).alias("text"), "label").collect())
+            .collect())
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: r.doc_id)]

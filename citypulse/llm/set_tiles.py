@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.skew import add_by_key
+from citypulse.llm.tokens import release_encoder
 from citypulse.llm.words import SHINGLE_WORDS, WordHasher, mix
 from citypulse.operators.broadcast import broadcast_if_small
 
@@ -103,6 +104,7 @@ def tile_members(shared: DataFrame, scratch: ScratchTables) -> DataFrame:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Rows arrive sorted by tile; compare the texts of each tile and return its forest of links."""
+    release_encoder()
     key, rows, out = None, [], []
     for batch in batches:
         columns = [batch.column(batch.schema.get_field_index(c)) for c in ("block", "other", "left", "doc_id", "shingles")]

@@ -14,6 +14,10 @@ import numpy as np
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20),
            (2, 30), (1, 60))
 _ZERO_RUN = 120
+_RUNS = sorted({_ZERO_RUN, *(c for c, _ in LAYOUTS)} - {1})
+_POWERS = 2 ** np.arange(64, dtype=np.uint64)
+# Bits of every value below 65,536.
+_BITS = np.searchsorted(_POWERS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.uint8)
 _COUNTS = np.array([1, _ZERO_RUN, *(c for c, _ in LAYOUTS)])
 
 
@@ -21,21 +25,16 @@ def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words and oversized values of a uint64 array; each word takes as many values as can follow at one width."""
     n = len(values)
     padded = np.concatenate([values, np.zeros(_ZERO_RUN, np.uint64)])
+    bits = (_BITS[padded] if padded.max() < len(_BITS) else np.searchsorted(_POWERS, padded, "right")).astype(np.uint8)
+    widest = {1: bits}  # the most bits among so many values from each place on
+    for count in _RUNS:
+        half = max(c for c in widest if c < count and 2 * c >= count)
+        both = widest[half]
+        widest[count] = np.maximum(both[:len(both) - (count - half)], both[count - half:])
     selector = np.zeros(n, np.uint8)  # too wide for any layout unless one below fits
     for s in range(15, 0, -1):
-        count, bits = LAYOUTS[s - 2] if s > 1 else (_ZERO_RUN, 0)
-        fits = padded < np.uint64(1 << bits)
-        if fits.all():
-            selector[:] = s
-            continue
-        if count == 1:
-            selector[fits[:n]] = s
-            continue
-        wide = np.concatenate([[0], np.cumsum(~fits, dtype=np.int32)])
-        whole = wide[count:count + n] == wide[:n]
-        if not whole.any():
-            break  # more values of fewer bits fit nowhere either
-        selector[whole] = s
+        count, width = LAYOUTS[s - 2] if s > 1 else (_ZERO_RUN, 0)
+        selector[widest[count][:n] <= width] = s
     jumps = (_COUNTS[selector] + np.arange(n)).tolist()
     starts, at = [], 0
     while at < n:

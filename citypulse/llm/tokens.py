@@ -13,12 +13,13 @@ import re
 import sys
 import types
 from array import array
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# Words kept per process, about 250 MB.
-_KEPT_WORDS = 1_000_000
+# Words, and parts of words, used lately and before that a process keeps, each.
+_KEPT_WORDS = 400_000
 _PROCESS_STATE = "citypulse_token_cache"
 
 
@@ -36,6 +37,24 @@ def _visible_bytes() -> dict[int, str]:
     return table
 
 
+class Remembered(dict):
+    """Values computed once, as long as they stay in use."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute, self.earlier = compute, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= _KEPT_WORDS:  # what is not asked for again before the next time goes
+            self.earlier = self.copy()
+            self.clear()
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
+        return value
+
+
 class WordEncoder:
     """Encodes texts to native (little-endian) 32-bit ids, remembering the ids of words."""
 
@@ -45,8 +64,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.visible = _visible_bytes()
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known, self.pieces = Remembered(self._word), Remembered(self._piece)
         # a space and letters, then digits, punctuation without apostrophes and single line breaks
         letters, marks = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "!-&(-/:-@\\[-`{-~"
         self.parts = re.compile(f" ?[{letters}]+|[0-9]+|[{marks}]+|\n")
@@ -59,17 +77,16 @@ class WordEncoder:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of letters (perhaps after a space), digits, punctuation or a line break, which BPE never splits first."""
-        found = self.pieces.get(piece)
-        if found is None:
-            if len(self.pieces) > _KEPT_WORDS // 2:
-                self.pieces.clear()
-            merged = self.model.tokenize(piece.encode().decode("latin-1").translate(self.visible))
-            found = self.pieces[piece] = array("I", [p.id for p in merged]).tobytes()
-        return found
+        merged = self.model.tokenize(piece.encode().decode("latin-1").translate(self.visible))
+        return array("I", [p.id for p in merged]).tobytes()
 
     def _word(self, word: str) -> bytes:
+        """Ids of a word that follows a space."""
+        if word.isascii() and word.isalpha():
+            return self.pieces[" " + word]
+        word = " " + word
         if self.simple.fullmatch(word):
-            return b"".join(map(self._piece, self.parts.findall(word)))
+            return b"".join(map(self.pieces.__getitem__, self.parts.findall(word)))
         return self._whole(word)
 
     def encode(self, text: str | None) -> bytes:
@@ -81,19 +98,7 @@ class WordEncoder:
             words = [part[1:] for part in rest]
         else:
             first, *words = text.split(" ")
-        return (self._whole(first) if first else b"") + self._join(words)
-
-    def _join(self, words: list[str]) -> bytes:
-        """Ids of words that each follow a space."""
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > _KEPT_WORDS:
-                known.clear()
-            for word in set(words).difference(known):
-                known[word] = self._word(" " + word)
-            return b"".join(map(known.__getitem__, words))
+        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
 
 
 def process_encoder(path: str) -> WordEncoder:
@@ -102,3 +107,8 @@ def process_encoder(path: str) -> WordEncoder:
     if getattr(state, "path", None) != path:
         state.path, state.encoder = path, WordEncoder(path)
     return state.encoder
+
+
+def release_encoder() -> None:
+    """Free the memory of this process's encoder, for tasks that do other work and need much of their own."""
+    sys.modules.pop(_PROCESS_STATE, None)

@@ -19,7 +19,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citypulse.llm.words import WordHasher, mix
@@ -208,8 +208,7 @@ def is_quoted(text: str, start: int) -> bool:
     return opened and any(c in after for c in _CLOSING) or bool(_REPORTING.search(before[-25:]))
 
 
-def learn_lexicon(sample: list[tuple[str, int]], min_texts: int = 6, min_share: float = 0.8,
-                  max_terms: int = 400) -> Lexicon:
+def learn_lexicon(sample: list[tuple[str, int]], min_texts: int = 6, min_share: float = 0.8) -> Lexicon:
     """Find the words and stems that mark texts labelled 1.
 
     A term must stand in at least ``min_texts`` such texts, near copies
@@ -221,12 +220,17 @@ def learn_lexicon(sample: list[tuple[str, int]], min_texts: int = 6, min_share:
     endings: dict[str, Counter] = defaultdict(Counter)
     groups = _copy_groups([t for t, _ in sample])
     words = [set(_WORD.findall(t.lower())) for t, _ in sample]
-    for held, group, (_, label) in zip(words, groups, sample):
-        if label == 1:
-            for prefix in {w[:k] for w in held for k in range(3, min(len(w), 12) + 1)}:
-                marked[prefix].add(group)
-    tested = len(marked)
-    marked = {p: s for p, s in marked.items() if len(s) >= min_texts}
+    toxic = [(held, group) for held, group, (_, label) in zip(words, groups, sample) if label == 1]
+    tested, size, found = 0, 3, {""}
+    while found:  # a stem is only lengthened while enough texts hold it
+        longer: dict[str, set[int]] = defaultdict(set)
+        for held, group in toxic:
+            for prefix in {w[:size] for w in held if len(w) >= size and (size == 3 or w[:size - 1] in found)}:
+                longer[prefix].add(group)
+        tested += len(longer)
+        found = {p for p, s in longer.items() if len(s) >= min_texts}
+        marked.update((p, longer[p]) for p in found)
+        size += 1
     for held, group, (_, label) in zip(words, groups, sample):
         for word in held:
             for k in range(3, len(word) + 1):
@@ -247,7 +251,7 @@ def learn_lexicon(sample: list[tuple[str, int]], min_texts: int = 6, min_share:
 
     lexicon = Lexicon()
     for prefix in sorted(marked, key=lambda p: (-len(marked[p]), len(p))):
-        if share[prefix] < min_share or not surprising(prefix) or len(lexicon.words) + len(lexicon.stems) >= max_terms:
+        if share[prefix] < min_share or not surprising(prefix):
             continue
         while True:  # the longest stem that the same matches share
             longer = [p for p in marked if len(p) == len(prefix) + 1 and p.startswith(prefix)
@@ -314,19 +318,19 @@ def _calibrated(lexicon: Lexicon, sample: list[tuple[str, int]]) -> Lexicon:
     return lexicon
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text.
-
-    Null and empty texts, and those without a match, get the lexicon's
-    ``rest``.  Only ``doc_id`` and ``text`` are read.
-    """
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """Score (0 to 1) of whole texts; null and empty ones, and those without a match, get the lexicon's ``rest``."""
+    def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = LexiconScanner(lexicon)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                part = batch.slice(low, 1000)
-                found = [scanner.score(h) for h in scanner.hits(part.column(1).to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.float64())], names=["doc_id", "score"])
-
-    return (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(scores, "doc_id long, score double"))
+        for some in texts:
+            found = []
+            for low in range(0, len(some), 1000):
+                found += map(scanner.score, scanner.hits(some[low:low + 1000].to_pylist()))
+            yield pa.array(found, pa.float64())
+
+    return F.arrow_udf(scores, "double")(text.cast("string"))
+
+
+def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``doc_id`` and :func:`toxicity_of` every text; other columns are not read."""
+    return documents.select(F.col("doc_id").cast("long"), toxicity_of(F.col("text"), lexicon).alias("score"))

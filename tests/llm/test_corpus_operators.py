@@ -396,6 +396,16 @@ def test_lexicon_finds_misspelt_words_and_spares_quotations():
         assert (scanner.score(next(scanner.hits([text]))) >= toxicity.THRESHOLD) == toxic, text
 
 
+def test_terms_are_learned_from_whole_texts_and_words():
+    """Made-up abuse that comes late in long texts, in one long word."""
+    word, rng = "unbelievablegrumblefootedness", random.Random(3)
+    texts = [(" ".join(f"w{rng.randrange(900)}" for _ in range(2500)) + (f" {word}" if i % 3 == 0 else ""), int(i % 3 == 0))
+             for i in range(60)]
+    assert min(t.find(word) for t, y in texts if y) > 10_000
+    lexicon = toxicity.learn_lexicon([*texts, ("z" * 200_000, 1)])
+    assert list(lexicon.words) == [word]
+
+
 def test_masked_swapped_and_short_terms_are_found():
     lexicon = toxicity.Lexicon(words={"snarkwit": 0.9, "blug": 0.9}, stems={"dolter": 0.9}, spared=frozenset({"plug"}))
     scanner = toxicity.LexiconScanner(lexicon)
@@ -466,6 +476,22 @@ def test_stages_keep_documents_with_null_or_repeated_ids(spark, scratch):
     assert Counter(r.doc_id for r in packed) == Counter(r.doc_id for r in different.collect())
 
 
+def test_stages_of_an_empty_table(spark, scratch):
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
+    documents(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_the_quality_stage_drops_bad_rows_only(spark, scratch):
+    texts = quality_texts(1)
+    spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, quality int").write.parquet(
+        f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(i if i % 5 else None, t, y) for i, (t, y) in enumerate(texts)], "doc_id long, text string, score int")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert abs(kept.count() - sum(y for _, y in texts)) <= 4 and kept.filter("score = 0").count() <= 4
+
+
 def quality_texts(seed, n=240):
     """Made-up good lines, and bad ones that repeat a word or are full of marks."""
     rng, out = random.Random(seed), []
@@ -494,6 +520,14 @@ def test_quality_without_labels_is_undecided(spark):
     assert [r.score for r in rows] == [0.5, 0.5]
 
 
+def test_unspaced_texts_share_hashes_after_an_insertion(spark):
+    rng = random.Random(4)
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(600))
+    rows = fingerprints.fingerprint(spark.createDataFrame([(0, text), (1, "字" + text)], "doc_id long, text string"))
+    one, other = (set(r.h) for r in rows.select(fingerprints.hashes(F.col("marks")).alias("h")).collect())
+    assert len(one & other) > 0.9 * len(one | other)
+
+
 # Whole tables
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -505,5 +539,4 @@ def test_queries_cover_every_document(spark, folder):
                   queries.document_fingerprints, queries.source_mix, queries.document_shards):
         rows = query(spark, path)
         assert rows.select("doc_id").distinct().count() == rows.count() == n, query.__name__
-    assert queries.token_totals(spark, path).agg(F.sum("documents")).first()[0] == n
     assert queries.packed_sequences(spark, path).select("doc_id").distinct().count() == n
