@@ -19,15 +19,22 @@ from citypulse.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score is below the threshold.
+
+    Every row is judged by its own text, so repeated rows share their fate,
+    null ids do not matter, and null and empty texts stay.
+    """
     lexicon = queries.toxicity_lexicon(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, toxicity.score_toxicity(_by_content(docs), lexicon).filter(F.col("score") >= toxicity.THRESHOLD))
+    return docs.filter(toxicity.toxicity_of(F.col("text"), lexicon) < toxicity.THRESHOLD)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are likelier of good quality than not."""
+    """Documents that are likelier of good quality than not.
+
+    Every row is judged by its own text, null texts as empty ones.
+    """
     network = queries.quality_network(docs, read_table(spark, sf_dir, "labels"))
-    return _kept(docs, quality.score_quality(_by_content(docs), network).filter(F.col("score") < 0.5))
+    return docs.filter(quality.quality_of(F.col("text"), network) >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +47,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in files and rows ordered so that sources follow their target weights throughout."""
+    """All documents, in files and rows ordered so that sources follow their target weights throughout.
+
+    Every row stays, whatever is null or repeated; rows without a source form one of their own.
+    """
     return (_in_mix(docs).repartitionByRange("position").sortWithinPartitions("position")
             .select("document.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences, which follow the order of the mix."""
+    """The place of every document's tokens in training sequences, which follow the order of the mix.
+
+    A null or empty text has its end token only.  Documents without an id keep
+    a null ``doc_id`` and can be told apart by their place alone.
+    """
     # saved files have no order that a reader can rely on, so the places are worked out again
     placed = _in_mix(docs.select("doc_id", "text", "source")).select("document.doc_id", "document.text", "position")
     return pack_documents(placed, tokenizer_path(), ScratchTables(spark, "packing"), order="position")
@@ -70,17 +84,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
-def _by_content(docs: DataFrame) -> DataFrame:
-    """Texts under a hash of id and text, since ids alone may be null or repeated."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
-
-
-def _kept(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose :func:`_by_content` id is not rejected; only those ids meet, and those of few are sent to all tasks."""
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("document"))
-    return rows.join(rejected.select(F.col("doc_id").alias("key")), "key", "left_anti").select("document.*")
-
-
 def _different_documents(docs: DataFrame, scratch: ScratchTables) -> DataFrame:
     """Every different pair of id and text once, as ``document`` with a ``key`` of its own.
 
