@@ -27,6 +27,12 @@ def floor_to_hour(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def wall_seconds(ts: Column) -> Column:
+    """Whole seconds of a naive timestamp since 1970-01-01 00:00 on the same wall clock."""
+    day = F.unix_date(ts.cast("date")).cast("bigint")
+    return day * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def calendar_date(ts: Column) -> Column:
     """Calendar date of a naive timestamp."""
     return ts.cast("date")

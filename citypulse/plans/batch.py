@@ -7,13 +7,17 @@ nothing runs until the caller writes or collects it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.config import WEATHER_VARIABLES
 from citypulse.operators import demand as demand_ops
-from citypulse.operators import enrich, flows, lookup, validation, weather, weather_effect, zones
+from citypulse.operators import (enrich, fleet, flows, forecast, lookup, trip_times, trip_weather, validation, weather,
+                                 weather_effect, zones)
 from citypulse.operators.feed import parse_feed
+from citypulse.session import work_root
 from citypulse.sources import shapes
 from citypulse.sources.tables import (INPUT_TABLES, TAXI_ZONES, TRIP_FEED, TRIPS, WEATHER_SERIES, ZONE_ARCHIVES,
                                       read_table)
@@ -421,3 +425,73 @@ def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_zone_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone features of every landed shape archive: attributes, polygon rings and coordinate system."""
     return shapes.decode_zone_archives(read_table(spark, data_dir, ZONE_ARCHIVES))
+
+
+# Reference SQL: the balance of pickups and drop-offs after every moment at which it changes or an hour begins.
+PEAK_TRIPS_UNDER_WAY_SQL = f"""
+WITH t AS (SELECT l.borough, pickup_datetime AS a, dropoff_datetime AS b
+           FROM trips JOIN ({ZONE_LOOKUP_SQL}) l ON PULocationID = l.LocationID
+           WHERE request_datetime IS NOT NULL AND trip_miles >= 0 AND trip_time >= 0 AND dropoff_datetime > pickup_datetime),
+h AS (SELECT borough, date_trunc('hour', a) AS timestamp_hour, count(*) AS pickups FROM t GROUP BY ALL),
+e AS (SELECT borough, moment, sum(step) AS step FROM (
+        SELECT borough, a AS moment, 1 AS step FROM t UNION ALL SELECT borough, b, -1 FROM t
+        UNION ALL SELECT borough, timestamp_hour, 0 FROM h) GROUP BY ALL),
+s AS (SELECT borough, moment, sum(step) OVER (PARTITION BY borough ORDER BY moment) AS under_way FROM e)
+SELECT h.borough, h.timestamp_hour, h.pickups, max(under_way)::BIGINT AS peak
+FROM h JOIN s ON s.borough = h.borough AND date_trunc('hour', s.moment) = h.timestamp_hour GROUP BY ALL
+"""
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that each borough has under way at once at the peak of every hour."""
+    trips = validation.valid_trips(_trips(spark, data_dir), (*validation.RULE_NAMES, "pickup_datetime", "dropoff_datetime"))
+    return fleet.peak_trips_under_way(lookup.attach_borough(trips, zone_lookup(spark, data_dir)))
+
+
+# Reference SQL: every weather row that holds at the request, of which the best are kept.
+TRIPS_WITH_WEATHER_AT_REQUEST_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS row, * FROM ({TRIPS_WITH_BOROUGH_SQL})),
+w AS (SELECT borough, to_timestamp(t0 + i * step) AS weather_time, step, temperature_2m[i + 1] AS temperature_2m,
+             precipitation[i + 1] AS precipitation, snowfall[i + 1] AS snowfall, rain[i + 1] AS rain,
+             wind_speed_10m[i + 1] AS wind_speed_10m
+      FROM (SELECT *, unnest(generate_series(0, greatest((t1 - t0) // step, 0) - 1)) AS i
+            FROM (SELECT DISTINCT * FROM weather_series))),
+l AS (SELECT *, timezone('America/New_York', weather_time) AS since FROM w)
+SELECT source_file, request_datetime, PULocationID, trip_miles, trip_time, t.borough, weather_time,
+       temperature_2m, precipitation, snowfall, rain, wind_speed_10m
+FROM t LEFT JOIN l ON l.borough = t.borough AND request_datetime >= since AND request_datetime < since + to_seconds(step)
+QUALIFY rank() OVER (PARTITION BY row ORDER BY since DESC, weather_time) = 1
+"""
+
+
+def trips_with_weather_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips with the weather of their pickup borough at the moment of request."""
+    series = read_table(spark, data_dir, WEATHER_SERIES).withColumn("holds", F.col("step"))
+    hourly = weather.hourly_weather(series, zones.distinct_boroughs(_zones(spark, data_dir)), carry=["holds"])
+    return trip_weather.trips_with_weather_at_request(
+        trips_with_borough(spark, data_dir), hourly.withColumnRenamed("holds", "step"))
+
+
+# Reference SQL: exact quantiles, which summaries of hours with few trips give too.
+TRIP_TIME_QUANTILES_SQL = f"""
+WITH t AS (SELECT borough, date_trunc('month', request_datetime)::DATE AS month, trip_time FROM ({TRIPS_WITH_BOROUGH_SQL})),
+r AS (SELECT *, count(*) OVER (PARTITION BY borough, month) AS trips,
+             count(*) OVER (PARTITION BY borough, month ORDER BY trip_time) AS reached FROM t)
+SELECT borough, month, any_value(trips) AS trips, (min(trip_time) FILTER (WHERE reached >= 0.5 * trips))::DOUBLE AS p50,
+       (min(trip_time) FILTER (WHERE reached >= 0.95 * trips))::DOUBLE AS p95 FROM r GROUP BY ALL
+"""
+
+
+def trip_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of trip times per borough and month, from summaries stored by hour."""
+    stored = work_root(spark, "trip-times") + "/summaries"
+    trip_times.trip_time_summaries(trips_with_borough(spark, data_dir)).write.parquet(stored)
+    month = F.trunc(F.col("timestamp_hour").cast("date"), "month")
+    return (trip_times.trip_time_quantiles(spark.read.parquet(stored), month, {"p50": 0.5, "p95": 0.95})
+            .withColumnRenamed("period", "month"))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2023, 12, 1)) -> DataFrame:
+    """Trips forecast for every borough and hour from ``start`` to the end of 2023, beside the actual ones."""
+    return forecast.hourly_demand_forecast(hourly_demand(spark, data_dir), hourly_weather_local_clock(spark, data_dir),
+                                           datetime(2023, 1, 1), start, datetime(2024, 1, 1))

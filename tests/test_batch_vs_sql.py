@@ -27,6 +27,9 @@ CASES = {
     "weather_coverage_gaps": batch.WEATHER_COVERAGE_GAPS_SQL,
     "borough_flows_by_weather": batch.BOROUGH_FLOWS_BY_WEATHER_SQL,
     "weather_effect_on_demand": batch.WEATHER_EFFECT_ON_DEMAND_SQL,
+    "peak_trips_under_way": batch.PEAK_TRIPS_UNDER_WAY_SQL,
+    "trips_with_weather_at_request": batch.TRIPS_WITH_WEATHER_AT_REQUEST_SQL,
+    "trip_time_quantiles": batch.TRIP_TIME_QUANTILES_SQL,
 }
 
 
