@@ -27,6 +27,7 @@ from citypulse.llm.set_tiles import all_members, links_among, shingle_sets, sign
 from citypulse.llm.skew import add_by_key
 from citypulse.llm.slots import SLOT_BITS, may_hold, slot_bitmap, slots
 from citypulse.llm.words import WordHasher, mix
+from citypulse.operators.broadcast import broadcast_if_small
 
 SHINGLE_WORDS = 3
 SIMILARITY_PERCENT = 85
@@ -59,7 +60,10 @@ def minhash_groups(documents: DataFrame, scratch: ScratchTables) -> DataFrame:
     buckets = scratch.save(_buckets(different, scratch), "buckets")
     scratch.drop("different")
 
-    stars = buckets.filter("doc_id <> centre").select("centre", "doc_id").distinct()
+    centres = members.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_n"))
+    least = F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * SIMILARITY_PERCENT  # or the sizes alone tell them apart
+    stars = (buckets.filter("doc_id <> centre").select("centre", "doc_id", "n").distinct()
+             .join(centres, "centre").filter(least).select("centre", "doc_id"))
     links = scratch.save(_confirmed(texts, scratch.save(stars, "stars"), scratch), "star-links")
     groups = scratch.save(connected_components(links, scratch, "stars"), "star-groups")
     unclear = scratch.save(_unsettled(buckets, groups), "unclear")
@@ -142,8 +146,9 @@ def _confirmed(texts: DataFrame, stars: DataFrame, scratch: ScratchTables) -> Da
     part = F.pmod(F.xxhash64("doc_id"), F.lit(_PARTS))
     spokes = stars.withColumn("part", part)
     hubs = spokes.select("centre", "part").distinct()
-    rows = (spokes.join(sets, "doc_id").select("centre", "part", "doc_id", "shingles")
-            .union(hubs.join(sets.withColumnRenamed("doc_id", "centre"), "centre")
+    # sets are far larger than pairs of ids: where those are few, sets are moved to their centre only
+    rows = (sets.join(broadcast_if_small(spokes), "doc_id").select("centre", "part", "doc_id", "shingles")
+            .union(sets.withColumnRenamed("doc_id", "centre").join(broadcast_if_small(hubs), "centre")
                    .select("centre", "part", F.lit(None).cast("long").alias("doc_id"), "shingles")))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
