@@ -66,10 +66,10 @@ def compare_in_cells(queries: DataFrame, points: DataFrame, n_queries: int, n_po
             .unionByName(points.withColumn("cell", cells(group(point_groups), query_groups, point_groups, 1))
                          .withColumn("is_point", F.lit(True)), allowMissingColumns=True))
     return (rows.repartition(query_groups * point_groups, "cell").sortWithinPartitions("cell", "is_point")
-            .mapInArrow(lambda batches: _each_cell(batches, compare), schema))
+            .mapInArrow(lambda batches: each_cell(batches, compare), schema))
 
 
-def _each_cell(batches: Iterator[pa.RecordBatch], compare) -> Iterator[pa.RecordBatch]:
+def each_cell(batches: Iterator[pa.RecordBatch], compare) -> Iterator[pa.RecordBatch]:
     parts = _split(batches)
     held, ahead = None, next(parts, None)
     while ahead is not None:

@@ -1,11 +1,16 @@
 """Exact nearest vectors by inner product, through distances to pivots.
 
 Every vector is keyed by its nearest pivot and its distance to it, and each
-pivot's vectors form annuli of similar distance.  A query first scans its own
-annulus, which gives a score that the result must reach.  By the triangle
-inequality, an annulus at a known distance from the query cannot hold a
-better score than its bound, so only those that can are scanned.  Pivots come
-from a bounded sample; they decide the speed, never the result.
+pivot's vectors form annuli of similar distance.  By the triangle inequality,
+no vector of an annulus can score higher than a bound that follows from the
+query's distance to the pivot.  A query opens its most promising annuli first,
+just enough to hold a full result, and then works outward in steps.  Annuli
+whose bound is below the scores found so far stay closed.  Pivots come from a
+bounded sample; they decide the speed, never the result.
+
+Queries and vectors are kept in that order and cut into groups and tiles of
+bounded size.  Only a group and a tile with an open annulus between them meet,
+so vectors that no bound excludes cost a plain scan in tiles.
 """
 
 from __future__ import annotations
@@ -17,13 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citypulse.llm.cells import each_cell, exact_products, matrix, scaled, usable_vectors
 from citypulse.llm.scratch import ScratchTables
 
 SCALE = 64
 PIVOTS, ANNULI = 48, 8
 SAMPLE = 4096
-# Vectors, and queries, that a task compares at a time.
-BLOCK_ROWS, QUERY_ROWS = 4096, 4096
+# Numbers in the vectors of one group or tile: 16 MB.
+TILE_VALUES = 1 << 21
+# The second step ends at this part of all vectors, the third opens the rest.
+SECOND_STEP = 1 / 16
+# Queries and points whose scores are computed at a time.
+_QUERIES, _POINTS = 256, 2048
+_MOST_TASKS = 100_000
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int, scratch: ScratchTables) -> DataFrame:
@@ -36,52 +47,66 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, scratch: Sc
     ``vec_id`` and ``score``; equal scores go to the smaller ``vec_id``, and a
     query has fewer rows when there are fewer candidates.
     """
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).filter(
-        F.col("embedding").isNotNull()
-        & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
-    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    spark = vectors.sparkSession
+    usable = usable_vectors(vectors)
+    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    pivots = spread_out(np.array([_padded(r.embedding, width) for r in sample]).reshape(len(sample), width), PIVOTS)
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = np.array([_padded(v, width) for v in batch.column(1).to_pylist()]).reshape(-1, width)
-            away = np.sqrt(np.maximum(0, (points ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * points @ pivots.T))
-            near = away.argmin(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(near.astype(np.int32)), pa.array(away[np.arange(len(near)), near]),
-                 pa.array((points ** 2).sum(1)), pa.array([p.tobytes() for p in points], pa.binary())],
-                names=["vec_id", "pivot", "away", "square", "point"])
-
-    points = scratch.save(usable.mapInArrow(keyed, "vec_id long, pivot int, away double, square double, point binary"),
-                          "points")
-    cuts = points.groupBy("pivot").agg(
-        F.percentile_approx("away", [i / ANNULI for i in range(1, ANNULI)], 1000).alias("edges"),
-        F.ceil(F.count("*") / ANNULI / BLOCK_ROWS).alias("slices"))
-    placed = (points.join(F.broadcast(cuts), "pivot")  # one row per pivot
-              .withColumn("annulus", F.size(F.filter("edges", lambda e: e < F.col("away"))))
-              .withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int"))
-              .select("pivot", "annulus", "slice", "vec_id", "away", "square", "point"))
-    placed = scratch.save(placed, "annuli")
-    blocks = placed.groupBy("pivot", "annulus", "slice").agg(
-        F.min("away").alias("low"), F.max("away").alias("high"), F.max("square").alias("square")).collect()
-
-    queries = scratch.read("annuli").filter(is_query)
-    home = queries.select("pivot", "annulus", "slice", F.col("vec_id").alias("query_id"), "point",
-                          F.lit(float("-inf")).alias("floor"))
-    reached = (_scan(scratch.read("annuli"), home, k).groupBy("query_id")
-               .agg(F.count("*").alias("n"), F.min("score").cast("double").alias("floor"))
-               .select(F.col("query_id").alias("vec_id"), F.when(F.col("n") >= k, F.col("floor")).alias("floor")))
-    within = _open_annuli(queries.join(reached, "vec_id", "left"), pivots, blocks)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (_scan(placed, within, k).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
-
-
-def _padded(vector: list[float], width: int) -> np.ndarray:
-    out = np.zeros(width)
-    out[:len(vector)] = np.floor(SCALE * np.array(vector, dtype=np.float64))
-    return out
+    pivots = spread_out(np.array([scaled(r.embedding, SCALE, width) for r in sample]).reshape(len(sample), width), PIVOTS)
+
+    keyed = scratch.save(usable.mapInArrow(lambda batches: _keyed(batches, pivots),
+                                           "vec_id long, pivot int, away double, square double, point binary"), "keyed")
+    edges = keyed.groupBy("pivot").agg(
+        F.percentile_approx("away", [i / ANNULI for i in range(1, ANNULI)], 1000).alias("edges"))
+    in_annuli = keyed.join(F.broadcast(edges), "pivot").withColumn(  # one row per pivot
+        "annulus", F.col("pivot") * ANNULI + F.size(F.filter("edges", lambda e: e < F.col("away"))))
+    sizes = in_annuli.groupBy("annulus").agg(  # one row per annulus, a fixed number
+        F.min("away").alias("low"), F.max("away").alias("high"), F.max("square").alias("square"),
+        F.count("*").alias("n"), F.count_if(is_query).alias("asked")).orderBy("annulus").collect()
+    annuli = Annuli(*(np.array([row[c] for row in sizes], dtype=t) for c, t in (
+        ("annulus", int), ("low", float), ("high", float), ("square", float), ("n", int))))
+    n_points = sum(row.n for row in sizes)
+    group_rows = max(1, TILE_VALUES // width)
+    tile_rows = min(group_rows, n_points // (2 * spark.sparkContext.defaultParallelism) + 1)
+
+    layout, before, asked_before = [], 0, 0
+    for place, row in enumerate(sizes):
+        layout.append((row.annulus, place, before, row.n, asked_before, max(1, row.asked)))
+        before, asked_before = before + row.n, asked_before + row.asked
+    layout = spark.createDataFrame(layout, "annulus int, place int, before long, n long, asked_before long, asked long")
+    any_place = F.xxhash64("vec_id")
+    points = scratch.save(in_annuli.join(F.broadcast(layout), "annulus").select(
+        "vec_id", "place", "square", "point",
+        F.floor((F.col("before") + F.pmod(any_place, "n")) / tile_rows).alias("tile"),
+        F.floor((F.col("asked_before") + F.pmod(any_place, "asked")) / group_rows).alias("group")), "points")
+    queries = scratch.save(points.filter(is_query).drop("tile").repartition("group").sortWithinPartitions("group").mapInArrow(
+        lambda batches: _with_distances(batches, pivots),
+        "vec_id long, place int, square double, point binary, group long, aways binary"), "queries")
+    tiles = annuli.tiles(tile_rows)
+
+    found = spark.createDataFrame([], "query_id long, vec_id long, score long, rank int")
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    steps = [0, k + 1, max(k + 1, int(n_points * SECOND_STEP)), n_points]
+    for step, (first, last) in enumerate(zip(steps, steps[1:])):
+        floors = found.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
+        asking = scratch.read("queries").join(floors, "vec_id", "left").withColumn(
+            "floor", F.coalesce(F.col("reached").cast("double"), F.lit(float("-inf")))).drop("reached")
+        cells = scratch.save(asking.repartition("group").sortWithinPartitions("group").mapInArrow(
+            lambda batches: _open_cells(batches, annuli, tiles, first, last), "group long, tile long").distinct(),
+            f"cells-{step}")
+        n_cells = cells.count()
+        if n_cells:
+            rows = (asking.join(cells, "group").withColumn("is_point", F.lit(False))
+                    .unionByName(scratch.read("points").select("vec_id", "place", "point", "tile")
+                                 .join(scratch.read(f"cells-{step}"), "tile").withColumn("is_point", F.lit(True)),
+                                 allowMissingColumns=True)
+                    .withColumn("cell", F.col("group") * int(tiles.max() + 1) + F.col("tile")))
+            scores = (rows.repartition(min(n_cells, _MOST_TASKS), "cell").sortWithinPartitions("cell", "is_point", "place")
+                      .mapInArrow(lambda batches: each_cell(
+                          batches, lambda held, stream: _scan(held, stream, annuli, k, first, last)),
+                          "query_id long, vec_id long, score long"))
+            found = scratch.save(found.drop("rank").unionByName(scores).withColumn("rank", F.row_number().over(best_first))
+                                 .filter(F.col("rank") <= k), f"found-{step}")
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def spread_out(sample: np.ndarray, n: int) -> np.ndarray:
@@ -96,62 +121,118 @@ def spread_out(sample: np.ndarray, n: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _open_annuli(queries: DataFrame, pivots: np.ndarray, blocks: list) -> DataFrame:
-    """For each query the blocks whose bound reaches its floor, nearest annuli first."""
-    keys = np.array([(b.pivot, b.annulus, b.slice) for b in blocks], dtype=np.int32).reshape(-1, 3)
-    low, high, square = (np.array([b[c] for b in blocks], dtype=np.float64) for c in ("low", "high", "square"))
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for query, point, floor in zip(*(c.to_pylist() for c in batch.columns)):
-                q = np.frombuffer(point)
-                away = np.sqrt(((pivots - q) ** 2).sum(axis=1))[keys[:, 0]]
-                gap = np.maximum(0, np.maximum(away - high, low - away) - 1e-6)
-                bound = (q @ q + square - gap ** 2) / 2
-                open_ = np.flatnonzero(bound + 1e-3 >= (-np.inf if floor is None else floor))
-                open_ = open_[np.argsort(gap[open_], kind="stable")]
-                n = len(open_)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(keys[open_, i]) for i in range(3)), pa.array([query] * n, pa.int64()),
-                     pa.array([point] * n, pa.binary()),
-                     pa.array([-np.inf if floor is None else floor] * n, pa.float64())],
-                    names=["pivot", "annulus", "slice", "query_id", "point", "floor"])
-
-    return queries.select("vec_id", "point", "floor").mapInArrow(
-        chosen, "pivot int, annulus int, slice int, query_id long, point binary, floor double")
-
-
-def _scan(placed: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """Best ``k`` scores of each wanted query in each wanted block; both sides of a task are bounded."""
-    def best(points: pa.Table, queries: pa.Table) -> pa.Table:
-        out = []
-        if points.num_rows and queries.num_rows:
-            ids = points["vec_id"].to_numpy()
-            order = np.argsort(ids)
-            ids = ids[order]
-            data = np.frombuffer(b"".join(points["point"].to_pylist())).reshape(len(ids), -1)[order]
-            asked = queries["query_id"].to_numpy()
-            wants = np.frombuffer(b"".join(queries["point"].to_pylist())).reshape(len(asked), -1)
-            floors = queries["floor"].to_numpy()
-            if max(np.abs(data).max(initial=0), 1) * max(np.abs(wants).max(initial=0), 1) * data.shape[1] >= 2 ** 53:
-                data, wants = data.astype(np.int64), wants.astype(np.int64)  # floats would round such products
-            for at in range(0, len(asked), 256):
-                for query, floor, scores in zip(asked[at:at + 256], floors[at:at + 256], wants[at:at + 256] @ data.T):
-                    if len(scores) > k + 1:
-                        floor = max(floor, np.partition(scores, -k - 1)[-k - 1])  # one more: the query itself
-                    near = np.flatnonzero(scores >= floor)
-                    near = near[ids[near] != query]
-                    near = near[np.argsort(-scores[near], kind="stable")][:k]
-                    out.append((np.full(len(near), query), ids[near], scores[near].astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
-        return pa.table([pa.array(c.astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
-
-    key = ["pivot", "annulus", "slice", "part"]
-    counts = wanted.groupBy(*key[:3]).agg(F.ceil(F.count("*") / QUERY_ROWS).alias("parts"))
-    counts = counts.select(*(F.col(c).alias(c) for c in counts.columns))
-    queries = wanted.join(counts, key[:3]).withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")))
-    points = placed.select(*key[:3], "vec_id", "point").join(counts, key[:3]).withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return (points.select(*key, "vec_id", "point").groupBy(*key)
-            .cogroup(queries.select(*key, "query_id", "point", "floor").groupBy(*key))
-            .applyInArrow(best, "query_id long, vec_id long, score long"))
+def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(0, (points ** 2).sum(axis=1)[:, None] + (pivots ** 2).sum(axis=1) - 2 * points @ pivots.T))
+
+
+class Annuli:
+    """Ranges of distance around pivots, with the size and the longest vector of each."""
+
+    def __init__(self, annulus: np.ndarray, low: np.ndarray, high: np.ndarray, square: np.ndarray, n: np.ndarray):
+        self.pivot, self.low, self.high, self.square, self.n = annulus // ANNULI, low, high, square, n
+        self.rounding = 1e-6 * (1 + np.sqrt(square.max(initial=0)))
+
+    def tiles(self, rows: int) -> np.ndarray:
+        """First and last tile of every annulus when each tile takes ``rows`` vectors."""
+        end = np.cumsum(self.n)
+        return np.stack([(end - self.n) // rows, (end - 1) // rows], axis=1)
+
+    def bounds(self, aways: np.ndarray, square: np.ndarray, some=slice(None)) -> np.ndarray:
+        """The highest score that each query could reach in each annulus."""
+        away = aways[:, self.pivot[some]]
+        gap = np.maximum(0, np.maximum(away - self.high[some], self.low[some] - away) - self.rounding)
+        squares = square[:, None] + self.square[some]
+        return (squares - gap ** 2) / 2 + 1e-9 * squares + 1e-3
+
+    def opened(self, aways: np.ndarray, square: np.ndarray, floor: np.ndarray, first: int, last: int) -> np.ndarray:
+        """Whether each query opens each annulus in the step from ``first`` to ``last``.
+
+        An annulus belongs to the step in which the number of vectors in more
+        promising ones lies.  It stays closed if it cannot reach the floor.
+        """
+        out = np.zeros((len(aways), len(self.n)), dtype=bool)
+        for at in range(0, len(aways), 1024):
+            some = slice(at, at + 1024)
+            bounds = self.bounds(aways[some], square[some])
+            order = np.argsort(-bounds, axis=1, kind="stable")
+            ahead = np.cumsum(self.n[order], axis=1) - self.n[order]
+            np.put_along_axis(out[some], order, (ahead >= first) & (ahead < last), axis=1)
+            out[some] &= bounds >= floor[some, None]
+        return out
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Scaled vectors with their nearest pivot, their distance to it and their squared length."""
+    width = pivots.shape[1]
+    for batch in batches:
+        points = np.array([scaled(v, SCALE, width) for v in batch.column(1).to_pylist()]).reshape(-1, width)
+        away = distances(points, pivots)
+        near = away.argmin(axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(near.astype(np.int32)), pa.array(away[np.arange(len(near)), near]),
+             pa.array((points ** 2).sum(axis=1)), pa.array([p.tobytes() for p in points], pa.binary())],
+            names=["vec_id", "pivot", "away", "square", "point"])
+
+
+def _with_distances(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Distances to all pivots are stored once, so that all steps see the same bounds to the last bit."""
+    for batch in batches:
+        if batch.num_rows:
+            aways = distances(matrix(batch.column("point")), pivots)
+            yield batch.append_column("aways", pa.array([a.tobytes() for a in aways], pa.binary()))
+
+
+def _open_cells(batches: Iterator[pa.RecordBatch], annuli: Annuli, tiles: np.ndarray, first: int,
+                last: int) -> Iterator[pa.RecordBatch]:
+    """Tiles that hold an open annulus of some query of each group; rows come in order of the groups."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = batch.column("group").to_numpy()
+        opened = annuli.opened(matrix(batch.column("aways")), batch.column("square").to_numpy(),
+                               batch.column("floor").to_numpy(), first, last)
+        for group in np.unique(groups):
+            ranges = tiles[opened[groups == group].any(axis=0)]
+            wanted = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in ranges])) if len(ranges) else np.zeros(0, int)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(wanted), group)), pa.array(wanted)], names=["group", "tile"])
+
+
+def _scan(held: pa.Table, stream: Iterator[pa.RecordBatch], annuli: Annuli, k: int, first: int,
+          last: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best points of a tile for each query of a group, from annuli that are open in this step."""
+    ids, square, floor = (held[c].to_numpy() for c in ("vec_id", "square", "floor"))
+    floor = floor.copy()
+    queries, aways = matrix(held["point"]), matrix(held["aways"])
+    opened = annuli.opened(aways, square, floor, first, last)
+    kept, new, n_new = np.zeros((0, 3), dtype=np.int64), [], 0  # query, score, point
+
+    for batch in stream:
+        places, point_ids = batch.column("place").to_numpy(), batch.column("vec_id").to_numpy()
+        left, right = exact_products(queries, matrix(batch.column("point")))
+        starts = np.union1d(np.flatnonzero(np.diff(places, prepend=-1)), np.arange(0, len(places), _POINTS))
+        for a, b in zip(starts, [*starts[1:], len(places)]):
+            place = places[a]
+            asking = np.flatnonzero(opened[:, place])
+            asking = asking[annuli.bounds(aways[asking], square[asking], [place])[:, 0] >= floor[asking]]
+            for at in range(0, len(asking), _QUERIES):
+                some = asking[at:at + _QUERIES]
+                scores = left[some] @ right[a:b].T
+                if b - a > k + 1:  # one more than k: the query itself may be among them
+                    floor[some] = np.maximum(floor[some], np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+                x, y = np.nonzero((scores >= floor[some, None]) & (ids[some, None] != point_ids[a:b]))
+                new.append(np.stack([some[x], scores[x, y].astype(np.int64), point_ids[a + y]], axis=1))
+                n_new += len(x)
+            if n_new > 2 * k * len(ids):
+                kept, new, n_new = _highest(np.concatenate([kept, *new]), k, floor), [], 0
+    kept = _highest(np.concatenate([kept, *new]), k, floor)
+    yield pa.RecordBatch.from_arrays([pa.array(ids[kept[:, 0]]), pa.array(kept[:, 2]), pa.array(kept[:, 1])],
+                                     names=["query_id", "vec_id", "score"])
+
+
+def _highest(rows: np.ndarray, k: int, floor: np.ndarray) -> np.ndarray:
+    """The ``k`` best rows of each query; raises the floor of queries that have as many."""
+    rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
+    rank = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
+    full = rows[rank == k - 1]
+    floor[full[:, 0]] = np.maximum(floor[full[:, 0]], full[:, 1])
+    return rows[rank < k]

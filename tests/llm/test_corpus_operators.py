@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from citypulse.llm import fingerprints, minhash_dedup, mixing, packing, quality, set_tiles, sharding, simple8b, toxicity
+from citypulse.llm import (
+    fingerprints, minhash_dedup, mixing, packing, quality, set_tiles, sharding, simple8b, toxicity, vector_search,
+)
 from citypulse.llm.components import connected_components
 from citypulse.llm.jaccard_join import near_duplicate_groups
 from citypulse.llm.ranks import number_rows
@@ -258,6 +260,42 @@ def test_vector_search_equals_brute_force(spark, scratch_tables):
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == want
 
 
+def test_vector_search_in_many_tiles_and_steps(spark, scratch_tables, monkeypatch):
+    """Clusters of unequal size, one vector a third of all times, and single far vectors with an annulus of their own."""
+    monkeypatch.setattr(vector_search, "TILE_VALUES", 6 * 50)
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(n, 6)) * 0.05 + rng.normal(size=6) * 3 for n in (300, 200, 90, 9, 1, 1)]
+                            + [np.full((300, 6), 0.25)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    whole = np.floor(64 * points).astype(int)
+    scores = whole @ whole.T
+    want = {(q, rank + 1, i, scores[q, i]) for q in range(0, len(whole), 3)
+            for rank, i in enumerate([i for i in np.lexsort((np.arange(len(whole)), -scores[q])) if i != q][:7])}
+    got = top_inner_products(table, F.col("vec_id") % 3 == 0, 7, scratch_tables).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_bounds_keep_most_annuli_of_clustered_vectors_closed():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 16))
+    centres *= 64 / np.linalg.norm(centres, axis=1)[:, None]
+    points = np.rint(np.repeat(centres, 100, axis=0) + rng.normal(size=(1200, 16)))
+    pivots = vector_search.spread_out(points, 12)
+    away = vector_search.distances(points, pivots)
+    annulus = away.argmin(axis=1) * vector_search.ANNULI
+    nearest, square = away.min(axis=1), (points ** 2).sum(axis=1)
+    keys = np.unique(annulus)
+    annuli = vector_search.Annuli(keys, *(np.array([f(v[annulus == key]) for key in keys]) for f, v in (
+        (min, nearest), (max, nearest), (max, square), (len, square))))
+    scores = points @ points.T
+    first = annuli.opened(away, square, np.full(1200, -np.inf), 0, 11)
+    rest = annuli.opened(away, square, np.sort(scores, axis=1)[:, -11], 11, 1200)
+    assert (first.sum(axis=1) >= 1).all() and not (first & rest).any()
+    assert (first | rest).mean() < 0.2
+    needed = scores >= np.sort(scores, axis=1)[:, -11:-10]
+    assert all((first | rest)[q, np.searchsorted(keys, annulus[i])] for q, i in zip(*np.nonzero(needed)))
+
+
 def test_vector_search_of_an_empty_table(spark, scratch_tables):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_inner_products(table, F.lit(True), 5, scratch_tables).count() == 0
