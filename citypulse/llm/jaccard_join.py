@@ -33,6 +33,8 @@ from citypulse.llm.words import WordHasher
 SIMILARITY_PERCENT = 80
 # A text sends one more shingle for each so many it has: more of them avoid common passages, fewer move less data.
 SPARE_PART = 10
+# Texts whose prefixes are held at a time.
+_TEXTS = 1000
 
 
 def _spare(n):
@@ -67,13 +69,14 @@ def near_duplicate_groups(documents: DataFrame, scratch: ScratchTables) -> DataF
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in (whole.slice(at, _TEXTS) for whole in batches for at in range(0, whole.num_rows, _TEXTS)):
         sizes, signatures, prefixes = [], [], []
         for shingles in hasher.shingle_sets(batch.column(1)):
             n = len(shingles)
             sizes.append(n)
             signatures.append(signature(shingles))
-            prefixes.append(shingles[:min(n, misses(n, SIMILARITY_PERCENT) + _spare(n))].view(np.int64))
+            sent = shingles[:min(n, misses(n, SIMILARITY_PERCENT) + _spare(n))]
+            prefixes.append(sent.astype(np.int64))  # a copy: a view would keep the whole set in memory
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(

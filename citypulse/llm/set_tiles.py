@@ -71,10 +71,10 @@ def shingle_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> Dat
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            found = [s.tobytes() for s in hasher.shingle_sets(batch.column(1), shingle_words)]
-            for at in range(0, len(found), 512):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at:at + 512], pa.array(found[at:at + 512], pa.binary())], names=["doc_id", "shingles"])
+            for at in range(0, batch.num_rows, 512):
+                some = batch.slice(at, 512)
+                found = [s.tobytes() for s in hasher.shingle_sets(some.column(1), shingle_words)]
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
     ids = broadcast_if_small(wanted.select("doc_id").distinct(), 1_000_000)
     return texts.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")

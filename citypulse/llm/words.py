@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 18
 _RADIX = 0x9E3779B97F4A7C15
 _RADIX_INVERSE = pow(_RADIX, -1, 1 << 64)
 
