@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from citypulse.llm.components import connected_components
 from citypulse.llm.scratch import ScratchTables
 from citypulse.llm.set_tiles import all_members, links_among, misses, signature
+from citypulse.llm.tokens import release_encoder
 from citypulse.llm.words import WordHasher
 
 SIMILARITY_PERCENT = 80
@@ -68,6 +69,7 @@ def near_duplicate_groups(documents: DataFrame, scratch: ScratchTables) -> DataF
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_encoder()
     hasher = WordHasher()
     for batch in (whole.slice(at, _TEXTS) for whole in batches for at in range(0, whole.num_rows, _TEXTS)):
         sizes, signatures, prefixes = [], [], []

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citypulse.llm.tokens import release_encoder
 from citypulse.llm.words import WordHasher, mix
 
 THRESHOLD = 0.3
@@ -321,6 +322,7 @@ def _calibrated(lexicon: Lexicon, sample: list[tuple[str, int]]) -> Lexicon:
 def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
     """Score (0 to 1) of whole texts; null and empty ones, and those without a match, get the lexicon's ``rest``."""
     def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_encoder()
         scanner = LexiconScanner(lexicon)
         for some in texts:
             found = []
