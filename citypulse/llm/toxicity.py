@@ -216,57 +216,64 @@ def learn_lexicon(sample: list[tuple[str, int]], min_texts: int = 6, min_share:
     counting once, and at least ``min_share`` of the texts that hold it must be
     labelled 1, more than chance explains among so many words.
     """
-    marked: dict[str, set[int]] = defaultdict(set)
-    clean: dict[str, set[int]] = defaultdict(set)
-    endings: dict[str, Counter] = defaultdict(Counter)
     groups = _copy_groups([t for t, _ in sample])
-    words = [set(_WORD.findall(t.lower())) for t, _ in sample]
-    toxic = [(held, group) for held, group, (_, label) in zip(words, groups, sample) if label == 1]
+    known: dict[str, str] = {}
+    held: dict[tuple[int, int], tuple[str, ...]] = {}  # words of each label's texts in a group
+    uses: Counter = Counter()  # texts labelled 1 that hold a word
+    for group, (text, label) in zip(groups, sample):
+        words = {known.setdefault(w, w) for w in _WORD.findall(text.lower())}
+        if label == 1:
+            uses.update(words)
+        held[label, group] = tuple(words.union(held.get((label, group), ())))
+    toxic = [words for (label, _), words in held.items() if label == 1]
+    marked: dict[str, int] = {}  # groups that hold a word beginning so
     tested, size, found = 0, 3, {""}
     while found:  # a stem is only lengthened while enough texts hold it
-        longer: dict[str, set[int]] = defaultdict(set)
-        for held, group in toxic:
-            for prefix in {w[:size] for w in held if len(w) >= size and (size == 3 or w[:size - 1] in found)}:
-                longer[prefix].add(group)
+        longer: Counter = Counter()
+        for words in toxic:
+            longer.update({w[:size] for w in words if len(w) >= size and (size == 3 or w[:size - 1] in found)})
         tested += len(longer)
-        found = {p for p, s in longer.items() if len(s) >= min_texts}
+        found = {p for p, n in longer.items() if n >= min_texts}
         marked.update((p, longer[p]) for p in found)
         size += 1
-    for held, group, (_, label) in zip(words, groups, sample):
-        for word in held:
-            for k in range(3, len(word) + 1):
-                if word[:k] not in marked:
-                    break
-                if label == 0:
-                    clean[word[:k]].add(group)
-                else:
-                    endings[word[:k]][word] += 1
-    share = {p: len(s) / (len(s) + len(clean[p])) for p, s in marked.items()}
-    usual = len({g for g, (_, y) in zip(groups, sample) if y == 1}) / max(1, len(set(groups)))
+
+    def beginnings(word: str) -> Iterator[str]:
+        for k in range(3, len(word) + 1):
+            if word[:k] not in marked:
+                break
+            yield word[:k]
+
+    clean: Counter = Counter()
+    for (label, _), words in held.items():
+        if label == 0:
+            clean.update({p for word in words for p in beginnings(word)})
+    share = {p: n / (n + clean[p]) for p, n in marked.items()}
+    usual = len(toxic) / max(1, len(set(groups)))
 
     def surprising(prefix: str) -> bool:
         """Whether the log likelihood ratio against the usual share exceeds what the best of all tested reaches by chance."""
-        n, other, p = len(marked[prefix]), len(clean[prefix]), share[prefix]
+        n, other, p = marked[prefix], clean[prefix], share[prefix]
         ratio = n * log(p / usual) + (other * log((1 - p) / (1 - usual)) if other and usual < 1 else 0)
         return ratio > log(tested) + 4
 
     lexicon = Lexicon()
-    for prefix in sorted(marked, key=lambda p: (-len(marked[p]), len(p))):
+    for prefix in sorted(marked, key=lambda p: (-marked[p], len(p))):
         if share[prefix] < min_share or not surprising(prefix):
             continue
         while True:  # the longest stem that the same matches share
             longer = [p for p in marked if len(p) == len(prefix) + 1 and p.startswith(prefix)
-                      and len(marked[p]) >= 0.95 * len(marked[prefix])]
+                      and marked[p] >= 0.95 * marked[prefix]]
             if not longer:
                 break
             prefix = longer[0]
         if any(prefix.startswith(s) for s in lexicon.stems) or prefix in lexicon.words:
             continue
-        weight = (len(marked[prefix]) + 1) / (len(marked[prefix]) + len(clean[prefix]) + 2)
-        word, times = endings[prefix].most_common(1)[0]
-        if times >= 0.9 * endings[prefix].total():
+        weight = (marked[prefix] + 1) / (marked[prefix] + clean[prefix] + 2)
+        endings = Counter({w: n for w, n in uses.items() if w.startswith(prefix)})
+        word, times = endings.most_common(1)[0]
+        if times >= 0.9 * endings.total():
             lexicon.words.setdefault(word, weight)
-        elif len(endings[prefix]) >= min_texts and len(prefix) >= 4:
+        elif len(endings) >= min_texts and len(prefix) >= 4:
             lexicon.stems[prefix] = weight
     return _calibrated(lexicon, sample)
 

@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -444,6 +445,19 @@ def test_terms_are_learned_from_whole_texts_and_words():
     assert list(lexicon.words) == [word]
 
 
+def test_learning_terms_takes_little_more_memory_than_the_texts():
+    """Made-up texts that share most of their words."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(4, 9))) for _ in range(1500)]
+    texts = [(" ".join(rng.choices(words, k=400)) + (" grumblefoot" if i % 2 else ""), i % 2) for i in range(500)]
+    tracemalloc.start()
+    try:
+        assert list(toxicity.learn_lexicon(texts).words) == ["grumblefoot"]
+        assert tracemalloc.get_traced_memory()[1] < 30 * sum(len(t) for t, _ in texts)
+    finally:
+        tracemalloc.stop()
+
+
 def test_masked_swapped_and_short_terms_are_found():
     lexicon = toxicity.Lexicon(words={"snarkwit": 0.9, "blug": 0.9}, stems={"dolter": 0.9}, spared=frozenset({"plug"}))
     scanner = toxicity.LexiconScanner(lexicon)
