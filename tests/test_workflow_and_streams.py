@@ -120,6 +120,20 @@ def test_upsert_table_snapshots_bound_reads_and_keep_results(spark, scratch):
         ("a", 2, 1), ("b", 4, 2), ("b", 5, 2), ("c", 3, 2)]
 
 
+def test_file_demand_keeps_its_hours_in_few_partitions(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _land_trip_files(spark, [("fhv_trips_2023-01_00000.parquet", "HV1", T(2023, 1, 1, 5, 10), 4, 1.0, 60)], landing)
+    pairs = spark.createDataFrame([(4, "Manhattan")], "LocationID long, borough string")
+    columns = "request_datetime timestamp_ntz, PULocationID bigint, trip_miles double, trip_time bigint"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = sd.start_file_demand(sd.read_trip_file_stream(spark, landing, columns), pairs,
+                                 UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == sd.HOUR_PARTITIONS < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_attach_location_series(spark):
     cents = spark.createDataFrame([("Bronx", -73.9, 40.8), ("EWR", -74.2, 40.7)], "borough string, lon double, lat double")
     series = spark.createDataFrame(
