@@ -120,6 +120,24 @@ def test_upsert_table_snapshots_bound_reads_and_keep_results(spark, scratch):
         ("a", 2, 1), ("b", 4, 2), ("b", 5, 2), ("c", 3, 2)]
 
 
+def test_upsert_table_snapshots_have_few_files_and_compute_a_batch_once(spark, scratch):
+    table = UpsertTable(os.path.join(scratch, "t"), ["k"], prune_by="d", snapshot_every=1)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(80).selectExpr("id AS k", "id % 5 AS d").repartition(8)
+    table.write_batch(rows, 0)
+    table.write_batch(rows.filter("k < 40").mapInArrow(count, rows.schema), 1)
+    files = table._versions(spark).inputFiles()
+    assert all("batch_id=1" in f for f in files) and len(files) == 5
+    assert computed.value == 40
+    assert sorted(map(tuple, table.read(spark).collect())) == [(k, k % 5) for k in range(80)]
+
+
 def test_file_demand_keeps_its_hours_in_few_partitions(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
