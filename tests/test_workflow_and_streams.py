@@ -233,6 +233,30 @@ def test_file_streams_survive_a_restart(spark, scratch):
     assert counts == {"fhv_trips_2023-01_00000.parquet": 3, "fhv_trips_2023-02_00000.parquet": 2}
 
 
+def test_shared_ingest_takes_every_file_once_and_runs_files_side_by_side(spark, scratch):
+    # made-up trip files landing in two groups; names end in digits, in a letter or right after the prefix
+    groups = [[f"fhv_trips_2023-01_{i:05d}.parquet" for i in range(4)] + ["fhv_trips_.parquet"],
+              ["fhv_trips_2023-02_00000.parquet", "fhv_trips_2023-02_00009.parquet", "fhv_trips_extra.parquet"]]
+    landing, table = os.path.join(scratch, "landing"), os.path.join(scratch, "trips")
+    os.makedirs(landing)
+    expected = {}
+    for names in groups:
+        expected |= {n: i + 1 for i, n in enumerate(names)}
+        _land_trip_files(spark, [(n, "HV1", T(2023, 1, 1, 5, 10), 4, 1.0, 60) for n in names for _ in range(expected[n])],
+                         landing)
+        open(os.path.join(landing, "other_trips_1.parquet"), "w").write("not a batch file")
+        schema = spark.read.option("pathGlobFilter", "fhv_*").parquet(landing).schema
+        queries = sd.start_shared_trip_file_ingest(spark, landing, schema, table, os.path.join(scratch, "ckpt"),
+                                                   files_per_batch=1)
+        for q in queries:
+            q.awaitTermination()
+        taken = [sum(p.numInputRows > 0 for p in q.recentProgress) for q in queries]
+        assert sum(taken) == len(names) and max(taken) < len(names)
+        trips = sd.read_ingested_trips(spark, table, schema)
+        assert trips.columns == [*schema.names, "file_name"]
+        assert {r.file_name: r["count"] for r in trips.groupBy("file_name").count().collect()} == expected
+
+
 def test_file_stream_refuses_a_file_without_a_required_column(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
