@@ -75,8 +75,9 @@ def token_pieces(documents: DataFrame, place: Column, tokenizer: str, end_id: in
         encoder, end = process_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text, at_place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                ids = encoder.encode(text.as_py()) + end
+            texts = encoder.encode_all(batch.column(1))
+            for doc_id, ids, at_place in zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist()):
+                ids += end
                 total, at, piece = len(ids) // 4, 0, 0
                 stop = total % capacity or capacity
                 while at < total:

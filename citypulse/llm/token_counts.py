@@ -25,7 +25,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, version: str) -> DataFram
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = process_encoder(tokenizer)
         for batch in batches:
-            tokens = [len(encoder.encode(t.as_py())) // 4 for t in batch.column(3)]
+            tokens = [len(ids) // 4 for ids in encoder.encode_all(batch.column(3))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.int64())],
                                              names=["doc_id", "source", "lang", "tokens"])
 

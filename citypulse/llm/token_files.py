@@ -36,13 +36,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         encoder, part = process_encoder(tokenizer), TaskContext.get().partitionId()
         end, number, before = np.array([end_id], "<u4").tobytes(), 0, 0
         ids, encoded, held = [], [], 0
-        for doc_id, text in _rows(batches):
-            encoded.append(encoder.encode(text) + end)
-            ids.append(doc_id)
-            held += len(encoded[-1]) // 4
-            if held >= BLOCK_IDS:
-                yield _block(part, number, before, ids, encoded)
-                number, before, ids, encoded, held = number + 1, before + held, [], [], 0
+        for batch in batches:
+            for doc_id, text_ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                encoded.append(text_ids + end)
+                ids.append(doc_id)
+                held += len(encoded[-1]) // 4
+                if held >= BLOCK_IDS:
+                    yield _block(part, number, before, ids, encoded)
+                    number, before, ids, encoded, held = number + 1, before + held, [], [], 0
         if ids:
             yield _block(part, number, before, ids, encoded)
 
@@ -52,13 +53,6 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
      .write.option("compression", "none").parquet(path))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str | None]]:
-    for batch in batches:
-        for low in range(0, batch.num_rows, 500):  # as few texts as Python objects at a time
-            part = batch.slice(low, 500)
-            yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-
-
 def _block(part: int, number: int, before: int, ids: list[int], encoded: list[bytes]) -> pa.RecordBatch:
     lengths = [len(e) // 4 for e in encoded]
     words, oversized = pack(np.frombuffer(b"".join(encoded), "<u4").astype(np.uint64))

@@ -133,6 +133,24 @@ def test_word_wise_ids_equal_whole_text_ids():
         assert encoder.encode(text) == want, repr(text[:80])
 
 
+def test_ids_of_many_texts_at_once_equal_whole_text_ids(monkeypatch):
+    monkeypatch.setattr("citypulse.llm.tokens._CHUNK_BYTES", 3000)
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    texts = [None, "", " ", " a", "\r\n", *odd_texts(), *(f"été,{c} b{c}.x{c}{c}'sy, don't{c}\n  c {c}" for c in spaces), "東京 。" * 50, None, ""]
+    got = list(WordEncoder(tokenizer_path()).encode_all(pa.array([*texts, "last"]).slice(1, len(texts) - 1)))
+    assert got == [ids[:-1].tobytes() for ids in encoded(texts[1:], 0)]
+
+
+def test_each_part_of_many_texts_is_encoded_once_and_long_ones_are_not_kept(monkeypatch):
+    encoder, parts = WordEncoder(tokenizer_path()), []
+    encode = encoder._part
+    encoder._part = encoder.known.compute = lambda part: parts.append(part) or encode(part)
+    texts = ["so alpha, beta. alpha!", "so alpha? beta; alpha", "z" * 5000] * 20
+    assert list(encoder.encode_all(pa.array(texts))) == [ids[:-1].tobytes() for ids in encoded(texts, 0)]
+    assert sorted(parts) == sorted(["so", " alpha", ",", " beta", ".", "!", "?", ";", "z" * 5000])
+    assert max(map(len, encoder.known)) < 5000
+
+
 @pytest.mark.parametrize("values", [
     [], [0], [0] * 500, [1] * 61, list(range(3000)), [2 ** 60, 2 ** 64 - 1, 3, 2 ** 60 - 1, 0], [7, 70000] * 40])
 def test_packed_words_decode_to_the_same_values(values):
