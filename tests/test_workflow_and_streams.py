@@ -92,6 +92,31 @@ def test_lateness_bounded_stream_closes_hours_and_drops_late_messages(spark, scr
     assert got == {T(2023, 1, 1, 5): 2, T(2023, 1, 1, 6): 1, T(2023, 1, 1, 9): 1}
 
 
+def test_feed_demand_writes_one_file_per_month_and_batch(spark, scratch):
+    # made-up feed in four files: trips of two months, with a repeated id, a null text, an unknown zone and an empty file
+    def trips(first, hours):
+        return [(first + 2 * h + m - 1, f"{first}-{h}-{m}", f"2023-0{m}-01T{h:02d}:10:00", "4", "1", "60")
+                for h in range(hours) for m in (1, 2)]
+
+    batches = [trips(0, 20), trips(100, 12) + [(190, "0-0-1", "2023-01-01T05:00:00", "4", "1", "60")], [],
+               trips(200, 6) + [(290, "x", None, "4", "1", "60"), (291, "x", "2023-01-01T05:00:00", "4", "1", "60"),
+                                (292, "y", "2023-01-01T05:00:00", "9", "1", "60")]]
+    landing = os.path.join(scratch, "landing")
+    pairs = zone_lookup(spark.createDataFrame([(4, "Manhattan")], "LocationID long, borough string"))
+    table = UpsertTable(os.path.join(scratch, "demand"), sd.DEMAND_KEYS, sd.DEMAND_PRUNE_BY, snapshot_every=3,
+                        prune_format=sd.DEMAND_PRUNE_FORMAT)
+    schema = _feed(spark, batches[0]).schema
+    for i, rows in enumerate(batches):
+        feed = _feed(spark, rows) if rows else spark.createDataFrame([], schema)
+        feed.coalesce(1).write.parquet(os.path.join(landing, f"p{i}"))
+        sd.start_feed_demand(sd.read_feed_stream(spark, landing + "/*"), pairs, table,
+                             os.path.join(scratch, "ckpt")).awaitTermination()
+    stored = [f for _, _, files in os.walk(table.path) for f in files if f.endswith(".parquet")]
+    assert len(stored) == 2 * 3
+    got = {r.timestamp_hour: r.ride_count for r in table.read(spark).collect()}
+    assert got == {T(2023, m, 1, h): 1 + (h < 12) + (h < 6) for m in (1, 2) for h in range(20)}
+
+
 def test_upsert_table_keeps_latest_version_per_key(spark, scratch):
     table = UpsertTable(os.path.join(scratch, "t"), ["k"])
     table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
